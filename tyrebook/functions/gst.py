@@ -31,10 +31,11 @@ def line_tax(base: Column, rate: Column, gst_type: Column) -> tuple[Column, Colu
     """(taxable value, tax) of one order line.
 
     'Exclusive' (exact text) adds tax on top of the base; any other type
-    treats the base as tax-inclusive and takes the tax out of it.
+    treats the base as tax-inclusive and takes the tax out of it.  Inputs keep
+    their stored decimal types so the quotient keeps 16 decimal places.
     """
-    b = _wide(F.coalesce(base, F.lit(0)))
-    g = _wide(rate)
+    b = F.coalesce(base, F.lit(0).cast("decimal(18,2)"))
+    g = rate
     exclusive = gst_type == F.lit("Exclusive")
     tax = F.when(exclusive, b * g / 100).otherwise(b * g / (g + 100))
     taxable = F.when(exclusive, b).otherwise(b - tax)

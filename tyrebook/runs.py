@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tyrebook.plans import dashboard
+from tyrebook.plans import approx, dashboard, listings, masters, receivables, sales, stock
 from tyrebook.sources.tables import Tables
 
 
@@ -65,3 +65,242 @@ def size_wise_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def order_customers(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.order_customers(Tables(spark, base).order_lines, branch=" mumbai ")
+
+
+# --- sales -----------------------------------------------------------------
+
+def sales_by_party(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sales_by_party(Tables(spark, base).order_lines)
+
+
+def sales_by_product(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sales_by_product(Tables(spark, base).order_lines)
+
+
+def party_details(spark: SparkSession, base: str) -> DataFrame:
+    return sales.party_details(Tables(spark, base).order_lines, " Roadlines ")
+
+
+def product_sales_details(spark: SparkSession, base: str) -> DataFrame:
+    return sales.product_sales_details(Tables(spark, base).order_lines,
+                                       "Roadmax HL Milestar 295/80R22.5 18PR")
+
+
+def orders_in_progress(spark: SparkSession, base: str) -> DataFrame:
+    return sales.orders_in_progress(Tables(spark, base).order_lines)
+
+
+def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    return sales.invoice_documents(Tables(spark, base).order_lines)
+
+
+def gst_summary_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return sales.gst_summary_by_month(Tables(spark, base).order_lines)
+
+
+def branch_sales_daily(spark: SparkSession, base: str) -> DataFrame:
+    return sales.branch_sales_daily(Tables(spark, base).order_lines)
+
+
+def customer_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    return sales.customer_sales_summary(Tables(spark, base).order_lines)
+
+
+def invoice_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    return sales.invoice_consistency_check(Tables(spark, base).order_lines)
+
+
+# --- receivables -----------------------------------------------------------
+
+def credit_balance(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.credit_balance(t.order_lines, t.bill_details, t.payment_history)
+
+
+def credit_balance_corrected(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.credit_balance_corrected(t.order_lines, t.bill_details, t.payment_history)
+
+
+def customer_ledger(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.customer_ledger(t.order_lines, t.bill_details, t.payment_history)
+
+
+def customer_ledger_corrected(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.customer_ledger_corrected(t.order_lines, t.bill_details,
+                                                 t.payment_history)
+
+
+def despatch_list(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.despatch_list(t.order_lines, t.payment_history, offset=0, limit=10)
+
+
+def customer_outstanding(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.customer_outstanding(t.order_lines, t.bill_details, t.payment_history)
+
+
+def receivables_ageing(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.receivables_ageing(t.bill_details, t.payment_history, "2025-03-31")
+
+
+def bill_line_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.bill_line_reconciliation(t.order_lines, t.bill_details)
+
+
+def payment_mode_summary(spark: SparkSession, base: str) -> DataFrame:
+    return receivables.payment_mode_summary(Tables(spark, base).payment_history)
+
+
+# --- listings --------------------------------------------------------------
+
+def unread_notifications(spark: SparkSession, base: str) -> DataFrame:
+    return listings.unread_notifications(Tables(spark, base).inventory)
+
+
+def unread_notification_count(spark: SparkSession, base: str) -> DataFrame:
+    return listings.unread_notification_count(Tables(spark, base).inventory)
+
+
+def stock_in_transit(spark: SparkSession, base: str) -> DataFrame:
+    return listings.stock_in_transit(Tables(spark, base).inventory)
+
+
+def transfer_history(spark: SparkSession, base: str) -> DataFrame:
+    return listings.transfer_history(Tables(spark, base).inventory)
+
+
+def incoming_stock_list(spark: SparkSession, base: str) -> DataFrame:
+    return listings.incoming_stock_list(Tables(spark, base).incoming_stock, 7)
+
+
+def inventory_listing(spark: SparkSession, base: str) -> DataFrame:
+    return listings.inventory_listing(Tables(spark, base).inventory)
+
+
+def inventory_log_listing(spark: SparkSession, base: str) -> DataFrame:
+    return listings.inventory_log_listing(Tables(spark, base).inventory_log)
+
+
+def product_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    return listings.product_catalogue(Tables(spark, base).products)
+
+
+def product_count_by_category(spark: SparkSession, base: str) -> DataFrame:
+    return listings.product_count_by_category(Tables(spark, base).products)
+
+
+def product_names(spark: SparkSession, base: str) -> DataFrame:
+    return listings.product_names(Tables(spark, base).products)
+
+
+def search_products(spark: SparkSession, base: str) -> DataFrame:
+    return listings.search_products(Tables(spark, base).products, "R22.5")
+
+
+def location_pincodes(spark: SparkSession, base: str) -> DataFrame:
+    return listings.location_pincodes(Tables(spark, base).pincode_list)
+
+
+def location_cities(spark: SparkSession, base: str) -> DataFrame:
+    return listings.location_cities(Tables(spark, base).pincode_list)
+
+
+def location_triples(spark: SparkSession, base: str) -> DataFrame:
+    return listings.location_triples(Tables(spark, base).pincode_list)
+
+
+def master_pick_lists(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return listings.master_pick_lists(t.access_modules, t.branches, t.staff_users)
+
+
+def active_branches(spark: SparkSession, base: str) -> DataFrame:
+    return listings.active_branches(Tables(spark, base).branches)
+
+
+def active_customers(spark: SparkSession, base: str) -> DataFrame:
+    return listings.active_customers(Tables(spark, base).customers)
+
+
+def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return listings.profile_lookup(t.api_requests, t.staff_users)
+
+
+def customer_lookup(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return listings.customer_lookup(t.order_lines, t.customers)
+
+
+# --- stock -----------------------------------------------------------------
+
+def stock_on_hand_by_branch_product(spark: SparkSession, base: str) -> DataFrame:
+    return stock.stock_on_hand_by_branch_product(Tables(spark, base).inventory)
+
+
+def stock_valuation_by_branch(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock.stock_valuation_by_branch(t.inventory, t.products)
+
+
+def slow_moving_stock(spark: SparkSession, base: str) -> DataFrame:
+    return stock.slow_moving_stock(Tables(spark, base).inventory, "2025-03-31", 180)
+
+
+def current_weighted_average_cost(spark: SparkSession, base: str) -> DataFrame:
+    return stock.current_weighted_average_cost(Tables(spark, base).inventory)
+
+
+def vendor_lead_times(spark: SparkSession, base: str) -> DataFrame:
+    return stock.vendor_lead_times(Tables(spark, base).incoming_stock)
+
+
+def overdue_incoming_stock(spark: SparkSession, base: str) -> DataFrame:
+    return stock.overdue_incoming_stock(Tables(spark, base).incoming_stock, "2025-03-31")
+
+
+def branch_transfer_flows(spark: SparkSession, base: str) -> DataFrame:
+    return stock.branch_transfer_flows(Tables(spark, base).inventory)
+
+
+def running_stock_by_product(spark: SparkSession, base: str) -> DataFrame:
+    return stock.running_stock_by_product(Tables(spark, base).inventory_log)
+
+
+# --- masters ---------------------------------------------------------------
+
+def users_resolved(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return masters.users_resolved(t.staff_users, t.access_modules, t.branches)
+
+
+def duplicate_customer_contacts(spark: SparkSession, base: str) -> DataFrame:
+    return masters.duplicate_customer_contacts(Tables(spark, base).customers)
+
+
+def duplicate_product_codes(spark: SparkSession, base: str) -> DataFrame:
+    return masters.duplicate_product_codes(Tables(spark, base).products)
+
+
+def reporting_chains(spark: SparkSession, base: str) -> DataFrame:
+    return masters.reporting_chains(Tables(spark, base).staff_users)
+
+
+# --- approximate analytics -------------------------------------------------
+
+def approx_distinct_customers_by_branch_month(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_branch_month(Tables(spark, base).order_lines)
+
+
+def approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(Tables(spark, base).order_lines)
+
+
+def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_products(Tables(spark, base).order_lines)
