@@ -9,10 +9,21 @@ report (the screens' defaults).  Parameterised versions live in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tyrebook.jobs import maintenance
+from tyrebook.jobs import masters as master_jobs
+from tyrebook.jobs import orders as orders_jobs
+from tyrebook.jobs import payments as payment_jobs
+from tyrebook.jobs import requests as request_jobs
+from tyrebook.jobs import stock as stock_jobs
 from tyrebook.plans import approx, dashboard, listings, masters, receivables, sales, stock
-from tyrebook.sources.tables import Tables
+from tyrebook.session import shared_folder
+from tyrebook.sources.tables import Tables, stream_table
+from tyrebook.streaming import streams
 
 
 # --- dashboard -------------------------------------------------------------
@@ -304,3 +315,153 @@ def approx_order_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_top_products(Tables(spark, base).order_lines)
+
+
+# --- batch jobs over the request log -----------------------------------------
+
+def create_orders(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders_jobs.create_orders(t.api_requests, t.customers, t.products,
+                                     t.order_lines).result
+
+
+def approve_sales(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders_jobs.approve_sales(t.api_requests, t.order_lines, t.products,
+                                     t.inventory).result
+
+
+def set_order_status(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders_jobs.set_order_status(t.api_requests, t.order_lines).result
+
+
+def attach_despatch_documents(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return orders_jobs.attach_despatch_documents(t.api_requests, t.order_lines).result
+
+
+def apply_credit_payments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return payment_jobs.apply_credit_payments(t.api_requests, t.bill_details,
+                                              t.payment_history).result
+
+
+def apply_despatch_payments(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return payment_jobs.apply_despatch_payments(t.api_requests, t.order_lines,
+                                                t.payment_history).result
+
+
+def post_stock_receipts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock_jobs.post_stock_receipts(t.api_requests, t.products, t.inventory).result
+
+
+def register_incoming_stock(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock_jobs.register_incoming_stock(t.api_requests, t.staff_users, t.products,
+                                              t.incoming_stock).result
+
+
+def allocate_stock_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock_jobs.allocate_stock_transfers(t.api_requests, t.products, t.inventory).result
+
+
+def mark_notifications_read(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock_jobs.mark_notifications_read(t.api_requests, t.inventory).result
+
+
+def import_products(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.import_products(master_jobs.import_rows(t.api_requests), t.products).result
+
+
+def import_customers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.import_customers(t.api_requests, t.customers).result
+
+
+def update_customers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.update_customers(t.api_requests, t.customers).result
+
+
+def upsert_branches(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.upsert_branches(t.api_requests, t.branches).result
+
+
+def upsert_products(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.upsert_products(t.api_requests, t.products).result
+
+
+def upsert_staff_users(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.upsert_staff_users(t.api_requests, t.staff_users).result
+
+
+def apply_master_deletes(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return master_jobs.apply_master_deletes(t.api_requests, t.branches, t.customers,
+                                            t.products, t.staff_users).result
+
+
+def validate_request_log(spark: SparkSession, base: str) -> DataFrame:
+    return request_jobs.validate_request_log(Tables(spark, base).api_requests).result
+
+
+# --- maintenance -----------------------------------------------------------
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return shared_folder(spark, f"{name}/{uuid.uuid4().hex}")
+
+
+def export_monthly_order_partitions(spark: SparkSession, base: str) -> DataFrame:
+    target = _fresh_folder(spark, "exports/order_lines_by_month")
+    return maintenance.export_monthly_order_partitions(Tables(spark, base).order_lines, target)
+
+
+def merge_daily_sales_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Merge order lines quarter by quarter, newest quarter first, then one quarter again.
+
+    The batches arrive out of order (late lines correct earlier days) and the
+    repeated batch is recognised and skipped; the final table equals a full
+    recount.
+    """
+    lines = Tables(spark, base).order_lines
+    quarter = F.date_format("created_on", "yyyy-QQ")
+    quarters = [r[0] for r in lines.select(quarter.alias("q")).distinct()
+                .orderBy(F.desc("q")).collect()]
+    summary = maintenance.DailySalesSummary(spark, _fresh_folder(spark, "daily_sales_summary"))
+    for q in quarters + quarters[:1]:
+        summary.merge(lines.where(quarter == q), f"quarter-{q}")
+    return summary.table()
+
+
+# --- streams -----------------------------------------------------------------
+
+def stream_hourly_branch_sales(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_hourly_branch_sales(
+        stream_table(spark, base, "order_lines"), _fresh_folder(spark, "streams/hourly_sales"))
+
+
+def stream_stock_movement_totals(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_stock_movement_totals(
+        stream_table(spark, base, "inventory_log"), _fresh_folder(spark, "streams/stock_totals"))
+
+
+def stream_request_validation(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_request_validation(
+        stream_table(spark, base, "api_requests"),
+        _fresh_folder(spark, "streams/request_validation"))
+
+
+def stream_credit_payment_application(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return streams.stream_credit_payment_application(
+        stream_table(spark, base, "api_requests"), t.bill_details, t.payment_history,
+        _fresh_folder(spark, "streams/credit_payments"))

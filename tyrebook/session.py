@@ -37,6 +37,8 @@ def build_session(master: str = "local[*]", app_name: str = "tyrebook",
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SCALE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if checkpoint_dir:
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -48,19 +50,30 @@ def build_session(master: str = "local[*]", app_name: str = "tyrebook",
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster settings."""
+    """The shared checkpoint folder named by the cluster settings.
+
+    Uses ``spark.checkpoint.dir`` when the cluster names one; otherwise a
+    folder inside the session's warehouse location, which is shared storage
+    on a cluster.
+    """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir for the cluster")
+        named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if not named:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            named = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(named)
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A named folder next to the shared checkpoints, for job state and exports."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or (
+        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return base.rstrip("/") + "/" + name
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_checkpoint_dir(df.sparkSession)

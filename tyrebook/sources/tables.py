@@ -115,3 +115,15 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read a stored table as a file stream with its declared schema.
+
+    New Parquet files landing in the table's folder are picked up by later
+    micro-batches; a table kept as one file is addressed by a glob pattern.
+    """
+    single = os.path.join(base, f"{name}.parquet")
+    path = single[:-len("parquet")] + "parq[u]et" if os.path.isfile(single) else table_path(
+        base, name)
+    return spark.readStream.schema(SCHEMAS[name]).parquet(path)
