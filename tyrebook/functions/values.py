@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 APP_TRIM_CHARS = " \t\n\r\x00\x0b"
 
 # Leading number patterns used when a request field carries text such as
-# "4 nos" or "18%": an optional sign, digits with an optional fraction.
-LEADING_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-LEADING_INTEGER = r"^[+-]?[0-9]+"
+# "4 nos" or "18%": white space, then an optional sign and digits with an
+# optional fraction.
+LEADING_DECIMAL = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))"
+LEADING_INTEGER = r"^\s*([+-]?[0-9]+)"
 
 WIDE_DECIMAL = "decimal(38,18)"
 
@@ -87,7 +88,7 @@ def amount_strict(c: str | Column) -> Column:
 
 def leading_decimal(c: str | Column, default: float | None = 0) -> Column:
     """Leading decimal number of a text ('4 nos' -> 4, '18%' -> 18, 'x' -> default)."""
-    text = F.regexp_extract(F.ltrim(col(c)), LEADING_DECIMAL, 0)
+    text = F.regexp_extract(col(c), LEADING_DECIMAL, 1)
     parsed = F.when(text != "", text).try_cast(WIDE_DECIMAL)
     if default is None:
         return parsed
@@ -96,7 +97,7 @@ def leading_decimal(c: str | Column, default: float | None = 0) -> Column:
 
 def leading_integer(c: str | Column, default: int | None = 0) -> Column:
     """Leading integer of a text ('7 pcs' -> 7, '4.5' -> 4, 'x' -> default)."""
-    text = F.regexp_extract(F.ltrim(col(c)), LEADING_INTEGER, 0)
+    text = F.regexp_extract(col(c), LEADING_INTEGER, 1)
     parsed = F.when(text != "", text).try_cast("bigint")
     if default is None:
         return parsed

@@ -53,7 +53,7 @@ def validate_request_log(api_requests: DataFrame) -> JobResult:
 VALIDATE_REQUEST_LOG_SQL = """
 with r as (
   select request_id, endpoint, received_at,
-    coalesce(json_valid(body) and json_type(body) = 'OBJECT', false) as valid,
+    (case when json_valid(body) then json_type(body) = 'OBJECT' else false end) as valid,
     min(request_id) over (partition by endpoint, body) as first_id,
     max(received_at) over (order by request_id rows between unbounded preceding and 1 preceding)
       as latest_before
