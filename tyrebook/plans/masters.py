@@ -93,30 +93,32 @@ def reporting_edges(users: DataFrame) -> DataFrame:
             .distinct())
 
 
-def reporting_chains(users: DataFrame, max_depth: int = 1000) -> DataFrame:
+def reporting_chains(users: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Every (user, manager above them) pair with the fewest reporting steps.
 
-    Breadth-first search as repeated joins: each round extends the newest
-    pairs by one edge and keeps pairs not reached before.  Rounds stop when
-    nothing new is found (at most the longest shortest chain); each round's
-    result is checkpointed to keep the plan short.
+    Shortest distances by path doubling: each round joins the known pairs
+    with themselves (user -> m -> manager) and keeps the smallest depth per
+    pair, so after k rounds every chain of up to 2^k steps is found with its
+    true shortest depth.  Rounds stop when the pairs and depths no longer
+    change; each round's result is checkpointed to keep the plan short.
     """
-    edges = cut_lineage(reporting_edges(users))
-    step = edges.select(F.col("user_id").alias("via"), F.col("manager_id").alias("next"))
-    reached = edges.withColumn("depth", F.lit(1))
-    frontier = reached
-    depth = 1
-    while depth < max_depth:
-        depth += 1
-        candidates = (frontier.join(step, frontier["manager_id"] == step["via"])
-                      .select("user_id", F.col("next").alias("manager_id"))
-                      .where(F.col("user_id") != F.col("manager_id"))
-                      .distinct()
-                      .join(reached, ["user_id", "manager_id"], "left_anti"))
-        frontier = cut_lineage(candidates.withColumn("depth", F.lit(depth)))
-        if frontier.isEmpty():
+    reached = cut_lineage(reporting_edges(users).withColumn("depth", F.lit(1)))
+    size = reached.agg(F.count(F.lit(1)), F.sum("depth")).first()
+    for _ in range(max_rounds):
+        a = reached.alias("a")
+        b = reached.alias("b")
+        longer = (a.join(b, F.col("a.manager_id") == F.col("b.user_id"))
+                  .select(F.col("a.user_id").alias("user_id"),
+                          F.col("b.manager_id").alias("manager_id"),
+                          (F.col("a.depth") + F.col("b.depth")).alias("depth"))
+                  .where(F.col("user_id") != F.col("manager_id")))
+        merged = cut_lineage(reached.unionByName(longer)
+                             .groupBy("user_id", "manager_id").agg(F.min("depth").alias("depth")))
+        new_size = merged.agg(F.count(F.lit(1)), F.sum("depth")).first()
+        reached = merged
+        if tuple(new_size) == tuple(size):
             break
-        reached = cut_lineage(reached.unionByName(frontier))
+        size = new_size
     return reached.select("user_id", "manager_id", F.col("depth").cast("int").alias("depth"))
 
 

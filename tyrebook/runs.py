@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrebook.jobs import maintenance
+from tyrebook.jobs import maintenance, replay
 from tyrebook.jobs import masters as master_jobs
 from tyrebook.jobs import orders as orders_jobs
 from tyrebook.jobs import payments as payment_jobs
@@ -426,19 +426,20 @@ def export_monthly_order_partitions(spark: SparkSession, base: str) -> DataFrame
 
 
 def merge_daily_sales_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Merge order lines quarter by quarter, newest quarter first, then one quarter again.
+    """Merge order lines half-year by half-year, newest first, then one half-year again.
 
     The batches arrive out of order (late lines correct earlier days) and the
     repeated batch is recognised and skipped; the final table equals a full
     recount.
     """
     lines = Tables(spark, base).order_lines
-    quarter = F.date_format("created_on", "yyyy-QQ")
+    quarter = F.concat(F.year("created_on").cast("string"), F.lit("-H"),
+                       F.when(F.month("created_on") <= 6, "1").otherwise("2"))
     quarters = [r[0] for r in lines.select(quarter.alias("q")).distinct()
                 .orderBy(F.desc("q")).collect()]
     summary = maintenance.DailySalesSummary(spark, _fresh_folder(spark, "daily_sales_summary"))
     for q in quarters + quarters[:1]:
-        summary.merge(lines.where(quarter == q), f"quarter-{q}")
+        summary.merge(lines.where(quarter == q), f"half-{q}")
     return summary.table()
 
 
@@ -465,3 +466,11 @@ def stream_credit_payment_application(spark: SparkSession, base: str) -> DataFra
     return streams.stream_credit_payment_application(
         stream_table(spark, base, "api_requests"), t.bill_details, t.payment_history,
         _fresh_folder(spark, "streams/credit_payments"))
+
+
+def nightly_request_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Replay the whole request log against every stored snapshot and publish the result."""
+    t = Tables(spark, base)
+    tables = {name: getattr(t, name) for name in replay.SNAPSHOTS}
+    return replay.nightly_request_replay(spark, t.api_requests, tables,
+                                         _fresh_folder(spark, "replay"))
