@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation, getcontext
 
 from tests.oracle import duck
 
@@ -260,3 +260,256 @@ def receipts(base):
         avg = money(v[pid] / q[pid]) if q[pid] > 0 else Decimal("0.00")
         out.append((rid, pid, qty, price, q[pid], avg))
     return out
+
+
+def _get(lst, i):
+    return lst[i] if isinstance(lst, list) and i < len(lst) else None
+
+
+def create_orders(base):
+    con = duck(base)
+    customers = con.execute("select customer_id, lower(trim(customer_name)) from customers"
+                            " order by customer_id").fetchall()
+    catalogue = [r[0] for r in con.execute(
+        "select lower(trim(product_name)) from products where product_name is not null")
+        .fetchall()]
+    digits = [int(r[0]) for r in con.execute(
+        "select invoice_no from order_lines where regexp_full_match(invoice_no, '[0-9]+')")
+        .fetchall()]
+    next_no = max(digits, default=0)
+    out = []
+    for rid, _, b in requests(base, "order/create"):
+        name = trim(b.get("customer_name"))
+        if blank(name):
+            continue
+        needle = name.lower()
+        cid = next((c for c, n in customers if n is not None and needle in n), None)
+        names = b.get("product_name")
+        if cid is None or not isinstance(names, list) or not names:
+            continue
+        lines, unknown = [], False
+        for i, item in enumerate(names):
+            pname, pcode = trim(item), trim(_get(b.get("product_code"), i))
+            if blank(pname) or blank(pcode):
+                continue
+            if not any(pname.lower() in c for c in catalogue if c is not None):
+                unknown = True
+                break
+            q, p = lead_dec(_get(b.get("quantity"), i)), lead_dec(_get(b.get("price"), i))
+            g = lead_dec(_get(b.get("gst_percent"), i))
+            if q <= 0 or p <= 0:
+                continue
+            gtype = text(_get(b.get("gst_type"), i))
+            base_amt = q * p
+            final = base_amt + base_amt * g / 100 if gtype in (None, "Exclusive") else base_amt
+            lines.append((i + 1, pname, pcode, money(q), money(p), money(base_amt), money(final),
+                          g.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP),
+                          (g / 2).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)))
+        if unknown:
+            continue
+        next_no += 1
+        branch = text(b.get("to_branch"))
+        for ln, pname, pcode, q, p, t, f, g, half in lines:
+            out.append((rid, ln, str(next_no), cid, name, "Mumbai" if branch is None else branch,
+                        pname, pcode, q, p, t, f, g, half, half))
+    return out
+
+
+def incoming(base):
+    con = duck(base)
+    users = dict(con.execute("select id, city from staff_users").fetchall())
+    lowest = {}
+    for pid, name, price in con.execute(
+            "select id, product_name, purchase_price from products order by id").fetchall():
+        lowest.setdefault(name, (pid, price))
+    out = []
+    for rid, _, b in requests(base, "stock/incoming"):
+        uid = lead_int(b.get("user_id"), None)
+        name = text(b.get("product_name"))
+        qty = lead_int(b.get("quantity"))
+        pid, pprice = lowest.get(name, (None, None))
+        if uid is None or uid == 0 or uid not in users:
+            reason = "invalid user"
+        elif name is None or name == "":
+            reason = "product_name missing"
+        elif pid is None:
+            reason = "product not found"
+        elif qty <= 0:
+            reason = "invalid quantity"
+        else:
+            reason = None
+        if b.get("purchase_price") is not None:
+            price = money(lead_dec(b.get("purchase_price")))
+        else:
+            price = money(pprice if pprice is not None else Decimal(0))
+        out.append((rid, reason is None, reason, pid, qty, price, users.get(uid)))
+    return out
+
+
+def product_imports(base):
+    getcontext().prec = 60
+    con = duck(base)
+    codes = {r[0] for r in con.execute("select product_code from products").fetchall()}
+    out = []
+    for rid, _, b in requests(base, "product/import"):
+        data = b.get("data")
+        if not isinstance(data, list):
+            continue
+        for pos, row in enumerate(data, start=1):
+            if not isinstance(row, dict):
+                continue
+            name, sku = trim(row.get("product") or ""), trim(row.get("sku") or "")
+            if name == "":
+                continue
+            gtype = next((v for v in (row.get("gst"), row.get("gst_type")) if v is not None),
+                         "exclusive")
+            gtype = text(gtype).strip(" ").lower()
+            rate = next((v for v in (row.get("gstPerc"), row.get("gst_perc")) if v is not None),
+                        None)
+            g = lead_dec(rate)
+            price = lead_dec(row.get("price"))
+            inclusive = gtype == "inclusive"
+            if inclusive and g == -100:
+                continue
+            if sku in codes:
+                continue
+            codes.add(sku)
+            sale = price / (1 + g / 100) if inclusive else price
+            mrp = price if inclusive else price + price * g / 100
+            out.append((rid, pos, name, sku, text(row.get("category")), text(row.get("size")),
+                        money(mrp), money(sale), gtype[:1].upper() + gtype[1:],
+                        g.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)))
+    return out
+
+
+def branch_saves(base):
+    con = duck(base)
+    rows = {i: [n, a, p, h] for i, n, a, p, h in con.execute(
+        "select id, branch_name, address, address_proof_img, hide from branches").fetchall()}
+    next_id = max(rows, default=0)
+    for _, _, b in requests(base, "branch/save"):
+        if b.get("id") is None:
+            if blank(b.get("branch_name")):
+                continue
+            next_id += 1
+            rows[next_id] = [text(b.get("branch_name")), text(b.get("address")),
+                             text(b.get("address_proof_img")), "N"]
+            continue
+        bid = lead_int(b.get("id"), None)
+        if bid in rows:
+            r = rows[bid]
+            r[0], r[1] = text(b.get("branch_name")), text(b.get("address"))
+            if not blank(b.get("address_proof_img")):
+                r[2] = text(b.get("address_proof_img"))
+    return [(i, *r) for i, r in rows.items()]
+
+
+def product_saves(base):
+    con = duck(base)
+    rows = {r[0]: list(r[1:]) for r in con.execute(
+        "select id, product_name, product_code, category, type, sale_price, gst_type, active"
+        " from products").fetchall()}
+    next_id = max(rows, default=0)
+
+    def price(v):
+        return None if v is None else money(lead_dec(v))
+
+    for _, _, b in requests(base, "product/save"):
+        fields = [text(b.get(k)) for k in ("product_name", "product_code", "category", "type")]
+        if b.get("id") is None:
+            next_id += 1
+            act = lead_int(b.get("active"), None)
+            rows[next_id] = [f if f is not None else "" for f in fields] + [
+                price(b.get("sale_price")) or Decimal("0.00"),
+                text(b.get("gst_type")) or "Exclusive", 1 if act is None else act]
+            continue
+        pid = lead_int(b.get("id"), None)
+        if pid in rows:
+            rows[pid] = fields + [price(b.get("sale_price")), text(b.get("gst_type")),
+                                  lead_int(b.get("active"), None)]
+    return [(i, *r) for i, r in rows.items()]
+
+
+def user_saves(base):
+    con = duck(base)
+    rows = {r[0]: list(r[1:]) for r in con.execute(
+        "select id, fullname, modules, access_branch, reporting_users from staff_users")
+        .fetchall()}
+    stored = set(rows)
+    next_id = max(rows, default=0)
+
+    def joined(v):
+        if not isinstance(v, list):
+            return ""
+        seen = []
+        for x in v:
+            x = text(x)
+            if x not in seen:
+                seen.append(x)
+        return ",".join("" if x is None else x for x in seen)
+
+    adds = []
+    for _, _, b in requests(base, "user/save"):
+        uid = lead_int(b.get("id"), None)
+        vals = [text(b.get("fullname")), joined(b.get("modules")), joined(b.get("branches")),
+                joined(b.get("reporting_users"))]
+        if uid in stored:
+            rows[uid] = vals
+        else:
+            adds.append(vals)
+    for vals in adds:
+        next_id += 1
+        rows[next_id] = vals
+    return [(i, *r) for i, r in rows.items()]
+
+
+def master_deletes(base):
+    con = duck(base)
+    known = {
+        "branch": {r[0] for r in con.execute("select id from branches").fetchall()},
+        "customer": {r[0] for r in con.execute("select customer_id from customers").fetchall()},
+        "product": {r[0] for r in con.execute("select id from products").fetchall()},
+        "user": {r[0] for r in con.execute("select id from staff_users").fetchall()},
+    }
+    out = set()
+    for _, _, b in requests(base, "master/delete"):
+        entity, mid = text(b.get("entity")), lead_int(b.get("id"), None)
+        if entity in known and mid in known[entity]:
+            out.add((entity, mid, "hide" if entity in ("branch", "customer") else "delete"))
+    return sorted(out)
+
+
+def order_statuses(base):
+    con = duck(base)
+    latest = {}
+    for _, _, b in requests(base, "order/status"):
+        inv, st = text(b.get("invoice_no")), text(b.get("status"))
+        if not blank(inv) and not blank(st):
+            latest[inv] = st
+    return [(inv, name, qty, created, latest.get(inv, status)) for inv, name, qty, created, status
+            in con.execute("select invoice_no, product_name, quantity, created_on, status"
+                           " from order_lines").fetchall()]
+
+
+def despatch_documents(base):
+    con = duck(base)
+    stored = dict(con.execute("select invoice_no, max(image1) from order_lines group by 1")
+                  .fetchall())
+    image, updated = dict(stored), set()
+    for _, _, b in requests(base, "despatch/upload"):
+        inv = text(b.get("invoice_no"))
+        if inv in stored:
+            updated.add(inv)
+            if b.get("image1") is not None:
+                image[inv] = text(b.get("image1"))
+    return [(inv, image[inv], inv in updated) for inv in stored]
+
+
+def notification_reads(base):
+    con = duck(base)
+    ids = {lead_int(b.get("inventory_id"), None) for _, _, b in
+           requests(base, "notification/read")}
+    rows = con.execute("select inventory_id, readable from inventory").fetchall()
+    marked = sum(1 for i, r in rows if i in ids and r == 0)
+    unread = sum(1 for i, r in rows if i not in ids and r == 0)
+    return [(marked, unread)]

@@ -110,3 +110,24 @@ def test_payment_fold_refusal_keeps_balance(spark):
            for r in payments.apply_payments(reqs, totals, history).result.collect()}
     assert got == {1: (True, Decimal("40.00")), 2: (False, Decimal("40.00")),
                    3: (True, Decimal("0.00")), 4: (False, Decimal("0.00")), 5: (False, None)}
+
+
+MODEL_CASES = [
+    (runs.create_orders, models.create_orders),
+    (runs.register_incoming_stock, models.incoming),
+    (runs.import_products, models.product_imports),
+    (runs.upsert_branches, models.branch_saves),
+    (runs.upsert_products, models.product_saves),
+    (runs.upsert_staff_users, models.user_saves),
+    (runs.apply_master_deletes, models.master_deletes),
+    (runs.set_order_status, models.order_statuses),
+    (runs.attach_despatch_documents, models.despatch_documents),
+    (runs.mark_notifications_read, models.notification_reads),
+]
+
+
+@pytest.mark.parametrize("base_name", BASES)
+@pytest.mark.parametrize("run,model", MODEL_CASES, ids=[c[0].__name__ for c in MODEL_CASES])
+def test_job_matches_sequential_model(spark, data_root, base_name, run, model):
+    base = f"{data_root}/{base_name}"
+    _same(spark_rows(run(spark, base)), model(base))

@@ -32,8 +32,9 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
     see ``import_rows`` and ``tyrebook.sources.template``.
     """
     clean = rows.select(
-        "request_id", "position", app_trim("product").alias("product_name"),
-        app_trim("sku").alias("product_code"), "category", "size",
+        "request_id", "position",
+        app_trim(F.coalesce("product", F.lit(""))).alias("product_name"),
+        app_trim(F.coalesce("sku", F.lit(""))).alias("product_code"), "category", "size",
         F.lower(F.trim(F.coalesce("gst", "gst_type", F.lit("exclusive")))).alias("type"),
         leading_decimal(F.coalesce("gstPerc", "gst_perc")).alias("g"),
         leading_decimal("price").alias("price"))
@@ -279,7 +280,8 @@ def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
         F.coalesce(F.col("b.gst_type"), F.lit("Exclusive")).alias("gst_type"),
         F.coalesce(leading_decimal(F.col("b.gst_perc"), None), F.lit(0)).cast("decimal(5,2)")
         .alias("gst_perc"),
-        F.lit(1).alias("active"), F.col("received_at").alias("created_on"))
+        F.coalesce(leading_integer(F.col("b.active"), None).cast("int"), F.lit(1)).alias("active"),
+        F.col("received_at").alias("created_on"))
     updates = parsed.where(F.col("b.id").isNotNull()).join(products.select("id"), "id",
                                                           "left_semi")
     last = last_request_per(updates, "id").select(
@@ -288,7 +290,7 @@ def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
         money(leading_decimal(F.col("b.sale_price"), None)).alias("sale_price"),
         F.col("b.gst_type").alias("gst_type"),
         leading_decimal(F.col("b.gst_perc"), None).cast("decimal(5,2)").alias("gst_perc"),
-        F.lit(None).cast("int").alias("active"),
+        leading_integer(F.col("b.active"), None).cast("int").alias("active"),
         F.col("received_at").alias("modified_on"), F.lit(True).alias("_upd"))
     changed_cols = set(last.columns) - {"id", "_upd"}
     cur = products.alias("s").join(last.alias("u"), "id", "left")

@@ -52,7 +52,7 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
         " address_proof_img, company_authorization_img")),
     "product/save": T.StructType(_text_fields(
         "id, product_name, product_code, category, subcategory, type, unit, mrp_price,"
-        " sale_price, gst_type, gst_perc")),
+        " sale_price, gst_type, gst_perc, active")),
     "user/save": T.StructType(
         _text_fields("id, fullname, email, phone, city, role, password")
         + _text_lists("modules, branches, reporting_users")),
