@@ -17,6 +17,7 @@ CASES = [
     (runs.branch_sales_daily, sales.BRANCH_SALES_DAILY_SQL),
     (runs.customer_sales_summary, sales.CUSTOMER_SALES_SUMMARY_SQL),
     (runs.invoice_consistency_check, sales.INVOICE_CONSISTENCY_CHECK_SQL),
+    (runs.branch_monthly_sales_growth, sales.BRANCH_MONTHLY_SALES_GROWTH_SQL),
     (runs.credit_balance, receivables.CREDIT_BALANCE_SQL),
     (runs.credit_balance_corrected, receivables.CREDIT_BALANCE_CORRECTED_SQL),
     (runs.customer_ledger, receivables.CUSTOMER_LEDGER_SQL),
@@ -128,3 +129,16 @@ def test_running_stock_matches_plain_window_across_buckets(spark, sf001):
 
 def test_duck_views_exist(sf001):
     assert duck(sf001).execute("select count(*) from order_lines").fetchone()[0] > 0
+
+
+@pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
+def test_customer_value_scores_follow_the_measures(spark, data_root, base_name):
+    rows = runs.customer_value_segments(spark, f"{data_root}/{base_name}").collect()
+    assert rows and len({r.customer_id for r in rows}) == len(rows)
+    for measure, score, higher in (("recency_days", "recency_score", False),
+                                   ("invoices", "frequency_score", True),
+                                   ("value", "value_score", True)):
+        ordered = sorted(rows, key=lambda r: getattr(r, measure))
+        scores = [getattr(r, score) for r in ordered]
+        assert all(1 <= x <= 4 for x in scores)
+        assert scores == sorted(scores, reverse=not higher)

@@ -88,7 +88,7 @@ def _steps() -> list[Step]:
                                                 res.outputs["incoming_stock"], "incoming_stock")}
 
     def receipts(r, t):
-        res = stock.post_stock_receipts(r, t["products"], t["inventory"])
+        res = stock.post_stock_receipts(r, t["products"], t["inventory"], t["inventory_log"])
         return res, {"inventory": appended(t["inventory"], res.outputs["inventory"], "inventory"),
                      "inventory_log": appended(t["inventory_log"], res.outputs["inventory_log"],
                                                "inventory_log")}
@@ -109,7 +109,8 @@ def _steps() -> list[Step]:
         return res, {"order_lines": res.outputs["order_lines"]}
 
     def approvals(r, t):
-        res = orders.approve_sales(r, t["order_lines"], t["products"], t["inventory"])
+        res = orders.approve_sales(r, t["order_lines"], t["products"], t["inventory"],
+                                   t["inventory_log"])
         return res, {"inventory": res.outputs["inventory"],
                      "order_lines": res.outputs["order_lines"],
                      "inventory_log": appended(t["inventory_log"], res.outputs["inventory_log"],

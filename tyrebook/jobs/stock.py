@@ -41,14 +41,15 @@ def generated_barcode(id_col: str) -> F.Column:
                                                      1, 12)))
 
 
-def post_stock_receipts(api_requests: DataFrame, products: DataFrame,
-                        inventory: DataFrame) -> JobResult:
+def post_stock_receipts(api_requests: DataFrame, products: DataFrame, inventory: DataFrame,
+                        log: DataFrame | None = None) -> JobResult:
     """Post received stock with the product's running stock and weighted average cost.
 
     After each accepted receipt (in request order) the product's stock is the
     sum of quantities over its stored rows and the receipts so far, and the
     average cost is their quantity-weighted mean price.  Running sums use
-    ``running_totals`` so a hot product is not held in one task.
+    ``running_totals`` so a hot product is not held in one task.  With the
+    stored stock ``log`` given, new log rows get ids after its largest id.
     """
     reqs = requests_for(api_requests, "stock/receive")
     name = app_trim(F.col("b.product_name"))
@@ -101,7 +102,11 @@ def post_stock_receipts(api_requests: DataFrame, products: DataFrame,
         F.col("total_qty").cast("int").alias("totalproduct_qty"), "average_price",
         F.col("b.invoice_no").alias("invoice_no"),
         F.col("b.created_by").try_cast("bigint").alias("created_by"),
-        F.col("received_at").alias("created_on"), F.lit("Invt_Received").alias("status"))
+        F.col("received_at").alias("created_on"), F.lit("Invt_Received").alias("status"),
+        "request_id")
+    if log is not None:
+        log_rows = new_ids(log_rows, log, "id")
+    log_rows = log_rows.drop("request_id")
     rejected = j.where(F.col("reason").isNotNull()).select("request_id", "reason")
     return JobResult(result, {"inventory": new_units, "inventory_log": log_rows,
                               "rejected": rejected})

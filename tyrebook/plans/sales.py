@@ -7,7 +7,7 @@ customer or product only adds one partial row per input partition).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tyrebook.functions.gst import gst_on_top, line_tax
@@ -193,6 +193,54 @@ def invoice_consistency_check(orders: DataFrame) -> DataFrame:
                      | (F.col("repeated_lines") > 0))
 
 
+def branch_monthly_sales_growth(orders: DataFrame) -> DataFrame:
+    """Month-over-month GST-inclusive sales per normalised branch.
+
+    Lines are aggregated to (branch, month) first; the window that looks up
+    the previous month then runs over one row per branch and month.
+    """
+    monthly = (orders.groupBy(branch_or_unknown("to_branch").alias("branch"),
+                              month_of("created_on").alias("month"))
+               .agg(total(F.sum(amount_or_zero("final_amount"))).alias("sales"),
+                    F.count_distinct("invoice_no").alias("invoices")))
+    w = Window.partitionBy("branch").orderBy("month")
+    prev = F.lag("sales").over(w)
+    return monthly.select(
+        "branch", "month", "invoices", "sales", prev.alias("previous_sales"),
+        F.when(prev > 0, F.round((F.col("sales") - prev) * 100 / prev, 2).cast("double"))
+        .alias("growth_pct"))
+
+
+def customer_value_segments(orders: DataFrame, as_of: DateLike = "2025-03-31") -> DataFrame:
+    """Recency / frequency / value scores (1-4) per customer id over despatched lines.
+
+    Score thresholds are approximate quartiles of all customers, computed as
+    one mergeable percentile summary instead of a global sort, so no task
+    holds all customers.  Recency scores 4 for the most recent buyers.
+    """
+    day = F.lit(as_date(as_of))
+    per_customer = (orders.where((F.col("fulfilled") == 1) & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.datediff(day, F.to_date(F.max("created_on"))).alias("recency_days"),
+                         F.count_distinct("invoice_no").alias("invoices"),
+                         total(F.sum(amount_or_zero("final_amount"))).alias("value")))
+    cuts = per_customer.select(F.struct(*[
+        F.percentile_approx(F.col(c).cast("double"), [0.25, 0.5, 0.75], 10_000).alias(c)
+        for c in ("recency_days", "invoices", "value")])).scalar()
+
+    def score(c: str, higher_is_better: bool) -> F.Column:
+        q = cuts[c]
+        v = F.col(c).cast("double")
+        s = (F.when(v <= q[0], 1).when(v <= q[1], 2).when(v <= q[2], 3).otherwise(4))
+        return s if higher_is_better else (F.lit(5) - s)
+
+    return per_customer.select(
+        "customer_id", "recency_days", "invoices", "value",
+        score("recency_days", False).alias("recency_score"),
+        score("invoices", True).alias("frequency_score"),
+        score("value", True).alias("value_score"))
+
+
 # Reference SQL (DuckDB) with the standard parameters used by ``tyrebook.runs``.
 
 _SOLD = ("fulfilled = 1 and cast(created_on as date) between date '2024-04-01'"
@@ -329,3 +377,18 @@ from g join r using (invoice_no)
 where greatest(g.customers, g.branches, g.statuses, g.fulfilled_values) > 1
    or g.lines - r.distinct_lines > 0
 """
+
+BRANCH_MONTHLY_SALES_GROWTH_SQL = f"""
+with m as (
+  select {sql_branch('to_branch')} as branch, strftime(created_on, '%Y-%m') as month,
+    cast(sum(coalesce({amount('final_amount')}, 0)) as decimal(38,2)) as sales,
+    count(distinct invoice_no) as invoices
+  from order_lines group by 1, 2)
+select branch, month, invoices, sales,
+  lag(sales) over (partition by branch order by month) as previous_sales,
+  case when lag(sales) over (partition by branch order by month) > 0 then
+    cast(round((sales - lag(sales) over (partition by branch order by month)) * 100
+               / lag(sales) over (partition by branch order by month), 2) as double) end
+    as growth_pct
+from m
+"""

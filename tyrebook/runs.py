@@ -474,3 +474,13 @@ def nightly_request_replay(spark: SparkSession, base: str) -> DataFrame:
     tables = {name: getattr(t, name) for name in replay.SNAPSHOTS}
     return replay.nightly_request_replay(spark, t.api_requests, tables,
                                          _fresh_folder(spark, "replay"))
+
+
+# --- further sales analytics -----------------------------------------------
+
+def branch_monthly_sales_growth(spark: SparkSession, base: str) -> DataFrame:
+    return sales.branch_monthly_sales_growth(Tables(spark, base).order_lines)
+
+
+def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
+    return sales.customer_value_segments(Tables(spark, base).order_lines, "2025-03-31")
