@@ -14,7 +14,9 @@ from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.lookup import connected_groups
-from tyrebook.sources.requests import body_field_present, requests_for
+from tyrebook.operators.settle import settle
+from tyrebook.session import cut_lineage
+from tyrebook.sources.requests import requests_for
 
 
 def import_rows(api_requests: DataFrame) -> DataFrame:
@@ -64,37 +66,15 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
 
 # --- customers ---------------------------------------------------------------
 
-CUSTOMER_FOLD = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-])
-
-
-def _add_step(state, row):
-    """Refuse an e-mail or phone already used by an earlier accepted request."""
-    if state is None:
-        state = {"emails": set(), "phones": set()}
-    email, phone = row["email_key"], row["phone_key"]
-    out = {"request_id": int(row["request_id"])}
-    if email is not None and email in state["emails"]:
-        return state, {**out, "accepted": False, "reason": "email exists"}
-    if phone is not None and phone in state["phones"]:
-        return state, {**out, "accepted": False, "reason": "phone exists"}
-    if email is not None:
-        state["emails"].add(email)
-    if phone is not None:
-        state["phones"].add(phone)
-    return state, {**out, "accepted": True, "reason": None}
-
-
 def import_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult:
     """Add customers, refusing an e-mail (any case) or phone already in use.
 
-    Clashes with stored customers are plain anti-joins.  Clashes between
-    requests depend on which earlier requests were accepted, so requests
-    sharing an e-mail or phone are grouped (connected components over the
-    request-key graph) and each group is folded in request order.
+    Clashes with stored customers are plain joins.  Clashes between requests
+    depend on which earlier requests were accepted; they are settled by guess
+    and verify (``tyrebook.operators.settle``): under a guess of accepted
+    requests, a request clashes when an earlier guessed request holds its
+    e-mail or phone, a grouped minimum per key.  No step holds a key's
+    requests in one task.
     """
     reqs = requests_for(api_requests, "customer/add")
     email = app_trim(F.col("b.email_id"))
@@ -111,17 +91,21 @@ def import_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult
     stored_reason = (F.when(F.col("email_taken"), "email exists")
                      .when(F.col("phone_taken"), "phone exists"))
     j = j.withColumn("stored_reason", stored_reason)
-    open_ = j.where(F.col("stored_reason").isNull())
-    edges = (open_.select("request_id", F.concat(F.lit("e:"), "email_key").alias("k"))
-             .unionByName(open_.select("request_id", F.concat(F.lit("p:"), "phone_key")
-                                       .alias("k")))
-             .where(F.col("k").isNotNull()))
-    groups = connected_groups(edges, "request_id", "k")
-    folded = ordered_fold(
-        open_.join(groups, "request_id", "left")
-        .select(F.coalesce("group", "request_id").alias("group"), "request_id", "email_key",
-                "phone_key"),
-        ["group"], ["request_id"], _add_step, CUSTOMER_FOLD)
+    open_ = cut_lineage(j.where(F.col("stored_reason").isNull())
+                        .select("request_id", "email_key", "phone_key"))
+
+    def evaluate(guess: DataFrame) -> DataFrame:
+        held = open_.join(guess.where("accepted"), "request_id", "left_semi")
+        first_email = held.groupBy("email_key").agg(F.min("request_id").alias("email_owner"))
+        first_phone = held.groupBy("phone_key").agg(F.min("request_id").alias("phone_owner"))
+        checked = (open_.join(first_email, "email_key", "left")
+                   .join(first_phone, "phone_key", "left"))
+        reason = (F.when(F.col("email_owner") < F.col("request_id"), "email exists")
+                  .when(F.col("phone_owner") < F.col("request_id"), "phone exists"))
+        return checked.select("request_id", reason.alias("reason"),
+                              reason.isNull().alias("accepted"))
+
+    folded = settle(open_.select("request_id", F.lit(True).alias("accepted")), evaluate)
     decided = (j.join(folded, "request_id", "left")
                .withColumn("reason", F.coalesce("stored_reason", "reason"))
                .withColumn("accepted", F.col("reason").isNull()))
@@ -370,5 +354,4 @@ def apply_master_deletes(api_requests: DataFrame, branches: DataFrame, customers
 
 
 __all__ = ["import_rows", "import_products", "import_customers", "update_customers",
-           "upsert_branches", "upsert_products", "upsert_staff_users", "apply_master_deletes",
-           "body_field_present"]
+           "upsert_branches", "upsert_products", "upsert_staff_users", "apply_master_deletes"]
