@@ -14,7 +14,8 @@ from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.lookup import connected_groups
-from tyrebook.operators.settle import settle
+from tyrebook.operators.ordering import running_totals
+from tyrebook.operators.settle import NotSettled, settle
 from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
 
@@ -158,13 +159,64 @@ def _update_step(state, row):
     return state, {**out, "accepted": True, "reason": None, "matched": True}
 
 
-def update_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult:
+def _holders_at_requests(stored: DataFrame, updates: DataFrame, queries: DataFrame,
+                         field: str) -> DataFrame:
+    """Per query request: how many customers other than its own hold its value of ``field``.
+
+    A customer holds its stored value until its first applied update, then
+    each update's value until the next one.  Holding intervals become +1 / -1
+    events on the request axis; a running sum per value, read just before
+    each query request, counts the holders (``running_totals`` splits a value
+    held by many customers into request blocks).
+    """
+    w = Window.partitionBy("id").orderBy("request_id")
+    changes = (updates.select("id", "request_id", F.col(field).alias("value"))
+               .withColumn("next", F.lead("request_id").over(w)))
+    first = changes.groupBy("id").agg(F.min("request_id").alias("first_change"))
+    stored_iv = (stored.join(first, "id", "left")
+                 .select("id", F.col(field).alias("value"), F.lit(-1).cast("bigint").alias("start"),
+                         F.col("first_change").alias("end")))
+    update_iv = changes.select("id", "value", F.col("request_id").alias("start"),
+                               F.col("next").alias("end"))
+    intervals = stored_iv.unionByName(update_iv)
+    events = (intervals.select("value", F.col("start").alias("t"), F.lit(1).alias("kind"),
+                               F.lit(1).alias("delta"))
+              .unionByName(intervals.where(F.col("end").isNotNull())
+                           .select("value", F.col("end").alias("t"), F.lit(1).alias("kind"),
+                                   F.lit(-1).alias("delta")))
+              .unionByName(queries.select(F.col(field).alias("value"),
+                                          F.col("request_id").alias("t"), F.lit(0).alias("kind"),
+                                          F.lit(0).alias("delta"))))
+    counted = running_totals(events, ["value"], ["t", "kind"],
+                             F.floor(F.col("t") / (1 << 16)), ["delta"])
+    holders = (counted.where(F.col("kind") == 0)
+               .select("value", F.col("t").alias("request_id"),
+                       F.col("delta_run").alias("holders")).distinct())
+    # the requester's own value just before its request
+    own = (queries.select("request_id", "id")
+           .join(intervals.select("id", F.col("value").alias("own_value"), "start", "end"), "id")
+           .where((F.col("start") < F.col("request_id"))
+                  & (F.col("end").isNull() | (F.col("end") >= F.col("request_id"))))
+           .select("request_id", "own_value"))
+    return (queries.select("request_id", F.col(field).alias("value"))
+            .join(holders, ["request_id", "value"], "left")
+            .join(own, "request_id", "left")
+            .select("request_id",
+                    (F.coalesce("holders", F.lit(0))
+                     - F.when(F.col("own_value") == F.col("value"), 1).otherwise(0))
+                    .alias(f"{field}_others")))
+
+
+def update_customers(api_requests: DataFrame, customers: DataFrame,
+                     max_rounds: int = 100) -> JobResult:
     """Update customers one request at a time, refusing an e-mail or phone held by another.
 
     Comparisons are exact (case and blanks count; empty matches empty).  The
-    stored holders of every value a request touches are loaded into its
-    group; groups are connected components over requests, values and
-    customer ids, folded in request order.
+    verdicts are settled by guess and verify: under a guess of accepted
+    updates every customer's e-mail and phone are known at every request,
+    and a request is refused when another customer holds its value just
+    before it.  If a batch does not settle within ``max_rounds``, requests
+    are folded per connected group of requests, values and customers.
     """
     reqs = requests_for(api_requests, "customer/update")
     parsed = reqs.select("request_id", "received_at", "b",
@@ -174,6 +226,46 @@ def update_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult
     stored = customers.select(F.col("customer_id").alias("id"),
                               F.coalesce("email_id", F.lit("")).alias("email_id"),
                               F.coalesce("phone", F.lit("")).alias("phone"))
+    queries = cut_lineage(parsed.select("request_id", "id", "email_id", "phone"))
+    known = stored.select("id").withColumn("known", F.lit(True))
+
+    def evaluate(guess: DataFrame) -> DataFrame:
+        applied = (queries.join(guess.where("accepted"), "request_id", "left_semi")
+                   .join(known, "id", "inner"))
+        emails = _holders_at_requests(stored, applied, queries, "email_id")
+        phones = _holders_at_requests(stored, applied, queries, "phone")
+        reason = (F.when(F.col("email_id_others") > 0, "email exists")
+                  .when(F.col("phone_others") > 0, "phone exists"))
+        return (queries.join(emails, "request_id").join(phones, "request_id")
+                .join(known, "id", "left")
+                .select("request_id", "id", reason.isNull().alias("accepted"),
+                        reason.alias("reason"),
+                        (reason.isNull() & F.col("known").isNotNull()).alias("matched")))
+
+    try:
+        folded = settle(queries.select("request_id", F.lit(True).alias("accepted")), evaluate,
+                        max_rounds)
+    except NotSettled:
+        folded = _grouped_updates(parsed, stored)
+    result = folded.select("request_id", "id", "accepted", "reason", "matched")
+    fields = ["customer_name", "address", "city", "pincode", "contactable_person", "pancard_no",
+              "gst_no", "gst_code", "bank_name", "ifsc_code"]
+    last = last_request_per(parsed.join(folded.where("matched").select("request_id"),
+                                        "request_id"), "id")
+    changes = last.select(F.col("id").alias("customer_id"), "email_id", "phone",
+                          *[F.coalesce(F.col(f"b.{c}"), F.lit("")).alias(c) for c in fields],
+                          F.col("received_at").alias("modified_on"))
+    new_customers = (customers.alias("c").join(changes.alias("u"), "customer_id", "left")
+                     .select(*[F.when(F.col("u.modified_on").isNotNull(), F.col(f"u.{c}"))
+                               .otherwise(F.col(f"c.{c}")).alias(c)
+                               if c in changes.columns and c != "customer_id"
+                               else F.col(f"c.{c}") for c in customers.columns]))
+    return JobResult(result, {"customers": new_customers,
+                              "rejected": result.where(~F.col("accepted"))})
+
+
+def _grouped_updates(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Customer update verdicts by folding each connected group of requests in order."""
     touched = parsed.join(stored.select("id", F.col("email_id").alias("old_email"),
                                         F.col("phone").alias("old_phone")), "id", "left")
     edge_cols = [F.concat(F.lit("e:"), "email_id"), F.concat(F.lit("p:"), "phone"),
@@ -195,23 +287,8 @@ def update_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult
               .unionByName(holders.select("group", F.lit(0).alias("kind"),
                                           F.lit(None).cast("bigint").alias("request_id"), "id",
                                           "email_id", "phone")))
-    folded = ordered_fold(stream, ["group"], ["kind", "request_id", "id"], _update_step,
-                          UPDATE_FOLD)
-    result = folded.select("request_id", "id", "accepted", "reason", "matched")
-    fields = ["customer_name", "address", "city", "pincode", "contactable_person", "pancard_no",
-              "gst_no", "gst_code", "bank_name", "ifsc_code"]
-    last = last_request_per(parsed.join(folded.where("matched").select("request_id"),
-                                        "request_id"), "id")
-    changes = last.select(F.col("id").alias("customer_id"), "email_id", "phone",
-                          *[F.coalesce(F.col(f"b.{c}"), F.lit("")).alias(c) for c in fields],
-                          F.col("received_at").alias("modified_on"))
-    new_customers = (customers.alias("c").join(changes.alias("u"), "customer_id", "left")
-                     .select(*[F.when(F.col("u.modified_on").isNotNull(), F.col(f"u.{c}"))
-                               .otherwise(F.col(f"c.{c}")).alias(c)
-                               if c in changes.columns and c != "customer_id"
-                               else F.col(f"c.{c}") for c in customers.columns]))
-    return JobResult(result, {"customers": new_customers,
-                              "rejected": result.where(~F.col("accepted"))})
+    return ordered_fold(stream, ["group"], ["kind", "request_id", "id"], _update_step,
+                        UPDATE_FOLD)
 
 
 # --- upserts -----------------------------------------------------------------
