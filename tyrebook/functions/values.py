@@ -81,9 +81,23 @@ def amount_or_zero(c: str | Column) -> Column:
     return F.coalesce(amount_or_null(c), F.lit(0).cast("decimal(18,2)"))
 
 
+def strict(parsed: Column, raw: Column, what: str) -> Column:
+    """``parsed``, failing the job when ``raw`` is not null but could not be parsed.
+
+    Explicit, so the failure does not depend on the session's ANSI setting.
+    """
+    return F.when(raw.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(f"not {what}: "), raw))).otherwise(parsed)
+
+
 def amount_strict(c: str | Column) -> Column:
     """Like ``amount_or_null`` but a non-numeric, non-null text fails the job."""
-    return F.round(col(c).cast(WIDE_DECIMAL), 2).cast("decimal(18,2)")
+    return strict(amount_or_null(c), col(c), "an amount").cast("decimal(18,2)")
+
+
+def date_strict(c: str | Column) -> Column:
+    """A date text read as a date; text that is not a date fails the job."""
+    return strict(col(c).try_cast("date"), col(c), "a date").cast("date")
 
 
 def leading_decimal(c: str | Column, default: float | None = 0) -> Column:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tyrebook.functions.values import amount_or_zero, blank_if_null, total
+from tyrebook.functions.values import amount_or_zero, blank_if_null, strict, total
 from tyrebook.plans.filters import DateLike, as_date
 from tyrebook.plans.sqltext import amount
 
@@ -160,7 +160,8 @@ def despatch_list(orders: DataFrame, payments: DataFrame, offset: int = 0,
              F.asc("to_branch"), F.asc("order_date"), F.asc("status")]
     groups = (orders.where(F.col("fulfilled") == 1).groupBy(*keys)
               .agg(F.sum("quantity").alias("quantity"),
-                   F.sum(F.col("final_amount").cast("decimal(18,2)")).alias("total_amount")))
+                   F.sum(strict(F.col("final_amount").try_cast("decimal(18,2)"),
+                                F.col("final_amount"), "an amount")).alias("total_amount")))
     page = groups.orderBy(*order).offset(offset).limit(limit)
     page_invoices = page.select(F.col("invoice_no").alias("bill_no")).distinct()
     paid = payment_sums(payments.join(F.broadcast(page_invoices), "bill_no", "left_semi"))
