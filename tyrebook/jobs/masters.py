@@ -14,7 +14,7 @@ from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.lookup import connected_groups
-from tyrebook.operators.ordering import running_totals
+from tyrebook.operators.ordering import first_by, running_totals
 from tyrebook.operators.settle import NotSettled, settle
 from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
@@ -47,8 +47,7 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
     known = products.select(F.col("product_code").alias("code")).distinct()
     fresh = (named.join(known, named["product_code"] == known["code"], "left_anti")
              .where(~bad_rate))
-    first = Window.partitionBy("product_code").orderBy("request_id", "position")
-    imported = fresh.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
+    imported = first_by(fresh, ["product_code"], ["request_id", "position"])
     sale, mrp = import_prices(F.col("price"), F.col("g"), inclusive)
     result = imported.select("request_id", "position", "product_name", "product_code",
                              "category", F.col("size").alias("type"), mrp.alias("mrp_price"),

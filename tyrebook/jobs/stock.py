@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tyrebook.functions.values import app_trim, is_blank, leading_decimal, leading_integer, money
 from tyrebook.jobs.common import JobResult
 from tyrebook.operators.fold import ordered_fold
-from tyrebook.operators.ordering import positions, running_totals
+from tyrebook.operators.ordering import first_by, positions, running_totals
 from tyrebook.sources.requests import requests_for
 
 # Request-id block used to split a hot product's running sums across tasks.
@@ -18,12 +18,10 @@ REQUEST_BLOCK = 1 << 16
 
 def lowest_id_by_name(products: DataFrame, name_expr) -> DataFrame:
     """(match_name, product_id, product_price): the lowest-id product per name expression."""
-    w = Window.partitionBy("match_name").orderBy("id")
-    return (products.select(name_expr.alias("match_name"), "id", "purchase_price")
-            .where(F.col("match_name").isNotNull())
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-            .select("match_name", F.col("id").alias("product_id"),
-                    F.col("purchase_price").alias("product_price")))
+    named = (products.select(name_expr.alias("match_name"), F.col("id").alias("product_id"),
+                             F.col("purchase_price").alias("product_price"))
+             .where(F.col("match_name").isNotNull()))
+    return first_by(named, ["match_name"], ["product_id"])
 
 
 def new_ids(df: DataFrame, existing: DataFrame, id_col: str, order: str = "request_id",

@@ -74,10 +74,25 @@ def max_of_earlier(df: DataFrame, order: str, value: str, name: str,
             .drop(_PID, _LOCAL, "_prefix"))
 
 
-def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The first row of every key in ``order`` (a deterministic ``TOP 1`` per key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of every key in ascending ``order`` (a deterministic ``TOP 1`` per key).
+
+    A ``min_by`` aggregate over an ordering struct: it aggregates partially
+    before the shuffle, so a key with many rows is not gathered in one task.
+    Nulls in the order columns sort first, as in an ascending sort.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), F.struct(*[F.col(c) for c in order])).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
+
+
+def last_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of every key in ascending ``order`` (partial aggregation, as ``first_by``)."""
+    rest = [c for c in df.columns if c not in keys]
+    picked = df.groupBy(*keys).agg(
+        F.max_by(F.struct(*rest), F.struct(*[F.col(c) for c in order])).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,
