@@ -109,3 +109,23 @@ def test_fold_hot_key_streams_in_order(spark):
     for k, i, v in rows:
         totals[k] = totals.get(k, 0) + v
         assert got[(k, i)] == totals[k]
+
+
+def test_request_files_and_batch_lookup(spark, scratch, sf001):
+    from tyrebook.plans.listings import lookup_rows
+    from tyrebook.sources.requests import read_request_files
+    from tyrebook.sources.tables import read_table
+
+    path = os.path.join(scratch, "branch-saves.json")
+    # made-up branch form posts, one truncated
+    with open(path, "w") as f:
+        f.write('{"id": 3, "branch_name": "Pune", "address": "Depot 3"}\n')
+        f.write('{"id": null, "branch_name": "New"\n')
+        f.write('{"id": "7", "branch_name": "Nashik"}\n')
+    rows = read_request_files(spark, path, "branch/save").orderBy("position").collect()
+    assert [(r.position, r.id, r.branch_name, r._corrupt_record is not None) for r in rows] == [
+        (1, "3", "Pune", False), (2, None, None, True), (3, "7", "Nashik", False)]
+    branches = read_table(spark, sf001, "branches")
+    ids = spark.createDataFrame([(3,), (7,), (None,), (3,)], "id bigint")
+    got = sorted(r.id for r in lookup_rows(branches, ids, "id", ["id", "branch_name"]).collect())
+    assert got == [3, 7]

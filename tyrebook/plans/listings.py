@@ -144,18 +144,30 @@ def active_customers(customers: DataFrame) -> DataFrame:
             .orderBy(F.desc("customer_id")))
 
 
+def lookup_rows(table: DataFrame, ids: DataFrame, key: str, columns: list[str] | None = None,
+                visible_only: bool = False) -> DataFrame:
+    """Rows of ``table`` whose ``key`` is among ``ids`` (a one-column DataFrame of keys).
+
+    A batch of single-row reads as one semi join; ``visible_only`` keeps rows
+    with hide exactly 'N'.
+    """
+    wanted = ids.toDF(key).where(F.col(key).isNotNull()).distinct()
+    rows = table.where(F.col("hide") == "N") if visible_only else table
+    found = rows.join(wanted, key, "left_semi")
+    return found.select(*columns) if columns else found
+
+
 def profile_lookup(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Profiles (id, name, e-mail, role) of every user who sent a request."""
-    ids = requests.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull()).distinct()
-    return users.join(ids, "id", "left_semi").select("id", "fullname", "email", "role")
+    return lookup_rows(users, requests.select("user_id"), "id",
+                       ["id", "fullname", "email", "role"])
 
 
 def customer_lookup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Visible customer records referenced by order lines."""
-    ids = (orders.select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
-    return (customers.where(F.col("hide") == "N").join(ids, "customer_id", "left_semi")
-            .select("customer_id", "customer_name", "email_id", "phone", "address", "city",
-                    "gst_no"))
+    return lookup_rows(customers, orders.select("customer_id"), "customer_id",
+                       ["customer_id", "customer_name", "email_id", "phone", "address", "city",
+                        "gst_no"], visible_only=True)
 
 
 # Reference SQL (DuckDB) with the standard parameters used by ``tyrebook.runs``.

@@ -87,3 +87,21 @@ def quarantined(api_requests: DataFrame) -> DataFrame:
     """Requests whose body is not a JSON object, with the reason."""
     return (api_requests.where(~is_json_object("body"))
             .withColumn("reason", F.lit("bad json")))
+
+
+def read_request_files(spark, path: str, endpoint: str) -> DataFrame:
+    """Request bodies of one endpoint posted as JSON files (one object per line).
+
+    Read with the endpoint's declared schema; lines that are not JSON objects
+    are kept in ``_corrupt_record`` for quarantine.  Each body gets the
+    1-based ``position`` of its line within the files as its arrival order.
+    """
+    from tyrebook.operators.ordering import positions
+
+    schema = T.StructType(BODY_SCHEMAS[endpoint].fields
+                          + [T.StructField("_corrupt_record", T.StringType())])
+    raw = (spark.read.schema(schema).option("mode", "PERMISSIVE")
+           .option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
+           .withColumn("_file", F.input_file_name())
+           .withColumn("_seq", F.monotonically_increasing_id()))
+    return positions(raw, [], ["_file", "_seq"], "position").drop("_file", "_seq")
