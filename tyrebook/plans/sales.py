@@ -167,23 +167,31 @@ def customer_sales_summary(orders: DataFrame) -> DataFrame:
 def invoice_consistency_check(orders: DataFrame) -> DataFrame:
     """Invoices whose lines disagree on customer, branch, status or fulfilment, or repeat.
 
-    Identical rows are first counted in one grouped aggregate over all
-    columns; per invoice the distinct values are then collected from the
-    de-duplicated rows, so nulls count as a value of their own.
+    Identical rows are recognised by two independent hashes of all columns
+    (96 bits) within the invoice, so the first shuffle carries the invoice,
+    the hashes and the four compared columns instead of whole rows.  Per
+    invoice the distinct values are then collected from the de-duplicated
+    rows, so nulls count as a value of their own.
     """
-    cols = orders.columns
-    distinct_rows = orders.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    cols = [F.col(c) for c in orders.columns]
+    distinct_rows = (orders.groupBy("invoice_no", F.xxhash64(*cols).alias("h1"),
+                                    F.hash(*cols).alias("h2"))
+                     .agg(F.count(F.lit(1)).alias("copies"),
+                          F.first("customer_name").alias("customer_name"),
+                          F.first(norm_upper("to_branch")).alias("branch"),
+                          F.first("status").alias("status"),
+                          F.first("fulfilled").alias("fulfilled")))
 
     def distinct_count(c):
-        return F.size(F.collect_set(F.struct(c.alias("v"))))
+        return F.size(F.collect_set(F.struct(F.col(c).alias("v"))))
 
     per_invoice = (distinct_rows.groupBy("invoice_no")
                    .agg(F.sum("copies").alias("lines"),
                         F.count(F.lit(1)).alias("distinct_lines"),
-                        distinct_count(F.col("customer_name")).alias("customers"),
-                        distinct_count(norm_upper("to_branch")).alias("branches"),
-                        distinct_count(F.col("status")).alias("statuses"),
-                        distinct_count(F.col("fulfilled")).alias("fulfilled_values")))
+                        distinct_count("customer_name").alias("customers"),
+                        distinct_count("branch").alias("branches"),
+                        distinct_count("status").alias("statuses"),
+                        distinct_count("fulfilled").alias("fulfilled_values")))
     out = per_invoice.select(
         "invoice_no", F.col("lines").cast("bigint").alias("lines"),
         *[F.col(c).cast("bigint").alias(c)
