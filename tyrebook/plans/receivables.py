@@ -1,8 +1,8 @@
 """Receivables: credit balances, ledgers, despatch list, outstanding and ageing.
 
-The source screens join order lines to bills and payments before grouping,
-so each sum is multiplied by the number of rows on the other sides.  The
-"as written" reports reproduce those figures exactly but never build the
+The balance and ledger screens join order lines to bills and payments before
+grouping, so each sum is multiplied by the number of rows on the other sides.
+The joined reports reproduce those figures exactly but never build the
 line x bill x payment product: lines, bills and payments are each reduced
 to one row per invoice (count and sum) and the multiplied sums are computed
 arithmetically, which keeps the work linear even for a bill with millions of
@@ -247,7 +247,7 @@ def payment_mode_summary(payments: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("paid_amount") < 0, 1)).alias("refunds")))
 
 
-# Reference SQL (DuckDB): the joins exactly as the source screens run them.
+# Reference SQL (DuckDB): the joined reports spelled out as the joins themselves.
 
 CREDIT_BALANCE_SQL = """
 select o.invoice_no, o.status, o.customer_name, coalesce(o.email_id, '') as customer_email,
