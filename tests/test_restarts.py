@@ -5,7 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import duck, spark_rows
+from tests import models
+from tests.oracle import _norm, duck, spark_rows
 from tyrebook import runs
 from tyrebook.jobs import maintenance
 from tyrebook.sources.tables import SCHEMAS, read_table
@@ -106,3 +107,20 @@ def test_heavy_hitters_keep_the_promised_products(spark, sf001):
     got = {r.product_code: r.lines for r in runs.approx_top_products(spark, sf001).collect()}
     assert {c for c, k in counts.items() if k >= 0.01 * n} <= set(got)
     assert all(counts[c] >= 0.005 * n and abs(got[c] - counts[c]) <= 0.005 * n for c in got)
+
+
+def test_streamed_payments_with_late_requests_equal_request_order(spark, sf001, scratch):
+    source = os.path.join(scratch, "payment-source")
+    state = os.path.join(scratch, "payment-state")
+    log = read_table(spark, sf001, "api_requests")
+    bills = read_table(spark, sf001, "bill_details")
+    history = read_table(spark, sf001, "payment_history")
+    later_ids = F.col("request_id") % 2 == 1
+    log.where(~later_ids).write.mode("overwrite").parquet(os.path.join(source, "part=1"))
+    stream = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(source + "/*")
+    streams.stream_credit_payment_application(stream, bills, history, state)
+    log.where(later_ids).write.mode("overwrite").parquet(os.path.join(source, "part=2"))
+    final = streams.stream_credit_payment_application(stream, bills, history, state)
+    want = sorted((tuple(_norm(v) for v in r) for r in models.payments(sf001, "credit/payment")),
+                  key=repr)
+    assert _sorted(final) == want
