@@ -108,16 +108,22 @@ class DailySalesSummary:
         return True
 
 
-def export_monthly_order_partitions(orders: DataFrame, target: str) -> DataFrame:
+def export_monthly_order_partitions(orders: DataFrame, target: str, writers_per_month: int = 16,
+                                    max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write order lines partitioned by month and report what each written partition holds.
 
     Only the month partitions present in ``orders`` are replaced (dynamic
     partition overwrite); the report is read back from the written table.
+    Each month is spread over ``writers_per_month`` tasks by a hash of the
+    invoice (a busy month is not written by one task) and files are capped
+    at ``max_rows_per_file`` rows.
     """
     spark = orders.sparkSession
+    spread = F.pmod(F.xxhash64("invoice_no"), F.lit(writers_per_month))
     (orders.withColumn("month", month_of("created_on"))
-     .repartition("month")
+     .repartition(F.col("month"), spread)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy("month").parquet(target))
     written = spark.read.schema(T.StructType(orders.schema.fields + [T.StructField("month", T.StringType())])).parquet(target)
     months = orders.select(month_of("created_on").alias("month")).distinct()
