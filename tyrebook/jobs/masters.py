@@ -130,6 +130,11 @@ UPDATE_FOLD = T.StructType([
 ])
 
 
+def _held_by_other(holders: set | None, cid: int) -> bool:
+    """True when a customer other than ``cid`` holds the value (O(1), no set copy)."""
+    return bool(holders) and len(holders) > (1 if cid in holders else 0)
+
+
 def _update_step(state, row):
     """Apply one customer update; state holds holders per e-mail / phone value."""
     if state is None:
@@ -143,9 +148,9 @@ def _update_step(state, row):
     cid = int(row["id"])
     out = {"request_id": int(row["request_id"]), "id": cid}
     email, phone = row["email_id"], row["phone"]
-    if state["email"].get(email, set()) - {cid}:
+    if _held_by_other(state["email"].get(email), cid):
         return state, {**out, "accepted": False, "reason": "email exists", "matched": False}
-    if state["phone"].get(phone, set()) - {cid}:
+    if _held_by_other(state["phone"].get(phone), cid):
         return state, {**out, "accepted": False, "reason": "phone exists", "matched": False}
     if cid not in state["rows"]:
         return state, {**out, "accepted": True, "reason": None, "matched": False}
