@@ -9,6 +9,7 @@ export overwrites only the month partitions present in its input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("sales", T.DecimalType(38, 2)),
 ])
 APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
-COMMIT_MARKER = "_COMMITTED"
+COMMIT_MARKER = "committed"
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -46,28 +47,24 @@ def merge_summaries(current: DataFrame, batch: DataFrame) -> DataFrame:
                     total(F.coalesce("c.sales", zero) + F.coalesce("b.sales", zero)).alias("sales"))
 
 
-class _Files:
-    """Minimal file-system access through the session's Hadoop configuration."""
+COMMIT_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType())])
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self.root = self._path(root)
-        self.fs = self.root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        if not self.fs.exists(self.root):
-            return []
-        found = []
-        for status in self.fs.listStatus(self.root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and self.fs.exists(
-                    self._path(status.getPath(), COMMIT_MARKER)):
-                found.append(int(name[2:]))
-        return sorted(found)
+def commit(spark: SparkSession, version_path: str) -> None:
+    """Mark a version folder complete by writing its commit record last."""
+    (spark.range(1).select(F.localtimestamp().alias("committed_at"))
+     .write.mode("overwrite").parquet(f"{version_path}/{COMMIT_MARKER}"))
 
-    def commit(self, version_path: str) -> None:
-        self.fs.create(self._path(self._path(version_path), COMMIT_MARKER), True).close()
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the version folders ``root/v=N`` whose commit record exists."""
+    try:
+        schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("v", T.IntegerType())])
+        found = spark.read.schema(schema).option("basePath", root).parquet(
+            f"{root}/v=*/{COMMIT_MARKER}")
+        return sorted(r[0] for r in found.select("v").distinct().collect())
+    except AnalysisException:
+        return []
 
 
 class DailySalesSummary:
@@ -76,13 +73,12 @@ class DailySalesSummary:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.files = _Files(spark, self.path)
 
     def _version_path(self, v: int) -> str:
         return f"{self.path}/v={v}"
 
     def current(self) -> tuple[int, DataFrame, DataFrame]:
-        versions = self.files.versions()
+        versions = committed_versions(self.spark, self.path)
         if not versions:
             empty = self.spark.createDataFrame([], SUMMARY_SCHEMA)
             return 0, empty, self.spark.createDataFrame([], APPLIED_SCHEMA)
@@ -104,7 +100,7 @@ class DailySalesSummary:
         merged.write.mode("overwrite").parquet(f"{target}/summary")
         (applied.unionByName(self.spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA))
          .write.mode("overwrite").parquet(f"{target}/applied"))
-        self.files.commit(target)
+        commit(self.spark, target)
         return True
 
 

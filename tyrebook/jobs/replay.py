@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tyrebook.jobs import masters, orders, payments, stock
 from tyrebook.jobs.common import JobResult
-from tyrebook.jobs.maintenance import _Files
+from tyrebook.jobs.maintenance import commit
 from tyrebook.sources.tables import SCHEMAS
 
 SNAPSHOTS = ["order_lines", "bill_details", "payment_history", "inventory", "inventory_log",
@@ -164,5 +164,5 @@ def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
     version = f"{target}/published"
     for name in SNAPSHOTS:
         current[name].write.mode("overwrite").parquet(f"{version}/{name}")
-    _Files(spark, version).commit(version)
+    commit(spark, version)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
