@@ -10,6 +10,7 @@ from tyrebook.functions.values import app_trim, is_blank, leading_decimal, leadi
 from tyrebook.jobs.common import JobResult
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.ordering import first_by, positions, running_totals
+from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
 
 # Request-id block used to split a hot product's running sums across tasks.
@@ -216,10 +217,10 @@ def allocate_stock_transfers(api_requests: DataFrame, products: DataFrame,
     wanted_keys = valid.select("product_id", "from_branch").distinct()
     eligible = eligible.join(wanted_keys, ["product_id", "from_branch"], "left_semi")
     counts = eligible.groupBy("product_id", "from_branch").agg(F.count(F.lit(1)).alias("units"))
-    folded = ordered_fold(valid.join(counts, ["product_id", "from_branch"], "left")
+    folded = cut_lineage(ordered_fold(valid.join(counts, ["product_id", "from_branch"], "left")
                           .select("request_id", "product_id", "from_branch", "quantity", "units"),
                           ["product_id", "from_branch"], ["request_id"], _transfer_step,
-                          TRANSFER_FOLD)
+                          TRANSFER_FOLD))
     decided = valid.join(folded, "request_id")
     granted = decided.where("accepted").select(
         "request_id", "product_id", "from_branch", "to_branch", "vehicle_no", "transfer_no",
