@@ -124,3 +124,18 @@ def test_streamed_payments_with_late_requests_equal_request_order(spark, sf001,
     want = sorted((tuple(_norm(v) for v in r) for r in models.payments(sf001, "credit/payment")),
                   key=repr)
     assert _sorted(final) == want
+
+
+def test_replay_publishes_every_snapshot(spark, sf0001, scratch):
+    from tyrebook.jobs import replay
+    from tyrebook.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    target = os.path.join(scratch, "replay")
+    tables = {name: getattr(t, name) for name in replay.SNAPSHOTS}
+    summary = replay.nightly_request_replay(spark, t.api_requests, tables, target).collect()
+    assert [r.step for r in summary] == list(range(1, 18))
+    published = replay.published_tables(spark, target)
+    assert set(published) == set(replay.SNAPSHOTS)
+    assert published["order_lines"].count() >= t.order_lines.count()
+    ids = published["inventory"].select("inventory_id")
+    assert ids.count() == ids.distinct().count()

@@ -6,9 +6,9 @@ announcements and receipts, then orders (creation, status, documents,
 approval), payments, transfers and notification reads.  Every job reads the
 snapshots left by the previous ones.  Each intermediate snapshot is written
 to the run's staging folder and read back, which keeps plans short and lets a
-failed step restart from the last written one.  The new snapshots are
-published under one version folder with a commit marker written last, so
-readers see either all of the day's changes or none.
+failed step restart from the last written one.  Publishing writes a
+manifest of the final staged folders and then a commit record, so readers
+see either all of the day's changes or none, without rewriting the tables.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tyrebook.jobs import masters, orders, payments, stock
 from tyrebook.jobs.common import JobResult
-from tyrebook.jobs.maintenance import commit
+from tyrebook.jobs.maintenance import COMMIT_MARKER, commit
 from tyrebook.sources.tables import SCHEMAS
 
 SNAPSHOTS = ["order_lines", "bill_details", "payment_history", "inventory", "inventory_log",
@@ -147,10 +147,20 @@ def _steps() -> list[Step]:
             ("notification/read", reads)]
 
 
+MANIFEST_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
+                                T.StructField("path", T.StringType())])
+
+
 def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
                            tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Apply the log to all snapshots, publish them, and summarise each step."""
+    """Apply the log to all snapshots, publish them, and summarise each step.
+
+    Publishing writes a manifest naming the staged folder of every table's
+    final version (tables no step changed are written once), then the commit
+    record; ``published_tables`` reads a committed manifest.
+    """
     current = {name: conform(tables[name], name) for name in SNAPSHOTS}
+    where = {}
     counts = {r["endpoint"]: r["n"] for r in
               api_requests.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
     summary = []
@@ -161,8 +171,22 @@ def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
             path = f"{target}/staging/step={i:02d}/{name}"
             conform(df, name).write.mode("overwrite").parquet(path)
             current[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
-    version = f"{target}/published"
+            where[name] = path
     for name in SNAPSHOTS:
-        current[name].write.mode("overwrite").parquet(f"{version}/{name}")
+        if name not in where:
+            where[name] = f"{target}/staging/unchanged/{name}"
+            current[name].write.mode("overwrite").parquet(where[name])
+    version = f"{target}/published"
+    (spark.createDataFrame(sorted(where.items()), MANIFEST_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{version}/manifest"))
     commit(spark, version)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+
+
+def published_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The snapshots of a committed replay, read through its manifest."""
+    version = f"{target}/published"
+    spark.read.parquet(f"{version}/{COMMIT_MARKER}").count()
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{version}/manifest").collect()
+    return {r["table"]: spark.read.schema(SCHEMAS[r["table"]]).parquet(r["path"])
+            for r in manifest}
