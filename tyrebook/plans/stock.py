@@ -152,6 +152,44 @@ def running_stock_by_product(log: DataFrame, bucket: str = "day") -> DataFrame:
                     .alias("balance")))
 
 
+def stock_cover_days(inventory: DataFrame, orders: DataFrame, products: DataFrame,
+                     as_of: DateLike = dt.date(2025, 3, 31), window_days: int = 90) -> DataFrame:
+    """Days of stock cover per branch and product as of a date.
+
+    On hand: quantity of on-hand stock rows per (branch, product).  Demand:
+    quantity of despatched order lines created in the ``window_days`` days up
+    to ``as_of``, mapped to a product through the catalogue code (lowest id
+    per code; lines whose code is not in the catalogue are left out), per
+    normalised branch.  cover_days = on-hand quantity / (demand / window);
+    null when there was no demand.  Both sides are aggregated before the
+    join, which is one row per (branch, product).
+    """
+    day = F.lit(as_date(as_of))
+    on_hand = (_on_hand(inventory).where(F.col("product_id").isNotNull())
+               .groupBy(norm_upper("to_branch").alias("branch"), "product_id")
+               .agg(F.sum(F.coalesce("product_qty", F.lit(0))).cast("bigint").alias("on_hand")))
+    codes = (products.where(F.col("product_code").isNotNull())
+             .groupBy("product_code").agg(F.min("id").alias("product_id")))
+    recent = orders.where((F.col("fulfilled") == 1)
+                          & F.to_date("created_on").between(F.date_sub(day, window_days - 1), day))
+    demand = (recent.groupBy(norm_upper("to_branch").alias("branch"), "product_code")
+              .agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("qty"))
+              .join(codes, "product_code", "inner")
+              .groupBy("branch", "product_id").agg(F.sum("qty").cast("bigint").alias("sold")))
+    h, d = on_hand.alias("h"), demand.alias("d")
+    joined = h.join(d, F.col("h.branch").eqNullSafe(F.col("d.branch"))
+                    & (F.col("h.product_id") == F.col("d.product_id")), "full")
+    daily = F.col("sold") / F.lit(window_days)
+    return joined.select(
+        F.coalesce("h.branch", "d.branch").alias("branch"),
+        F.coalesce("h.product_id", "d.product_id").alias("product_id"),
+        F.coalesce("on_hand", F.lit(0)).cast("bigint").alias("on_hand"),
+        F.coalesce("sold", F.lit(0)).cast("bigint").alias("sold_in_window"),
+        F.when(F.col("sold") > 0,
+               F.round(F.coalesce("on_hand", F.lit(0)) / daily, 1)).cast("double")
+        .alias("cover_days"))
+
+
 # Reference SQL (DuckDB) with the standard parameters used by ``tyrebook.runs``.
 
 _ON_HAND = "lower(trim(status)) in ('received', 'invt_received')"
@@ -231,3 +269,23 @@ select id, product_id, created_on, movement,
                            rows between unbounded preceding and current row) as bigint) as balance
 from m
 """
+
+STOCK_COVER_DAYS_SQL = f"""
+with h as (
+  select upper(trim(to_branch)) as branch, product_id,
+    sum(coalesce(product_qty, 0)) as on_hand
+  from inventory where {_ON_HAND} and product_id is not null group by 1, 2),
+c as (select product_code, min(id) as product_id from products
+      where product_code is not null group by 1),
+d as (
+  select upper(trim(o.to_branch)) as branch, c.product_id, sum(coalesce(o.quantity, 0)) as sold
+  from order_lines o join c on c.product_code = o.product_code
+  where o.fulfilled = 1 and cast(o.created_on as date)
+    between date '2025-03-31' - interval 89 day and date '2025-03-31'
+  group by 1, 2)
+select coalesce(h.branch, d.branch) as branch, coalesce(h.product_id, d.product_id) as product_id,
+  cast(coalesce(h.on_hand, 0) as bigint) as on_hand,
+  cast(coalesce(d.sold, 0) as bigint) as sold_in_window,
+  case when d.sold > 0 then round(coalesce(h.on_hand, 0) / (d.sold / 90.0), 1) end as cover_days
+from h full join d on h.branch is not distinct from d.branch and h.product_id = d.product_id
+"""

@@ -484,3 +484,8 @@ def branch_monthly_sales_growth(spark: SparkSession, base: str) -> DataFrame:
 
 def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
     return sales.customer_value_segments(Tables(spark, base).order_lines, "2025-03-31")
+
+
+def stock_cover_days(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stock.stock_cover_days(t.inventory, t.order_lines, t.products, "2025-03-31", 90)
