@@ -139,3 +139,25 @@ def test_replay_publishes_every_snapshot(spark, sf0001, scratch):
     assert published["order_lines"].count() >= t.order_lines.count()
     ids = published["inventory"].select("inventory_id")
     assert ids.count() == ids.distinct().count()
+
+
+def test_replay_deltas_equal_full_snapshot_chaining(spark, sf0001, scratch):
+    from tyrebook.jobs import replay
+    from tyrebook.session import cut_lineage
+    from tyrebook.sources.tables import Tables
+    t = Tables(spark, sf0001)
+    target = os.path.join(scratch, "replay-compare")
+    tables = {name: getattr(t, name) for name in replay.SNAPSHOTS}
+    replay.nightly_request_replay(spark, t.api_requests, tables, target)
+    published = replay.published_tables(spark, target)
+    # the same day applied by chaining each job's full new snapshots
+    current = {name: replay.conform(tables[name], name) for name in replay.SNAPSHOTS}
+    for _, step in replay._steps():
+        result = step(t.api_requests, current)
+        for name in result.deltas:
+            current[name] = cut_lineage(replay.conform(result.outputs[name], name))
+        for name, rows in result.appends.items():
+            if name not in result.deltas:
+                current[name] = cut_lineage(current[name].unionByName(replay.conform(rows, name)))
+    for name in replay.SNAPSHOTS:
+        assert _sorted(published[name]) == _sorted(current[name]), name

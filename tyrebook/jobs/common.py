@@ -18,10 +18,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass
+class Delta:
+    """A change to a stored table: rows whose ``key`` is in ``keys`` are replaced by ``rows``.
+
+    ``rows`` holds the new versions of the changed rows (none for a delete);
+    applying it is an anti-join on the keys plus a union, both sized by the
+    change, not by the table.
+    """
+    key: str
+    keys: DataFrame
+    rows: DataFrame
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        kept = table.join(self.keys.select(self.key).distinct(), self.key, "left_anti")
+        return kept.unionByName(self.rows.select(*table.columns))
+
+
 @dataclass
 class JobResult:
+    """Result rows of a job plus its named outputs.
+
+    ``appends`` are rows to add to stored tables and ``deltas`` replaced or
+    removed rows of stored tables, both keyed by table name; ``outputs``
+    additionally hold full new snapshots and reports such as rejects.
+    """
     result: DataFrame
     outputs: dict[str, DataFrame] = field(default_factory=dict)
+    appends: dict[str, DataFrame] = field(default_factory=dict)
+    deltas: dict[str, Delta] = field(default_factory=dict)
 
     def write(self, target: str, batch_id: str) -> dict[str, str]:
         """Write every output for ``batch_id``; returns the written paths."""

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tyrebook.functions.gst import import_prices
 from tyrebook.functions.values import (app_trim, is_blank, leading_decimal, leading_integer,
                                        money, upper_first)
-from tyrebook.jobs.common import JobResult
+from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
 from tyrebook.operators.fold import ordered_fold
@@ -61,7 +61,8 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
                                             F.lit("bad gst rate").alias("reason"))
     new_rows = new_ids(result, products.select(F.col("id").alias("id")), "id",
                        order="request_id")
-    return JobResult(result, {"products": new_rows, "counts": counts, "rejected": rejected})
+    return JobResult(result, {"products": new_rows, "counts": counts, "rejected": rejected},
+                     appends={"products": new_rows})
 
 
 # --- customers ---------------------------------------------------------------
@@ -118,7 +119,8 @@ def import_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult
         F.col("b.pincode").alias("pincode"), F.col("b.gst_no").alias("gst_no"),
         F.col("received_at").alias("created_on"), F.lit("N").alias("hide"))
     return JobResult(result, {"customers": new_rows,
-                              "rejected": result.where(~F.col("accepted"))})
+                              "rejected": result.where(~F.col("accepted"))},
+                     appends={"customers": new_rows})
 
 
 UPDATE_FOLD = T.StructType([
@@ -264,8 +266,12 @@ def update_customers(api_requests: DataFrame, customers: DataFrame,
                                .otherwise(F.col(f"c.{c}")).alias(c)
                                if c in changes.columns and c != "customer_id"
                                else F.col(f"c.{c}") for c in customers.columns]))
+    changed = changes.select("customer_id")
     return JobResult(result, {"customers": new_customers,
-                              "rejected": result.where(~F.col("accepted"))})
+                              "rejected": result.where(~F.col("accepted"))},
+                     deltas={"customers": Delta("customer_id", changed,
+                                                new_customers.join(changed, "customer_id",
+                                                                   "left_semi"))})
 
 
 def _grouped_updates(parsed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -327,7 +333,11 @@ def upsert_branches(api_requests: DataFrame, branches: DataFrame) -> JobResult:
                             F.lit("N").alias("hide"), F.col("received_at").alias("created_on"))
     snapshot = kept.unionByName(new_rows, allowMissingColumns=True)
     result = snapshot.select("id", "branch_name", "address", "address_proof_img", "hide")
-    return JobResult(result, {"branches": snapshot, "refused": refused.select("request_id")})
+    updated = changed.select("id")
+    return JobResult(result, {"branches": snapshot, "refused": refused.select("request_id")},
+                     appends={"branches": new_rows},
+                     deltas={"branches": Delta("id", updated,
+                                               kept.join(updated, "id", "left_semi"))})
 
 
 def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
@@ -365,7 +375,10 @@ def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
     snapshot = kept.unionByName(new_rows, allowMissingColumns=True)
     result = snapshot.select("id", "product_name", "product_code", "category", "type",
                              "sale_price", "gst_type", "active")
-    return JobResult(result, {"products": snapshot})
+    updated = last.select("id")
+    return JobResult(result, {"products": snapshot}, appends={"products": new_rows},
+                     deltas={"products": Delta("id", updated,
+                                               kept.join(updated, "id", "left_semi"))})
 
 
 def _joined_list(c: str) -> F.Column:
@@ -395,7 +408,10 @@ def upsert_staff_users(api_requests: DataFrame, users: DataFrame) -> JobResult:
                            *[F.col(f"b.{c}").alias(c) for c in scalars], *lists)
     snapshot = kept.unionByName(new_rows, allowMissingColumns=True)
     result = snapshot.select("id", "fullname", "modules", "access_branch", "reporting_users")
-    return JobResult(result, {"staff_users": snapshot})
+    updated = last.select("id")
+    return JobResult(result, {"staff_users": snapshot}, appends={"staff_users": new_rows},
+                     deltas={"staff_users": Delta("id", updated,
+                                                  kept.join(updated, "id", "left_semi"))})
 
 
 MASTER_KEYS = {"branch": "id", "customer": "customer_id", "product": "id", "user": "id"}
@@ -430,8 +446,17 @@ def apply_master_deletes(api_requests: DataFrame, branches: DataFrame, customers
                                   .otherwise(F.col("hide"))).select(*customers.columns))
     new_products = products.join(ids_of("product"), "id", "left_anti")
     new_users = users.join(ids_of("user"), "id", "left_anti")
+    hidden_b, hidden_c = ids_of("branch").select("id"), ids_of("customer").select("customer_id")
+    gone_p, gone_u = ids_of("product").select("id"), ids_of("user").select("id")
     return JobResult(result, {"branches": new_branches, "customers": new_customers,
-                              "products": new_products, "staff_users": new_users})
+                              "products": new_products, "staff_users": new_users},
+                     deltas={"branches": Delta("id", hidden_b,
+                                               new_branches.join(hidden_b, "id", "left_semi")),
+                             "customers": Delta("customer_id", hidden_c,
+                                                new_customers.join(hidden_c, "customer_id",
+                                                                   "left_semi")),
+                             "products": Delta("id", gone_p, products.where(F.lit(False))),
+                             "staff_users": Delta("id", gone_u, users.where(F.lit(False)))})
 
 
 __all__ = ["import_rows", "import_products", "import_customers", "update_customers",

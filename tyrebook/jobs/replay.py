@@ -5,10 +5,11 @@ data first (branches, products, users, customers, retirements), then stock
 announcements and receipts, then orders (creation, status, documents,
 approval), payments, transfers and notification reads.  Every job reads the
 snapshots left by the previous ones.  Each intermediate snapshot is written
-to the run's staging folder and read back, which keeps plans short and lets a
-failed step restart from the last written one.  Publishing writes a
-manifest of the final staged folders and then a commit record, so readers
-see either all of the day's changes or none, without rewriting the tables.
+to the run's staging folder as its changes only (appended rows, replaced
+keys and their new rows), which keeps both the writes and the plans small.
+Publishing writes each changed table once, a manifest of the versions and
+then a commit record, so readers see either all of the day's changes or
+none.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tyrebook.jobs import masters, orders, payments, stock
-from tyrebook.jobs.common import JobResult
+from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.maintenance import COMMIT_MARKER, commit
 from tyrebook.sources.tables import SCHEMAS
 
@@ -42,109 +43,39 @@ def conform(df: DataFrame, name: str) -> DataFrame:
                        .cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def appended(snapshot: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    return conform(snapshot, name).unionByName(conform(rows, name))
-
-
-Step = tuple[str, Callable[[DataFrame, dict[str, DataFrame]], tuple[JobResult, dict]]]
+Step = tuple[str, Callable[[DataFrame, dict[str, DataFrame]], JobResult]]
 
 
 def _steps() -> list[Step]:
-    def branches(r, t):
-        res = masters.upsert_branches(r, t["branches"])
-        return res, {"branches": res.outputs["branches"]}
-
-    def product_saves(r, t):
-        res = masters.upsert_products(r, t["products"])
-        return res, {"products": res.outputs["products"]}
-
-    def product_imports(r, t):
-        res = masters.import_products(masters.import_rows(r), t["products"])
-        return res, {"products": appended(t["products"], res.outputs["products"], "products")}
-
-    def users(r, t):
-        res = masters.upsert_staff_users(r, t["staff_users"])
-        return res, {"staff_users": res.outputs["staff_users"]}
-
-    def customer_adds(r, t):
-        res = masters.import_customers(r, t["customers"])
-        return res, {"customers": appended(t["customers"], res.outputs["customers"],
-                                           "customers")}
-
-    def customer_updates(r, t):
-        res = masters.update_customers(r, t["customers"])
-        return res, {"customers": res.outputs["customers"]}
-
-    def deletes(r, t):
-        res = masters.apply_master_deletes(r, t["branches"], t["customers"], t["products"],
-                                           t["staff_users"])
-        return res, {k: res.outputs[k] for k in ("branches", "customers", "products",
-                                                 "staff_users")}
-
-    def incoming(r, t):
-        res = stock.register_incoming_stock(r, t["staff_users"], t["products"],
-                                            t["incoming_stock"])
-        return res, {"incoming_stock": appended(t["incoming_stock"],
-                                                res.outputs["incoming_stock"], "incoming_stock")}
-
-    def receipts(r, t):
-        res = stock.post_stock_receipts(r, t["products"], t["inventory"], t["inventory_log"])
-        return res, {"inventory": appended(t["inventory"], res.outputs["inventory"], "inventory"),
-                     "inventory_log": appended(t["inventory_log"], res.outputs["inventory_log"],
-                                               "inventory_log")}
-
-    def order_create(r, t):
-        res = orders.create_orders(r, t["customers"], t["products"], t["order_lines"])
-        return res, {"order_lines": appended(t["order_lines"], res.outputs["order_lines"],
-                                             "order_lines"),
-                     "bill_details": appended(t["bill_details"], res.outputs["bill_details"],
-                                              "bill_details")}
-
-    def order_status(r, t):
-        res = orders.set_order_status(r, t["order_lines"])
-        return res, {"order_lines": res.outputs["order_lines"]}
-
-    def documents(r, t):
-        res = orders.attach_despatch_documents(r, t["order_lines"])
-        return res, {"order_lines": res.outputs["order_lines"]}
-
-    def approvals(r, t):
-        res = orders.approve_sales(r, t["order_lines"], t["products"], t["inventory"],
-                                   t["inventory_log"])
-        return res, {"inventory": res.outputs["inventory"],
-                     "order_lines": res.outputs["order_lines"],
-                     "inventory_log": appended(t["inventory_log"], res.outputs["inventory_log"],
-                                               "inventory_log")}
-
-    def credit(r, t):
-        res = payments.apply_credit_payments(r, t["bill_details"], t["payment_history"])
-        return res, {"payment_history": appended(t["payment_history"],
-                                                 res.outputs["payment_history"],
-                                                 "payment_history")}
-
-    def despatch(r, t):
-        res = payments.apply_despatch_payments(r, t["order_lines"], t["payment_history"])
-        return res, {"payment_history": appended(t["payment_history"],
-                                                 res.outputs["payment_history"],
-                                                 "payment_history")}
-
-    def transfers(r, t):
-        res = stock.allocate_stock_transfers(r, t["products"], t["inventory"])
-        return res, {"inventory": res.outputs["inventory"]}
-
-    def reads(r, t):
-        res = stock.mark_notifications_read(r, t["inventory"])
-        return res, {"inventory": res.outputs["inventory"]}
-
-    return [("branch/save", branches), ("product/save", product_saves),
-            ("product/import", product_imports), ("user/save", users),
-            ("customer/add", customer_adds), ("customer/update", customer_updates),
-            ("master/delete", deletes), ("stock/incoming", incoming),
-            ("stock/receive", receipts), ("order/create", order_create),
-            ("order/status", order_status), ("despatch/upload", documents),
-            ("order/approve", approvals), ("credit/payment", credit),
-            ("despatch/payment", despatch), ("stock/transfer", transfers),
-            ("notification/read", reads)]
+    """The jobs in dependency order, each reading the current snapshots."""
+    return [
+        ("branch/save", lambda r, t: masters.upsert_branches(r, t["branches"])),
+        ("product/save", lambda r, t: masters.upsert_products(r, t["products"])),
+        ("product/import",
+         lambda r, t: masters.import_products(masters.import_rows(r), t["products"])),
+        ("user/save", lambda r, t: masters.upsert_staff_users(r, t["staff_users"])),
+        ("customer/add", lambda r, t: masters.import_customers(r, t["customers"])),
+        ("customer/update", lambda r, t: masters.update_customers(r, t["customers"])),
+        ("master/delete", lambda r, t: masters.apply_master_deletes(
+            r, t["branches"], t["customers"], t["products"], t["staff_users"])),
+        ("stock/incoming", lambda r, t: stock.register_incoming_stock(
+            r, t["staff_users"], t["products"], t["incoming_stock"])),
+        ("stock/receive", lambda r, t: stock.post_stock_receipts(
+            r, t["products"], t["inventory"], t["inventory_log"])),
+        ("order/create", lambda r, t: orders.create_orders(
+            r, t["customers"], t["products"], t["order_lines"])),
+        ("order/status", lambda r, t: orders.set_order_status(r, t["order_lines"])),
+        ("despatch/upload", lambda r, t: orders.attach_despatch_documents(r, t["order_lines"])),
+        ("order/approve", lambda r, t: orders.approve_sales(
+            r, t["order_lines"], t["products"], t["inventory"], t["inventory_log"])),
+        ("credit/payment", lambda r, t: payments.apply_credit_payments(
+            r, t["bill_details"], t["payment_history"])),
+        ("despatch/payment", lambda r, t: payments.apply_despatch_payments(
+            r, t["order_lines"], t["payment_history"])),
+        ("stock/transfer", lambda r, t: stock.allocate_stock_transfers(
+            r, t["products"], t["inventory"])),
+        ("notification/read", lambda r, t: stock.mark_notifications_read(r, t["inventory"])),
+    ]
 
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
@@ -155,28 +86,43 @@ def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
                            tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Apply the log to all snapshots, publish them, and summarise each step.
 
-    Publishing writes a manifest naming the staged folder of every table's
-    final version (tables no step changed are written once), then the commit
-    record; ``published_tables`` reads a committed manifest.
+    Each step stages only what it changed: appended rows, and for updates
+    the replaced keys with the new versions of those rows.  The current
+    snapshot of a table is its input with the staged changes applied (an
+    anti-join and a union per change, sized by the change), so no table is
+    rewritten per step.  Publishing writes every changed table once, then a
+    manifest of where each table's version lives, then the commit record;
+    ``published_tables`` reads a committed manifest.
     """
     current = {name: conform(tables[name], name) for name in SNAPSHOTS}
-    where = {}
+    changed: set[str] = set()
     counts = {r["endpoint"]: r["n"] for r in
               api_requests.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
     summary = []
     for i, (endpoint, step) in enumerate(_steps(), start=1):
-        result, changed = step(api_requests, current)
+        result = step(api_requests, current)
         summary.append((i, endpoint, int(counts.get(endpoint, 0)), result.result.count()))
-        for name, df in changed.items():
-            path = f"{target}/staging/step={i:02d}/{name}"
-            conform(df, name).write.mode("overwrite").parquet(path)
-            current[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
-            where[name] = path
-    for name in SNAPSHOTS:
-        if name not in where:
-            where[name] = f"{target}/staging/unchanged/{name}"
-            current[name].write.mode("overwrite").parquet(where[name])
+        stage = f"{target}/staging/step={i:02d}"
+        for name, delta in result.deltas.items():
+            keys = f"{stage}/{name}/replaced"
+            rows = f"{stage}/{name}/rows"
+            delta.keys.select(delta.key).distinct().write.mode("overwrite").parquet(keys)
+            conform(delta.rows, name).write.mode("overwrite").parquet(rows)
+            staged = Delta(delta.key, spark.read.parquet(keys),
+                           spark.read.schema(SCHEMAS[name]).parquet(rows))
+            current[name] = staged.apply(current[name])
+            changed.add(name)
+        for name, rows in result.appends.items():
+            path = f"{stage}/{name}/appended"
+            conform(rows, name).write.mode("overwrite").parquet(path)
+            current[name] = current[name].unionByName(
+                spark.read.schema(SCHEMAS[name]).parquet(path))
+            changed.add(name)
     version = f"{target}/published"
+    where = {}
+    for name in SNAPSHOTS:
+        where[name] = f"{version}/{name}" if name in changed else f"{target}/unchanged/{name}"
+        current[name].write.mode("overwrite").parquet(where[name])
     (spark.createDataFrame(sorted(where.items()), MANIFEST_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(f"{version}/manifest"))
     commit(spark, version)

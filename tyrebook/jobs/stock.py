@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tyrebook.functions.values import app_trim, is_blank, leading_decimal, leading_integer, money
-from tyrebook.jobs.common import JobResult
+from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.ordering import first_by, positions, running_totals
 from tyrebook.session import cut_lineage
@@ -108,7 +108,8 @@ def post_stock_receipts(api_requests: DataFrame, products: DataFrame, inventory:
     log_rows = log_rows.drop("request_id")
     rejected = j.where(F.col("reason").isNotNull()).select("request_id", "reason")
     return JobResult(result, {"inventory": new_units, "inventory_log": log_rows,
-                              "rejected": rejected})
+                              "rejected": rejected},
+                     appends={"inventory": new_units, "inventory_log": log_rows})
 
 
 def register_incoming_stock(api_requests: DataFrame, users: DataFrame, products: DataFrame,
@@ -141,8 +142,10 @@ def register_incoming_stock(api_requests: DataFrame, users: DataFrame, products:
     result = out.select("request_id", F.col("reason").isNull().alias("accepted"), "reason",
                         "product_id", "quantity", "purchase_price", "branch")
     accepted = new_ids(out.where(F.col("reason").isNull()), incoming, "inventory_id")
-    return JobResult(result, {"incoming_stock": _incoming_rows(accepted),
-                              "rejected": result.where(~F.col("accepted"))})
+    new_rows = _incoming_rows(accepted)
+    return JobResult(result, {"incoming_stock": new_rows,
+                              "rejected": result.where(~F.col("accepted"))},
+                     appends={"incoming_stock": new_rows})
 
 
 def _incoming_rows(accepted: DataFrame) -> DataFrame:
@@ -245,7 +248,11 @@ def allocate_stock_transfers(api_requests: DataFrame, products: DataFrame,
                                                             .alias("available"))
                 .unionByName(decided.where(~F.col("accepted")).select(
                     "request_id", F.lit("short stock").alias("reason"), "available")))
-    return JobResult(result, {"inventory": new_inventory, "rejected": rejected})
+    moved = moves.select("inventory_id")
+    return JobResult(result, {"inventory": new_inventory, "rejected": rejected},
+                     deltas={"inventory": Delta("inventory_id", moved,
+                                                new_inventory.join(moved, "inventory_id",
+                                                                   "left_semi"))})
 
 
 def mark_notifications_read(api_requests: DataFrame, inventory: DataFrame) -> JobResult:
@@ -260,4 +267,8 @@ def mark_notifications_read(api_requests: DataFrame, inventory: DataFrame) -> Jo
                    F.count(F.when(~now_read & (F.col("readable") == 0), 1)).alias("unread"))
     new_inventory = (j.withColumn("readable", F.when(now_read, F.lit(1)).otherwise(F.col("readable")))
                      .select(*inventory.columns))
-    return JobResult(result, {"inventory": new_inventory})
+    read = inventory.join(ids, "inventory_id", "left_semi").select("inventory_id")
+    return JobResult(result, {"inventory": new_inventory},
+                     deltas={"inventory": Delta("inventory_id", read,
+                                                new_inventory.join(read, "inventory_id",
+                                                                   "left_semi"))})
