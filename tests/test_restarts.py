@@ -161,3 +161,19 @@ def test_replay_deltas_equal_full_snapshot_chaining(spark, sf0001, scratch):
                 current[name] = cut_lineage(current[name].unionByName(replay.conform(rows, name)))
     for name in replay.SNAPSHOTS:
         assert _sorted(published[name]) == _sorted(current[name]), name
+
+
+def test_job_changes_rewrite_identically(spark, sf001, scratch):
+    from tyrebook.jobs import stock
+    from tyrebook.jobs.common import Delta
+    from tyrebook.sources.tables import Tables
+    t = Tables(spark, sf001)
+    job = stock.allocate_stock_transfers(t.api_requests, t.products, t.inventory)
+    target = os.path.join(scratch, "changes")
+    paths = job.write_changes(target, "b1")
+    job.write_changes(target, "b1")
+    keys = spark.read.parquet(paths["inventory/replaced"])
+    rows = spark.read.schema(t.inventory.schema).parquet(paths["inventory/rows"])
+    assert keys.count() == job.result.count()
+    applied = Delta("inventory_id", keys, rows).apply(t.inventory)
+    assert _sorted(applied) == _sorted(job.outputs["inventory"])

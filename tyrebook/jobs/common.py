@@ -48,6 +48,27 @@ class JobResult:
     appends: dict[str, DataFrame] = field(default_factory=dict)
     deltas: dict[str, Delta] = field(default_factory=dict)
 
+    def write_changes(self, target: str, batch_id: str) -> dict[str, str]:
+        """Write only the batch's changes: appended rows and, per changed table,
+        the replaced keys and their new rows, under ``<target>/<table>/...``.
+
+        Overwriting per batch id keeps reruns harmless; applying the changes
+        to a table is ``Delta.apply`` plus a union of the appended rows.
+        """
+        written = {}
+        for name, rows in self.appends.items():
+            path = os.path.join(target, name, "appended", f"batch={batch_id}")
+            rows.write.mode("overwrite").parquet(path)
+            written[f"{name}/appended"] = path
+        for name, delta in self.deltas.items():
+            keys = os.path.join(target, name, "replaced", f"batch={batch_id}")
+            rows = os.path.join(target, name, "rows", f"batch={batch_id}")
+            delta.keys.select(delta.key).distinct().write.mode("overwrite").parquet(keys)
+            delta.rows.write.mode("overwrite").parquet(rows)
+            written[f"{name}/replaced"] = keys
+            written[f"{name}/rows"] = rows
+        return written
+
     def write(self, target: str, batch_id: str) -> dict[str, str]:
         """Write every output for ``batch_id``; returns the written paths."""
         written = {}
