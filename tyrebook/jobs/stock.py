@@ -12,6 +12,7 @@ from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.ordering import first_by, positions, running_totals
 from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
+from tyrebook.operators.broadcast import broadcast_if_small
 
 # Request-id block used to split a hot product's running sums across tasks.
 REQUEST_BLOCK = 1 << 16
@@ -124,7 +125,8 @@ def register_incoming_stock(api_requests: DataFrame, users: DataFrame, products:
     parsed = reqs.select("request_id", "received_at", "b", uid.alias("uid"),
                          F.col("b.product_name").alias("name"),
                          leading_integer(F.col("b.quantity")).alias("quantity"))
-    people = F.broadcast(users.select(F.col("id").alias("uid"), F.col("city").alias("branch")))
+    people = broadcast_if_small(users.select(F.col("id").alias("uid"),
+                                             F.col("city").alias("branch")))
     prod = lowest_id_by_name(products, F.col("product_name"))
     j = (parsed.join(people.withColumn("known_user", F.lit(True)), "uid", "left")
          .join(prod, parsed["name"] == prod["match_name"], "left"))

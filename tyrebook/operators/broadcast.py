@@ -1,0 +1,21 @@
+"""Broadcast a join side only after checking that it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every task as a broadcast side.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    Counting only reads the first ``max_rows + 1`` rows.  A larger side is
+    returned unmarked, so the planner falls back to a shuffle join (and
+    adaptive execution may still broadcast it if it turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

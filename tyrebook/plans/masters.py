@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tyrebook.session import cut_lineage
+from tyrebook.operators.broadcast import broadcast_if_small
 
 WHITESPACE = " \t\n\r\x0b\x0c"
 
@@ -27,7 +28,7 @@ def _resolve(users: DataFrame, column: str, dim: DataFrame, keep_text: bool,
     exploded = users.select("id", F.posexplode(items).alias("pos", "item"))
     numeric = F.col("item").rlike("^[0-9]+$")
     keyed = exploded.withColumn("key", F.when(numeric, F.col("item").try_cast("bigint")))
-    joined = keyed.join(F.broadcast(dim), "key", "left")
+    joined = keyed.join(broadcast_if_small(dim), "key", "left")
     name = F.when(numeric, F.col("name"))
     if keep_text:
         name = F.when(numeric, F.col("name")).otherwise(F.col("item"))
@@ -89,7 +90,7 @@ def reporting_edges(users: DataFrame) -> DataFrame:
     return (exploded.where(F.col("item").rlike("^[0-9]+$"))
             .select("user_id", F.col("item").try_cast("bigint").alias("manager_id"))
             .where((F.col("manager_id") > 0) & (F.col("manager_id") != F.col("user_id")))
-            .join(F.broadcast(ids), "manager_id", "left_semi")
+            .join(broadcast_if_small(ids), "manager_id", "left_semi")
             .distinct())
 
 
