@@ -177,3 +177,21 @@ def test_job_changes_rewrite_identically(spark, sf001, scratch):
     assert keys.count() == job.result.count()
     applied = Delta("inventory_id", keys, rows).apply(t.inventory)
     assert _sorted(applied) == _sorted(job.outputs["inventory"])
+
+
+def test_incremental_validation_equals_batch(spark, sf001, scratch):
+    from tyrebook.jobs.requests import VALIDATE_REQUEST_LOG_SQL
+    source = os.path.join(scratch, "validation-source")
+    state = os.path.join(scratch, "validation-state")
+    log = read_table(spark, sf001, "api_requests")
+    later = F.col("request_id") % 3 == 0
+    log.where(~later).write.mode("overwrite").parquet(os.path.join(source, "part=1"))
+    stream = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(source + "/*")
+    streams.stream_validated_requests(stream, state)
+    log.where(later).write.mode("overwrite").parquet(os.path.join(source, "part=2"))
+    final = streams.stream_validated_requests(stream, state)
+    assert _sorted(final) == sorted(
+        (tuple(_norm(v) for v in r) for r in duck(sf001).execute(VALIDATE_REQUEST_LOG_SQL)
+         .fetchall()), key=repr)
+    quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
+    assert quarantined == final.where(~F.col("valid")).count()
