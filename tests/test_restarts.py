@@ -168,10 +168,13 @@ def test_job_changes_rewrite_identically(spark, sf001, scratch):
     from tyrebook.jobs.common import Delta
     from tyrebook.sources.tables import Tables
     t = Tables(spark, sf001)
+    from tyrebook.jobs.common import batch_id_of
     job = stock.allocate_stock_transfers(t.api_requests, t.products, t.inventory)
     target = os.path.join(scratch, "changes")
-    paths = job.write_changes(target, "b1")
-    job.write_changes(target, "b1")
+    batch = batch_id_of(t.api_requests)
+    assert batch == batch_id_of(t.api_requests)
+    paths = job.write_changes(target, batch)
+    job.write_changes(target, batch)
     keys = spark.read.parquet(paths["inventory/replaced"])
     rows = spark.read.schema(t.inventory.schema).parquet(paths["inventory/rows"])
     assert keys.count() == job.result.count()

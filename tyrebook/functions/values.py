@@ -128,10 +128,6 @@ def total(c: Column) -> Column:
     return c.cast("decimal(38,2)")
 
 
-def zero_if_null(c: str | Column) -> Column:
-    return F.coalesce(col(c), F.lit(0))
-
-
 def dash_if_null(c: str | Column) -> Column:
     return F.coalesce(col(c), F.lit("-"))
 

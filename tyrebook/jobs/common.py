@@ -85,8 +85,3 @@ def batch_id_of(requests: DataFrame) -> str:
                        F.count(F.lit(1)).alias("n")).first()
     text = f"{row['lo']}-{row['hi']}-{row['n']}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
-
-
-def reject_rows(df: DataFrame, reason_col: str = "reason") -> DataFrame:
-    """Requests that were refused, with their reason."""
-    return df.where(F.col(reason_col).isNotNull())

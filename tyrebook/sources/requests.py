@@ -68,11 +68,6 @@ def is_json_object(body) -> F.Column:
     return F.json_object_keys(body).isNotNull()
 
 
-def body_field_present(field: str) -> F.Column:
-    """True when the body object carries ``field`` (even as null)."""
-    return F.array_contains(F.json_object_keys("body"), field)
-
-
 def requests_for(api_requests: DataFrame, endpoint: str) -> DataFrame:
     """Valid requests of one endpoint with the body parsed as column ``b``.
 
