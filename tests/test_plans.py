@@ -83,6 +83,7 @@ def test_import_template_rows_feed_the_import(spark, scratch):
         f.write("  \tB-1\tPCR\t185/65R15\t100\texclusive\t28\n")
         f.write("Tyre C\tC-1\tLTR\t7.50R16\t100\texclusive\t28\n")
     rows = read_import_template(spark, path, request_id=1)
+    # a made-up catalogue holding one older code
     products = spark.createDataFrame([(1, "X", "OLD")], "id bigint, product_name string,"
                                      " product_code string")
     got = masters.import_products(rows, products).result.orderBy("position").collect()
@@ -126,6 +127,7 @@ def test_request_files_and_batch_lookup(spark, scratch, sf001):
     assert [(r.position, r.id, r.branch_name, r._corrupt_record is not None) for r in rows] == [
         (1, "3", "Pune", False), (2, None, None, True), (3, "7", "Nashik", False)]
     branches = read_table(spark, sf001, "branches")
+    # made-up ids to look up, with a null and a repeat
     ids = spark.createDataFrame([(3,), (7,), (None,), (3,)], "id bigint")
     got = sorted(r.id for r in lookup_rows(branches, ids, "id", ["id", "branch_name"]).collect())
     assert got == [3, 7]

@@ -88,6 +88,7 @@ def test_invoice_documents_match_sql(spark, data_root, base_name):
 
 
 def test_users_resolved_lists(spark):
+    # made-up users, e-mails and lists for the test
     users = spark.createDataFrame(
         [(1, "Asha", "a@x", "admin", "1, 99,Sales,, 1", "2,Pune , 2", "2,0, ,3"),
          (2, "Ravi", "r@x", "user", "0", None, "1"),
