@@ -131,3 +131,21 @@ def test_request_files_and_batch_lookup(spark, scratch, sf001):
     ids = spark.createDataFrame([(3,), (7,), (None,), (3,)], "id bigint")
     got = sorted(r.id for r in lookup_rows(branches, ids, "id", ["id", "branch_name"]).collect())
     assert got == [3, 7]
+
+
+def test_positions_on_joined_tables_match_row_number(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tyrebook.sources.tables import read_table
+    inv = read_table(spark, sf001, "inventory").select("inventory_id", "product_qty",
+                                                       F.lower("product_name").alias("key"))
+    keys = inv.groupBy("key").count()
+    rows = (inv.join(keys, "key").withColumn("_no_qty", F.col("product_qty").isNull())
+            .withColumn("_less", -F.col("product_qty")))
+    got = positions(rows, ["key"], ["_no_qty", "_less", "inventory_id"], "rank")
+    w = Window.partitionBy("key").orderBy("_no_qty", "_less", "inventory_id")
+    want = rows.withColumn("rank", F.row_number().over(w))
+    cols = ["key", "inventory_id", "rank"]
+    assert got.select(cols).exceptAll(want.select(cols)).isEmpty()
+    assert got.count() == want.count()

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tyrebook.session import cut_lineage
+
 _PID = "_pid"
 _LOCAL = "_local"
 
@@ -28,12 +30,19 @@ def _partitions(df: DataFrame, n: int | None) -> int:
 
 
 def _ranged(df: DataFrame, sort_cols: Sequence[str], n: int | None) -> DataFrame:
-    """Range-partitioned, sorted inside partitions, with partition id and local index."""
+    """Range-partitioned, sorted inside partitions, with partition id and local index.
+
+    The numbered rows are checkpointed: they are used twice (per-partition
+    counts and the rows themselves), and both uses must see the same
+    partitions, which a recomputed shuffle read (or adaptive execution's
+    local reads) would not guarantee; it also keeps the numbers fixed when
+    an executor is lost.
+    """
     parts = _partitions(df, n)
     ranged = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     pid = F.spark_partition_id()
     local = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    return ranged.withColumn(_PID, pid).withColumn(_LOCAL, local)
+    return cut_lineage(ranged.withColumn(_PID, pid).withColumn(_LOCAL, local))
 
 
 def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "position",
