@@ -32,19 +32,19 @@ def build_session(master: str = "local[*]", app_name: str = "tyrebook",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's settings.
 
-    ``checkpoint_dir`` is only applied when the cluster has not named one.
+    ``checkpoint_dir`` is only applied when the session names no
+    ``spark.checkpoint.dir`` of its own (as on a laptop or in tests).
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SCALE_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    if checkpoint_dir:
-        conf["spark.checkpoint.dir"] = checkpoint_dir
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+    named = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if checkpoint_dir and not named and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -69,8 +69,10 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A named folder next to the shared checkpoints, for job state and exports."""
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or (
-        spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not base:
+        # the folder set on the context holds one sub-folder per application
+        base = shared_checkpoint_dir(spark).rstrip("/").rsplit("/", 1)[0]
     return base.rstrip("/") + "/" + name
 
 
