@@ -198,3 +198,17 @@ def test_incremental_validation_equals_batch(spark, sf001, scratch):
          .fetchall()), key=repr)
     quarantined = spark.read.parquet(os.path.join(state, "quarantine")).count()
     assert quarantined == final.where(~F.col("valid")).count()
+
+
+def test_job_outputs_rewrite_identically(spark, sf001, scratch):
+    from tyrebook.jobs import payments
+    from tyrebook.jobs.common import batch_id_of
+    from tyrebook.sources.tables import Tables
+    t = Tables(spark, sf001)
+    job = payments.apply_credit_payments(t.api_requests, t.bill_details, t.payment_history)
+    target = os.path.join(scratch, "outputs")
+    batch = batch_id_of(t.api_requests)
+    first = {k: spark.read.parquet(v).count() for k, v in job.write(target, batch).items()}
+    again = {k: spark.read.parquet(v).count() for k, v in job.write(target, batch).items()}
+    assert first == again
+    assert first["payment_history"] == job.result.where("accepted").count()
