@@ -284,8 +284,8 @@ with g as (
 select invoice_no, customer_name, to_branch,
        coalesce(strftime(c, '%Y-%m-%d %H:%M:%S'), '-') as created_on, quantity,
        cast(t as decimal(38,2)) as total_price, status,
-       cast(round(coalesce(t, 0) * 18 / 100, 2) as decimal(38,2)) as gst,
-       cast(round(coalesce(t, 0) + coalesce(t, 0) * 18 / 100, 2) as decimal(38,2)) as final_amount
+       cast(round(coalesce(t, 0) * 0.18, 2) as decimal(38,2)) as gst,
+       cast(round(coalesce(t, 0) + coalesce(t, 0) * 0.18, 2) as decimal(38,2)) as final_amount
 from g
 """
 
@@ -303,10 +303,10 @@ select f.invoice_no, coalesce(f.customer_name, '-') as customer_name,
   coalesce(f.gst_no, '-') as gst_no,
   coalesce(strftime(f.created_on, '%Y-%m-%d %H:%M:%S'), '-') as created_on,
   coalesce(f.total_price, 0) as first_line_amount, f.subtotal_all,
-  round(coalesce(f.total_price, 0) * 18 / 100, 2) as gst,
-  round(coalesce(f.total_price, 0) * 18 / 100, 2) / 2 as cgst,
-  round(coalesce(f.total_price, 0) * 18 / 100, 2) / 2 as sgst,
-  round(coalesce(f.total_price, 0) + coalesce(f.total_price, 0) * 18 / 100, 2) as final_amount,
+  round(coalesce(f.total_price, 0) * 0.18, 2) as gst,
+  round(coalesce(f.total_price, 0) * 0.18, 2) * 0.5 as cgst,
+  round(coalesce(f.total_price, 0) * 0.18, 2) * 0.5 as sgst,
+  round(coalesce(f.total_price, 0) + coalesce(f.total_price, 0) * 0.18, 2) as final_amount,
   l.pos, l.product_name, l.product_code, l.quantity, l.sale_price, l.total_price,
   l.final_amount as line_final_amount
 from f join l on l.invoice_no = f.invoice_no
@@ -391,12 +391,13 @@ with m as (
   select {sql_branch('to_branch')} as branch, strftime(created_on, '%Y-%m') as month,
     cast(sum(coalesce({amount('final_amount')}, 0)) as decimal(38,2)) as sales,
     count(distinct invoice_no) as invoices
-  from order_lines group by 1, 2)
-select branch, month, invoices, sales,
-  lag(sales) over (partition by branch order by month) as previous_sales,
-  case when lag(sales) over (partition by branch order by month) > 0 then
-    cast(round((sales - lag(sales) over (partition by branch order by month)) * 100
-               / lag(sales) over (partition by branch order by month), 2) as double) end
-    as growth_pct
-from m
+  from order_lines group by 1, 2),
+p as (select *, lag(sales) over (partition by branch order by month) as previous_sales from m),
+c as (select *, cast(round(sales * 100) as hugeint) as s_c,
+        cast(round(previous_sales * 100) as hugeint) as p_c from p)
+-- growth in hundredths of a percent, rounded half away from zero in integers
+select branch, month, invoices, sales, previous_sales,
+  case when p_c > 0 then sign(s_c - p_c) * ((abs(s_c - p_c) * 20000 + p_c) // (2 * p_c)) / 100.0
+  end as growth_pct
+from c
 """

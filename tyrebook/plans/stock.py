@@ -226,8 +226,10 @@ with g as (
              then product_qty * purchase_price end) as v
   from inventory where product_id is not null group by 1)
 select product_id, cast(q as bigint) as total_qty, cast(v as decimal(38,2)) as value,
-  cast(case when q > 0 then round(coalesce(v, 0) / q, 2) else 0 end as decimal(18,2))
-    as average_price
+  -- v / q rounded half away from zero to cents, in exact integer arithmetic
+  cast(case when q > 0 then sign(coalesce(v, 0))
+            * ((abs(cast(coalesce(v, 0) * 100 as hugeint)) * 2 + q) // (2 * q)) / 100.0
+       else 0 end as decimal(18,2)) as average_price
 from g
 """
 
