@@ -314,16 +314,14 @@ from f join l on l.invoice_no = f.invoice_no
 
 
 
-def _cents(units14: str, halve: bool = False) -> str:
-    """SQL: an exact amount in units of 1e-14 rounded half away from zero to cents."""
-    step = "2000000000000" if halve else "1000000000000"
-    half = "1000000000000" if halve else "500000000000"
-    return (f"(case when {units14} >= 0 then ({units14} + {half}) // {step}"
-            f" else -((-{units14} + {half}) // {step}) end) / 100.0")
+def _half_away(num: str, den: str) -> str:
+    """SQL: num / den rounded half away from zero, in exact integer arithmetic."""
+    return f"(sign({num}) * ((abs({num}) * 2 + {den}) // (2 * {den})))"
 
 
-# Taxes in units of 1e-14 as 128-bit integers (cents x rate hundredths), so the
-# sums are exact before the final rounding.
+# The rate is a grouping key, so a group's tax is an exact fraction of its
+# summed cents: exclusive lines add p*g/1e6, inclusive ones p*g/(100*(10000+g))
+# (p in cents, g the rate in hundredths).  Everything below is exact.
 GST_SUMMARY_BY_MONTH_SQL = f"""
 with c as (
   select strftime(created_on, '%Y-%m') as month, gst_perc,
@@ -331,18 +329,21 @@ with c as (
     cast(round(coalesce(total_price, 0) * 100) as hugeint) as p,
     cast(round(gst_perc * 100) as hugeint) as g
   from order_lines where fulfilled = 1),
-t as (
-  select month, gst_perc, excl, p * cast(1000000000000 as hugeint) as base14,
-    case when excl then p * g * cast(100000000 as hugeint)
-         else (p * g * cast(1000000000000 as hugeint)) // (10000 + g) end as tax14
-  from c),
 s as (
-  select month, gst_perc, count(*) as lines,
-    sum(case when excl then base14 else base14 - tax14 end) as taxable14, sum(tax14) as tax14
-  from t group by 1, 2)
-select month, gst_perc, lines, {_cents('taxable14')} as taxable, {_cents('tax14')} as tax,
-  {_cents('tax14', True)} as cgst, {_cents('tax14', True)} as sgst
-from s
+  select month, gst_perc, count(*) as lines, max(g) as g,
+    sum(case when excl then p else 0 end) as pe, sum(case when excl then 0 else p end) as pi
+  from c group by 1, 2),
+r as (
+  select month, gst_perc, lines,
+    pe * g * (10000 + g) + pi * g * 10000 as n, 1000000 * (10000 + g) as d,
+    (pe + pi) * (10000 + g) - pi * g as tn, 10000 + g as td
+  from s)
+select month, gst_perc, lines,
+  {_half_away('tn', 'td')} / 100.0 as taxable,
+  {_half_away('100 * n', 'd')} / 100.0 as tax,
+  {_half_away('50 * n', 'd')} / 100.0 as cgst,
+  {_half_away('50 * n', 'd')} / 100.0 as sgst
+from r
 """
 
 BRANCH_SALES_DAILY_SQL = f"""
