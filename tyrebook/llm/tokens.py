@@ -15,10 +15,13 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 CACHED_LENGTH = 40
-#: A letter followed by at most one comma or full stop: two pieces at most.
-_PLAIN = re.compile(r"([^\W\d_]+)([,.]?)")
+#: Letters, then only marks that never join them in one piece.
+_PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
+#: Words with single line ends between them.
+_BROKEN = re.compile(r"\S+(\n\S+)+")
+_LINE = re.compile(r"(?=\n)")
 _SPACED = re.compile(r" \s| $")
 _CUT = re.compile(r" (?=\S)")
 
@@ -38,11 +41,13 @@ class TextEncoder(dict):
         self.kind = kind
         self.tokenizer = Tokenizer.from_file(path)
         self._letters = _byte_letters()
-        self._space = " " if self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0] != "a" else ""
-        self._marks = {m: self._whole(f"a{m}")[len(self._whole("a")):] for m in ("", ",", ".")}
+        self._normalizer, self._model = self.tokenizer.normalizer, self.tokenizer.model
+        self._lowers = self._normalizer is not None and self._normalizer.normalize_str("AbC") == "abc"
+        self._space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
+        self._marks: dict[str, bytes] = {}
         # The short way holds only for vocabularies that keep a run of letters together.
         self._short = all(self._word(w, m) == self._whole(f" {w}{m}") for w in
-                          ("The", "running", "Ünlü", "straße", "Élève") for m in self._marks)
+                          ("The", "running", "Ünlü", "straße", "Élève") for m in ("", ",", ".", "&&&", "!!"))
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -50,14 +55,26 @@ class TextEncoder(dict):
 
     def _word(self, letters: str, mark: str) -> bytes:
         """Ids of a run of letters behind a space, and of the mark after it."""
-        if self.tokenizer.normalizer is not None:
-            letters = self.tokenizer.normalizer.normalize_str(letters)
-        text = f"{self._space}{letters}".encode().decode("latin-1").translate(self._letters)
-        return array(self.kind, [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes() + self._marks[mark]
+        if letters.isascii():
+            letters = letters.lower() if self._lowers else letters
+        else:
+            if self._normalizer is not None:
+                letters = self._normalizer.normalize_str(letters)
+            letters = letters.encode().decode("latin-1").translate(self._letters)
+        ids = array(self.kind, [t.id for t in self._model.tokenize(self._space + letters)]).tobytes()
+        if mark and mark not in self._marks:
+            self._marks[mark] = self._whole(f"a{mark}")[len(self._whole("a")):]
+        return ids + self._marks[mark] if mark else ids
 
     def __missing__(self, part: str) -> bytes:
-        plain = _PLAIN.fullmatch(part) if self._short else None
-        ids = self._word(*plain.groups()) if plain else self._whole(f" {part}")
+        if part[0] == "\n":  # stands for a line's first word, with the line end before it
+            ids = self._whole(part)
+        elif self._short and (plain := _PLAIN.fullmatch(part)):
+            ids = self._word(*plain.groups())
+        elif self._short and _BROKEN.fullmatch(part):
+            return b"".join(self[w] for w in _LINE.split(part))
+        else:
+            ids = self._whole(f" {part}")
         if len(part) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
