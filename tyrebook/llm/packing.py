@@ -16,11 +16,13 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from tyrebook.llm.tokens import text_encoder
 
-DIMENSIONS, BITS = 4, 12
+DIMENSIONS, BITS, SPREAD_BITS = 4, 12, 15
+#: Sampled documents for each partition, to balance them.
+SAMPLED = 200
 #: A partition ends in one sequence that may be part-filled; with this many ids it wastes under 0.2 % on average.
 LEAST_PARTITION_CHARS = 4_000_000
 PIECE = "struct<doc_id:long,start:long,length:long,doc_tokens:long,offset:long>"
@@ -68,9 +70,26 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 @F.arrow_udf(LongType())
-def curve_position(texts: pa.Array) -> pa.Array:
-    points = [project(t.as_py()) for t in texts]
-    return pa.array(hilbert_keys(np.array(points)) if points else [], pa.int64())
+def curve_place(texts: pa.Array, ids: pa.Array) -> pa.Array:
+    """Place on the curve; the lowest bits spread equal texts by their id."""
+    if not len(texts):
+        return pa.array([], pa.int64())
+    spread = [xxhash.xxh3_64_intdigest(str(i)) >> 64 - SPREAD_BITS for i in ids.to_pylist()]
+    return pa.array((hilbert_keys(np.array([project(t.as_py()) for t in texts])) << SPREAD_BITS) + spread, pa.int64())
+
+
+def _borders(texts: DataFrame, chars: int, parts: int) -> list[int]:
+    """Places that cut the curve into stretches of about as much text each.
+
+    They are quantiles of a sample of about ``SAMPLED`` documents a stretch,
+    drawn with a chance that grows with a document's length.
+    """
+    if parts < 2:
+        return []
+    chance = F.octet_length("text") * (SAMPLED * parts / chars)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < chance * 1_000_003)
+    cuts = [i / parts for i in range(1, parts)]
+    return sample.agg(F.percentile_approx(curve_place("text", "doc_id"), cuts, 20 * parts)).first()[0] or []
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 4096) -> DataFrame:
@@ -87,8 +106,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     chars = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), chars // LEAST_PARTITION_CHARS))
-    ordered = (texts.withColumn("place", curve_position("text"))
-               .repartitionByRange(parts, "place", "doc_id").sortWithinPartitions("place", "doc_id"))
+    borders = np.array(_borders(texts, chars, parts), np.int64)
+
+    @F.arrow_udf(IntegerType())
+    def stretch(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, places.to_numpy(), side="right"), pa.int32())
+
+    ordered = (texts.withColumn("place", curve_place("text", "doc_id")).withColumn("stretch", stretch("place"))
+               .repartitionById(parts, "stretch").sortWithinPartitions("stretch", "place", "doc_id"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path, "I")
