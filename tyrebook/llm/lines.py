@@ -26,7 +26,7 @@ LEAST_EDITED = 10
 
 LINE = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))])
 VARIANT = pa.schema([("key", pa.int64()), ("whole", pa.bool_()), ("doc_id", pa.int64()), ("line", pa.int32()),
-                     ("hash", pa.int64()), ("text", pa.binary())])
+                     ("text", pa.binary())])
 
 
 def _hash(words: list[bytes], seed: int = 0) -> int:
@@ -35,20 +35,26 @@ def _hash(words: list[bytes], seed: int = 0) -> int:
 
 
 def half_keys(words: list[bytes]) -> list[int]:
-    """Hashes of both halves; odd lengths are halved both ways, so that lines whose lengths differ by one meet."""
-    cuts = {len(words) // 2, (len(words) - 1) // 2}
-    return [_hash(words[:c], 1) for c in cuts] + [_hash(words[-c:], 2) for c in
-                                                  {len(words) - len(words) // 2, len(words) // 2}]
+    """Hashes of two first halves, then of two last halves.
+
+    Odd lengths are halved both ways, so that lines whose lengths differ by one meet.
+    """
+    half, less = len(words) // 2, (len(words) - 1) // 2
+    return [_hash(words[:half], 1), _hash(words[:less], 1), _hash(words[half:], 2), _hash(words[len(words) - half:], 2)]
 
 
-def variant_keys(words: list[bytes]) -> list[tuple[int, bool]]:
-    """Hashed keys of a line and of its variants without one word, and whether it is the whole line.
+def variant_keys(words: list[bytes], front: bool = True, back: bool = True) -> list[tuple[int, bool]]:
+    """Hashed keys of a line and of its variants without one word, and whether others may equal them as they are.
 
     Lines that differ in one replaced word share a variant left out at the same
     place; where one has a word more, its variant is the other whole line.
+    ``front`` and ``back`` tell which halves another line has: the edited word
+    is then in the other half.
     """
     keys = {(_hash(words, 3), True)}
-    for i in range(len(words)) if len(words) >= LEAST_EDITED else ():
+    first = 0 if back else (len(words) - 1) // 2
+    last = len(words) if front else len(words) - len(words) // 2
+    for i in range(first, last) if len(words) >= LEAST_EDITED else ():
         rest = words[:i] + words[i + 1:]
         keys |= {(_hash(rest, 3), False), (_hash(rest, 4 + i), True)}
     return sorted(keys)
@@ -82,8 +88,9 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = text.encode().split(b"\n")
             for place in wanted:
                 words = lines[place["line"]].split()
-                for n, (key, whole) in enumerate(variant_keys(words)):
-                    rows.append({"key": key, "whole": whole, "text": b" ".join(words) if n == 0 else None, **place})
+                for n, (key, whole) in enumerate(variant_keys(words, place["front"], place["back"])):
+                    rows.append({"key": key, "whole": whole, "doc_id": place["doc_id"], "line": place["line"],
+                                 "text": b" ".join(words) if n == 0 else None})
             if len(rows) > 50_000:
                 yield pa.RecordBatch.from_pylist(rows, VARIANT)
                 rows = []
@@ -108,33 +115,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves")),
                       "distinct-lines")
     near = _edited(texts, distinct)
-    firsts = distinct.join(near, "hash", "left").select("hash", "first", F.coalesce("edited", F.lit(False)).alias("edited"))
+    firsts = distinct.join(near, "first", "left").select("hash", "first", F.coalesce("edited", F.lit(False)).alias("edited"))
     return lines.join(firsts, "hash").where(F.col("edited") | (place != F.col("first"))).select("doc_id", "line")
 
 
 def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
-    """``(hash, edited)`` of the distinct lines that are one edit away from an earlier one."""
-    halves = distinct.select("hash", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
-    wanted = (halves.join(shared, "half").select("hash", "first").distinct()
+    """``(first, edited)`` of the distinct lines that are one edit away from an earlier one."""
+    halves = distinct.select("first", F.posexplode("halves").alias("side", "half"))
+    shared = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b").select("half")
+    wanted = (halves.join(shared, "half").groupBy("first")
+              .agg(F.max(F.col("side") < 2).alias("front"), F.max(F.col("side") >= 2).alias("back"))
               .groupBy(F.col("first.doc_id").alias("of"))
-              .agg(F.collect_list(F.struct("first.doc_id", "first.line", "hash")).alias("wanted")))
+              .agg(F.collect_list(F.struct("first.doc_id", "first.line", "front", "back")).alias("wanted")))
     variants = stored(texts.join(wanted, texts.doc_id == wanted.of).select("text", "wanted").mapInArrow(
-        _variants, "key long, whole boolean, doc_id long, line int, hash long, text binary"), "line-variants")
-
-    def least(whole: Column) -> Column:
-        return F.min(F.when(whole, F.struct("doc_id", "line", "hash")))
-
-    # A variant that is a whole line, or left out at one place, meets both kinds; shortened ones meet whole lines only.
-    groups = variants.groupBy("key").agg(least(F.col("whole")).alias("whole_first"), least(~F.col("whole")).alias("short_first"),
-                                         F.count(F.lit(1)).alias("size")).where("size > 1")
-    own = F.struct("doc_id", "line", "hash")
+        _variants, "key long, whole boolean, doc_id long, line int, text binary"), "line-variants")
+    own = F.struct("doc_id", "line")
+    # A whole line, or a variant left out at one place, meets both kinds; shortened lines meet whole ones only.
+    groups = variants.groupBy("key").agg(F.min(F.when(F.col("whole"), own)).alias("whole_first"),
+                                         F.min(F.when(~F.col("whole"), own)).alias("short_first"),
+                                         F.count(F.lit(1)).alias("size")).where("size > 1").drop("size")
     earlier = F.when(F.col("whole"), F.least("whole_first", "short_first")).otherwise(F.col("whole_first"))
-    pairs = (variants.join(groups, "key").select("hash", own.alias("own"), earlier.alias("earlier"))
-             .where("earlier < own").select("hash", F.col("earlier.hash").alias("other")).distinct())
-    words = variants.where("text is not null").select("hash", "text")
-    return (pairs.join(words, "hash").join(words.select(F.col("hash").alias("other"), F.col("text").alias("earlier")), "other")
-            .where(_confirmed("text", "earlier")).select("hash", F.lit(True).alias("edited")).distinct())
+    pairs = (variants.join(groups, "key").select(own.alias("first"), earlier.alias("other"))
+             .where("other < first").distinct())
+    words = variants.where("text is not null").select(own.alias("first"), "text")
+    others = words.select(F.col("first").alias("other"), F.col("text").alias("earlier"))
+    return (pairs.join(words, "first").join(others, "other").where(_confirmed("text", "earlier"))
+            .select("first", F.lit(True).alias("edited")).distinct())
 
 
 @F.arrow_udf(StringType())
