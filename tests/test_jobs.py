@@ -131,35 +131,3 @@ MODEL_CASES = [
 def test_job_matches_sequential_model(spark, data_root, base_name, run, model):
     base = f"{data_root}/{base_name}"
     _same(spark_rows(run(spark, base)), model(base))
-
-
-@pytest.mark.parametrize("base_name", BASES)
-def test_approvals_grouped_fallback_matches_model(spark, data_root, base_name):
-    from tyrebook.jobs import orders
-    from tyrebook.sources.tables import Tables
-    base = f"{data_root}/{base_name}"
-    t = Tables(spark, base)
-    got = orders.approve_sales(t.api_requests, t.order_lines, t.products, t.inventory,
-                               max_rounds=1).result
-    _same(spark_rows(got), models.approvals(base))
-
-
-@pytest.mark.parametrize("base_name", BASES)
-def test_customer_updates_grouped_fallback_matches_model(spark, data_root, base_name):
-    from tyrebook.jobs import masters as master_jobs
-    from tyrebook.sources.tables import Tables
-    base = f"{data_root}/{base_name}"
-    t = Tables(spark, base)
-    got = master_jobs.update_customers(t.api_requests, t.customers, max_rounds=1).result
-    _same(spark_rows(got), models.customer_updates(base))
-
-
-@pytest.mark.parametrize("base_name", BASES)
-def test_approvals_with_ranked_candidates_match_model(spark, data_root, base_name, monkeypatch):
-    from tyrebook.jobs import orders
-    from tyrebook.sources.tables import Tables
-    monkeypatch.setattr(orders, "TOP_ROWS_BY_WINDOW", 0)
-    base = f"{data_root}/{base_name}"
-    t = Tables(spark, base)
-    got = orders.approve_sales(t.api_requests, t.order_lines, t.products, t.inventory).result
-    _same(spark_rows(got), models.approvals(base))

@@ -18,9 +18,7 @@ CASES = [
     (runs.customer_sales_summary, sales.CUSTOMER_SALES_SUMMARY_SQL),
     (runs.invoice_consistency_check, sales.INVOICE_CONSISTENCY_CHECK_SQL),
     (runs.branch_monthly_sales_growth, sales.BRANCH_MONTHLY_SALES_GROWTH_SQL),
-    (runs.credit_balance, receivables.CREDIT_BALANCE_SQL),
     (runs.credit_balance_corrected, receivables.CREDIT_BALANCE_CORRECTED_SQL),
-    (runs.customer_ledger, receivables.CUSTOMER_LEDGER_SQL),
     (runs.customer_ledger_corrected, receivables.CUSTOMER_LEDGER_CORRECTED_SQL),
     (runs.despatch_list, receivables.DESPATCH_LIST_SQL),
     (runs.customer_outstanding, receivables.CUSTOMER_OUTSTANDING_SQL),

@@ -119,8 +119,22 @@ def leading_integer(c: str | Column, default: int | None = 0) -> Column:
 
 
 def money(c: Column) -> Column:
-    """Round half away from zero to 2 places, as decimal(18,2)."""
-    return F.round(c.cast(WIDE_DECIMAL), 2).cast("decimal(18,2)")
+    """Round half away from zero to 2 places, as decimal(18,2); null where it is too large."""
+    return F.round(c.try_cast(WIDE_DECIMAL), 2).try_cast("decimal(18,2)")
+
+
+def average_price(value: Column, quantity: Column) -> Column:
+    """``value / quantity`` rounded once, half away from zero, to 2 places; 0 without a quantity.
+
+    Works in whole cents: a decimal quotient is already rounded before it
+    could be rounded to cents.
+    """
+    cents = (F.coalesce(value, F.lit(0)) * 100).cast("decimal(36,0)")
+    pieces = quantity.cast("decimal(20,0)")
+    twice = F.when(pieces > 0, 2 * pieces)
+    whole = F.call_function("div", 2 * F.abs(cents) + pieces, twice)
+    signed = (F.signum(cents).cast("int") * whole).cast("decimal(20,0)")
+    return F.coalesce(signed / 100, F.lit(0)).cast("decimal(18,2)")
 
 
 def total(c: Column) -> Column:

@@ -12,10 +12,8 @@ from tyrebook.functions.values import (app_trim, is_blank, leading_decimal, lead
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
-from tyrebook.operators.fold import ordered_fold
-from tyrebook.operators.lookup import connected_groups
 from tyrebook.operators.ordering import first_by, running_totals
-from tyrebook.operators.settle import NotSettled, settle
+from tyrebook.operators.settle import settle
 from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
 
@@ -52,7 +50,7 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
     result = imported.select("request_id", "position", "product_name", "product_code",
                              "category", F.col("size").alias("type"), mrp.alias("mrp_price"),
                              sale.alias("sale_price"), upper_first("type").alias("gst_type"),
-                             F.col("g").cast("decimal(5,2)").alias("gst_perc"))
+                             F.col("g").try_cast("decimal(5,2)").alias("gst_perc"))
     flags = (named.join(imported.select("request_id", "position")
                         .withColumn("ok", F.lit(1)), ["request_id", "position"], "left"))
     counts = flags.groupBy("request_id").agg(F.count("ok").alias("inserted"),
@@ -123,48 +121,6 @@ def import_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult
                      appends={"customers": new_rows})
 
 
-UPDATE_FOLD = T.StructType([
-    T.StructField("request_id", T.LongType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("matched", T.BooleanType()),
-])
-
-
-def _held_by_other(holders: set | None, cid: int) -> bool:
-    """True when a customer other than ``cid`` holds the value (O(1), no set copy)."""
-    return bool(holders) and len(holders) > (1 if cid in holders else 0)
-
-
-def _update_step(state, row):
-    """Apply one customer update; state holds holders per e-mail / phone value."""
-    if state is None:
-        state = {"email": {}, "phone": {}, "rows": {}}
-    if row["kind"] == 0:
-        cid = int(row["id"])
-        state["rows"][cid] = (row["email_id"], row["phone"])
-        state["email"].setdefault(row["email_id"], set()).add(cid)
-        state["phone"].setdefault(row["phone"], set()).add(cid)
-        return state, []
-    cid = int(row["id"])
-    out = {"request_id": int(row["request_id"]), "id": cid}
-    email, phone = row["email_id"], row["phone"]
-    if _held_by_other(state["email"].get(email), cid):
-        return state, {**out, "accepted": False, "reason": "email exists", "matched": False}
-    if _held_by_other(state["phone"].get(phone), cid):
-        return state, {**out, "accepted": False, "reason": "phone exists", "matched": False}
-    if cid not in state["rows"]:
-        return state, {**out, "accepted": True, "reason": None, "matched": False}
-    old_email, old_phone = state["rows"][cid]
-    state["email"].get(old_email, set()).discard(cid)
-    state["phone"].get(old_phone, set()).discard(cid)
-    state["rows"][cid] = (email, phone)
-    state["email"].setdefault(email, set()).add(cid)
-    state["phone"].setdefault(phone, set()).add(cid)
-    return state, {**out, "accepted": True, "reason": None, "matched": True}
-
-
 def _holders_at_requests(stored: DataFrame, updates: DataFrame, queries: DataFrame,
                          field: str) -> DataFrame:
     """Per query request: how many customers other than its own hold its value of ``field``.
@@ -213,16 +169,14 @@ def _holders_at_requests(stored: DataFrame, updates: DataFrame, queries: DataFra
                     .alias(f"{field}_others")))
 
 
-def update_customers(api_requests: DataFrame, customers: DataFrame,
-                     max_rounds: int = 100) -> JobResult:
+def update_customers(api_requests: DataFrame, customers: DataFrame) -> JobResult:
     """Update customers one request at a time, refusing an e-mail or phone held by another.
 
     Comparisons are exact (case and blanks count; empty matches empty).  The
     verdicts are settled by guess and verify: under a guess of accepted
     updates every customer's e-mail and phone are known at every request,
     and a request is refused when another customer holds its value just
-    before it.  If a batch does not settle within ``max_rounds``, requests
-    are folded per connected group of requests, values and customers.
+    before it.
     """
     reqs = requests_for(api_requests, "customer/update")
     parsed = reqs.select("request_id", "received_at", "b",
@@ -248,11 +202,7 @@ def update_customers(api_requests: DataFrame, customers: DataFrame,
                         reason.alias("reason"),
                         (reason.isNull() & F.col("known").isNotNull()).alias("matched")))
 
-    try:
-        folded = settle(queries.select("request_id", F.lit(True).alias("accepted")), evaluate,
-                        max_rounds)
-    except NotSettled:
-        folded = _grouped_updates(parsed, stored)
+    folded = settle(queries.select("request_id", F.lit(True).alias("accepted")), evaluate)
     result = folded.select("request_id", "id", "accepted", "reason", "matched")
     fields = ["customer_name", "address", "city", "pincode", "contactable_person", "pancard_no",
               "gst_no", "gst_code", "bank_name", "ifsc_code"]
@@ -274,33 +224,6 @@ def update_customers(api_requests: DataFrame, customers: DataFrame,
                                                                    "left_semi"))})
 
 
-def _grouped_updates(parsed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Customer update verdicts by folding each connected group of requests in order."""
-    touched = parsed.join(stored.select("id", F.col("email_id").alias("old_email"),
-                                        F.col("phone").alias("old_phone")), "id", "left")
-    edge_cols = [F.concat(F.lit("e:"), "email_id"), F.concat(F.lit("p:"), "phone"),
-                 F.concat(F.lit("c:"), F.col("id").cast("string")),
-                 F.concat(F.lit("e:"), "old_email"), F.concat(F.lit("p:"), "old_phone")]
-    edges = touched.select("request_id", F.explode(F.array(*edge_cols)).alias("k")).where(
-        F.col("k").isNotNull())
-    groups = connected_groups(edges, "request_id", "k")
-    key_group = edges.join(groups, "request_id").select("k", "group").distinct()
-    stored_keys = stored.select("id", "email_id", "phone",
-                                F.explode(F.array(F.concat(F.lit("e:"), "email_id"),
-                                                  F.concat(F.lit("p:"), "phone"),
-                                                  F.concat(F.lit("c:"), F.col("id")
-                                                           .cast("string")))).alias("k"))
-    holders = (stored_keys.join(key_group, "k").select("group", "id", "email_id", "phone")
-               .distinct())
-    stream = (touched.join(groups, "request_id")
-              .select("group", F.lit(1).alias("kind"), "request_id", "id", "email_id", "phone")
-              .unionByName(holders.select("group", F.lit(0).alias("kind"),
-                                          F.lit(None).cast("bigint").alias("request_id"), "id",
-                                          "email_id", "phone")))
-    return ordered_fold(stream, ["group"], ["kind", "request_id", "id"], _update_step,
-                        UPDATE_FOLD)
-
-
 # --- upserts -----------------------------------------------------------------
 
 def upsert_branches(api_requests: DataFrame, branches: DataFrame) -> JobResult:
@@ -353,7 +276,7 @@ def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
         F.coalesce(money(leading_decimal(F.col("b.mrp_price"), None)), zero).alias("mrp_price"),
         F.coalesce(money(leading_decimal(F.col("b.sale_price"), None)), zero).alias("sale_price"),
         F.coalesce(F.col("b.gst_type"), F.lit("Exclusive")).alias("gst_type"),
-        F.coalesce(leading_decimal(F.col("b.gst_perc"), None), F.lit(0)).cast("decimal(5,2)")
+        F.coalesce(leading_decimal(F.col("b.gst_perc"), None), F.lit(0)).try_cast("decimal(5,2)")
         .alias("gst_perc"),
         F.coalesce(leading_integer(F.col("b.active"), None).cast("int"), F.lit(1)).alias("active"),
         F.col("received_at").alias("created_on"))
@@ -364,7 +287,7 @@ def upsert_products(api_requests: DataFrame, products: DataFrame) -> JobResult:
         money(leading_decimal(F.col("b.mrp_price"), None)).alias("mrp_price"),
         money(leading_decimal(F.col("b.sale_price"), None)).alias("sale_price"),
         F.col("b.gst_type").alias("gst_type"),
-        leading_decimal(F.col("b.gst_perc"), None).cast("decimal(5,2)").alias("gst_perc"),
+        leading_decimal(F.col("b.gst_perc"), None).try_cast("decimal(5,2)").alias("gst_perc"),
         leading_integer(F.col("b.active"), None).cast("int").alias("active"),
         F.col("received_at").alias("modified_on"), F.lit(True).alias("_upd"))
     changed_cols = set(last.columns) - {"id", "_upd"}
@@ -429,7 +352,7 @@ def apply_master_deletes(api_requests: DataFrame, branches: DataFrame, customers
         ids = table.select(F.col(MASTER_KEYS[entity]).alias("id"))
         hits = reqs.where(F.col("entity") == entity).join(ids, "id", "left_semi")
         found = hits if found is None else found.unionByName(hits)
-    latest = found.groupBy("entity", "id").agg(F.max("received_at").alias("at"))
+    latest = found.groupBy("entity", "id").agg(F.max_by("received_at", "request_id").alias("at"))
     action = F.when(F.col("entity").isin("branch", "customer"), "hide").otherwise("delete")
     result = latest.select("entity", "id", action.alias("action"))
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tyrebook.functions.values import app_trim, is_blank, leading_decimal, leading_integer, money
+from tyrebook.functions.values import average_price, app_trim, is_blank, leading_decimal, leading_integer, money
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.operators.fold import ordered_fold
 from tyrebook.operators.ordering import first_by, positions, running_totals
 from tyrebook.session import cut_lineage
 from tyrebook.sources.requests import requests_for
-from tyrebook.operators.broadcast import broadcast_if_small
 
 # Request-id block used to split a hot product's running sums across tasks.
 REQUEST_BLOCK = 1 << 16
@@ -76,7 +75,7 @@ def post_stock_receipts(api_requests: DataFrame, products: DataFrame, inventory:
     run = run.join(opening, "product_id", "left")
     q = F.coalesce("q0", F.lit(0)) + F.col("qty_run")
     v = F.coalesce("v0", F.lit(0)) + F.col("value_run")
-    avg = F.when(q > 0, money(v / q)).otherwise(F.lit(0).cast("decimal(18,2)"))
+    avg = average_price(v, q)
     result = run.select("request_id", "product_id", F.col("qty").cast("int").alias("qty"),
                         "purchase_price", q.cast("bigint").alias("totalproduct_qty"),
                         avg.alias("average_price"))
@@ -92,7 +91,7 @@ def post_stock_receipts(api_requests: DataFrame, products: DataFrame, inventory:
         F.col("b.sku_code").alias("sku_code"), barcode.alias("barcode"), "purchase_price",
         F.col("qty").cast("int").alias("product_qty"), F.col("b.container_no").alias("container_no"),
         F.col("b.bl_no").alias("bl_no"), F.col("b.invoice_no").alias("invoice_no"),
-        F.to_date(F.col("b.invoice_date")).alias("invoice_date"),
+        F.col("b.invoice_date").try_cast("date").alias("invoice_date"),
         F.col("b.created_by").try_cast("bigint").alias("created_by"),
         F.col("received_at").alias("created_on"), status.alias("status"),
         F.lit(1).alias("active"), F.lit(1).alias("readable"))
@@ -125,7 +124,7 @@ def register_incoming_stock(api_requests: DataFrame, users: DataFrame, products:
     parsed = reqs.select("request_id", "received_at", "b", uid.alias("uid"),
                          F.col("b.product_name").alias("name"),
                          leading_integer(F.col("b.quantity")).alias("quantity"))
-    people = broadcast_if_small(users.select(F.col("id").alias("uid"),
+    people = (users.select(F.col("id").alias("uid"),
                                              F.col("city").alias("branch")))
     prod = lowest_id_by_name(products, F.col("product_name"))
     j = (parsed.join(people.withColumn("known_user", F.lit(True)), "uid", "left")
@@ -160,10 +159,10 @@ def _incoming_rows(accepted: DataFrame) -> DataFrame:
         F.col("received_at").alias("created_on"), F.lit("N").alias("ordered"),
         F.lit("received").alias("status"), F.col("branch").alias("from_branch"),
         F.col("branch").alias("to_branch"), F.lit(0).alias("active"),
-        F.to_date(F.col("b.expected_date")).alias("expected_date"),
-        F.to_date(F.col("b.invoice_date")).alias("invoice_date"),
+        F.col("b.expected_date").try_cast("date").alias("expected_date"),
+        F.col("b.invoice_date").try_cast("date").alias("invoice_date"),
         F.col("b.container_no").alias("container_no"), F.col("b.bl_no").alias("bl_no"),
-        F.to_date(F.col("b.received_date")).alias("received_date"),
+        F.col("b.received_date").try_cast("date").alias("received_date"),
         F.col("quantity").alias("product_qty"))
 
 

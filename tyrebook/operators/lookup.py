@@ -1,4 +1,4 @@
-"""Lookups that are not plain equi-joins: substring containment and connected groups.
+"""Substring lookups planned as equi-joins.
 
 Substring containment ("catalogue name contains the requested name") would
 plan as a nested-loop join of every needle against every row.  Instead each
@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tyrebook.session import cut_lineage
-
 
 def containing_rows(needles: DataFrame, haystack: DataFrame, text: str, id_col: str) -> DataFrame:
     """(needle, ``id_col``) for every haystack row whose ``text`` contains the needle.
@@ -33,24 +31,3 @@ def containing_rows(needles: DataFrame, haystack: DataFrame, text: str, id_col:
     windows = starts.select(id_col, F.substring("_text", F.col("start"), F.col("len"))
                             .alias("needle")).distinct()
     return windows.join(wanted, "needle", "inner")
-
-
-def connected_groups(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph given as (left, right) edges.
-
-    Returns (``left``, group) where group is the smallest ``left`` value of the
-    component.  Labels are propagated with joins and grouped minimums until
-    no label changes; each round is checkpointed to keep plans short.
-    """
-    e = cut_lineage(edges.select(left, right).distinct())
-    labels = e.select(left).distinct().withColumn("group", F.col(left))
-    for _ in range(max_rounds):
-        right_labels = (e.join(labels, left).groupBy(right).agg(F.min("group").alias("group")))
-        new = (e.join(right_labels, right).groupBy(left).agg(F.min("group").alias("group")))
-        new = cut_lineage(new)
-        changed = (new.join(labels.withColumnRenamed("group", "old"), left)
-                   .where(F.col("group") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels

@@ -1,6 +1,6 @@
 """Approximate analytics with bounded error: distinct counts, quantiles, heavy hitters.
 
-These use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
+These use Spark's mergeable sketches (HyperLogLog and the Greenwald-Khanna
 percentile summary), which aggregate partially on every partition and merge
 after the shuffle, so memory per group is fixed however many rows it holds.
 """
@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 
 from tyrebook.functions.values import amount_or_zero, branch_or_unknown, month_of
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Groups whose sketch estimate is below this are counted exactly: the sketch's
-# error is largest for small counts, and exact counting of small groups costs
-# at most this many distinct keys per group.
-EXACT_BELOW = 10_000
+# The distinct-count sketch has 2 ** this many registers: an error under 1 % for
+# large groups, and next to none for small ones.
+SKETCH_BITS = 14
 # Accuracy of the percentile summary: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,26 +22,11 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_customers_by_branch_month(orders: DataFrame) -> DataFrame:
     """Estimated distinct customer ids per (month, normalised branch).
 
-    Every group gets a HyperLogLog++ estimate (fixed memory per group,
-    merged after the shuffle).  Groups estimated below ``EXACT_BELOW`` are
-    then counted exactly from (group, customer) pairs restricted to those
-    groups, so small groups, where the sketch errs most, are exact and the
-    exact pass shuffles a bounded number of pairs per group.
+    Every group holds one HyperLogLog sketch of fixed size, merged after the shuffle.
     """
-    keyed = orders.select(month_of("created_on").alias("month"),
-                          branch_or_unknown("to_branch").alias("branch"), "customer_id")
-    estimated = (keyed.groupBy("month", "branch")
-                 .agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("estimate")))
-    small = estimated.where(F.col("estimate") < EXACT_BELOW).select("month", "branch")
-    exact = (keyed.where(F.col("customer_id").isNotNull())
-             .join(small, ["month", "branch"], "left_semi")
-             .groupBy("month", "branch")
-             .agg(F.count_distinct("customer_id").alias("exact")))
-    return (estimated.join(exact, ["month", "branch"], "left")
-            .select("month", "branch",
-                    F.coalesce(F.col("exact"),
-                               F.when(F.col("estimate") < EXACT_BELOW, F.lit(0))
-                               .otherwise(F.col("estimate"))).cast("double").alias("customers")))
+    return (orders.groupBy(month_of("created_on").alias("month"), branch_or_unknown("to_branch").alias("branch"))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", SKETCH_BITS)), F.lit(0))
+                 .cast("double").alias("customers")))
 
 
 def approx_order_value_quantiles(orders: DataFrame) -> DataFrame:

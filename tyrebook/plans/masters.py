@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tyrebook.session import cut_lineage
-from tyrebook.operators.broadcast import broadcast_if_small
 
 WHITESPACE = " \t\n\r\x0b\x0c"
 
@@ -28,7 +27,7 @@ def _resolve(users: DataFrame, column: str, dim: DataFrame, keep_text: bool,
     exploded = users.select("id", F.posexplode(items).alias("pos", "item"))
     numeric = F.col("item").rlike("^[0-9]+$")
     keyed = exploded.withColumn("key", F.when(numeric, F.col("item").try_cast("bigint")))
-    joined = keyed.join(broadcast_if_small(dim), "key", "left")
+    joined = keyed.join(dim, "key", "left")
     name = F.when(numeric, F.col("name"))
     if keep_text:
         name = F.when(numeric, F.col("name")).otherwise(F.col("item"))
@@ -90,11 +89,11 @@ def reporting_edges(users: DataFrame) -> DataFrame:
     return (exploded.where(F.col("item").rlike("^[0-9]+$"))
             .select("user_id", F.col("item").try_cast("bigint").alias("manager_id"))
             .where((F.col("manager_id") > 0) & (F.col("manager_id") != F.col("user_id")))
-            .join(broadcast_if_small(ids), "manager_id", "left_semi")
+            .join(ids, "manager_id", "left_semi")
             .distinct())
 
 
-def reporting_chains(users: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reporting_chains(users: DataFrame) -> DataFrame:
     """Every (user, manager above them) pair with the fewest reporting steps.
 
     Shortest distances by path doubling: each round joins the known pairs
@@ -105,7 +104,7 @@ def reporting_chains(users: DataFrame, max_rounds: int = 64) -> DataFrame:
     """
     reached = cut_lineage(reporting_edges(users).withColumn("depth", F.lit(1)))
     size = reached.agg(F.count(F.lit(1)), F.sum("depth")).first()
-    for _ in range(max_rounds):
+    while True:
         a = reached.alias("a")
         b = reached.alias("b")
         longer = (a.join(b, F.col("a.manager_id") == F.col("b.user_id"))

@@ -173,7 +173,8 @@ def invoice_consistency_check(orders: DataFrame) -> DataFrame:
     invoice the distinct values are then collected from the de-duplicated
     rows, so nulls count as a value of their own.
     """
-    cols = [F.col(c) for c in orders.columns]
+    # Hashes skip nulls, so the null flags are hashed as well.
+    cols = [F.col(c) for c in orders.columns] + [F.col(c).isNull() for c in orders.columns]
     distinct_rows = (orders.groupBy("invoice_no", F.xxhash64(*cols).alias("h1"),
                                     F.hash(*cols).alias("h2"))
                      .agg(F.count(F.lit(1)).alias("copies"),
@@ -212,7 +213,9 @@ def branch_monthly_sales_growth(orders: DataFrame) -> DataFrame:
                .agg(total(F.sum(amount_or_zero("final_amount"))).alias("sales"),
                     F.count_distinct("invoice_no").alias("invoices")))
     w = Window.partitionBy("branch").orderBy("month")
-    prev = F.lag("sales").over(w)
+    # Months without sales have no row: only the month right before counts.
+    follows = F.lag("month").over(w) == F.date_format(F.add_months(F.to_date(F.concat("month", F.lit("-01"))), -1), "yyyy-MM")
+    prev = F.when(follows, F.lag("sales").over(w))
     return monthly.select(
         "branch", "month", "invoices", "sales", prev.alias("previous_sales"),
         F.when(prev > 0, F.round((F.col("sales") - prev) * 100 / prev, 2).cast("double"))
@@ -227,7 +230,8 @@ def customer_value_segments(orders: DataFrame, as_of: DateLike = "2025-03-31") -
     holds all customers.  Recency scores 4 for the most recent buyers.
     """
     day = F.lit(as_date(as_of))
-    per_customer = (orders.where((F.col("fulfilled") == 1) & F.col("customer_id").isNotNull())
+    per_customer = (orders.where((F.col("fulfilled") == 1) & F.col("customer_id").isNotNull()
+                                 & (F.to_date("created_on") <= day))
                     .groupBy("customer_id")
                     .agg(F.datediff(day, F.to_date(F.max("created_on"))).alias("recency_days"),
                          F.count_distinct("invoice_no").alias("invoices"),
@@ -393,7 +397,8 @@ with m as (
     cast(sum(coalesce({amount('final_amount')}, 0)) as decimal(38,2)) as sales,
     count(distinct invoice_no) as invoices
   from order_lines group by 1, 2),
-p as (select *, lag(sales) over (partition by branch order by month) as previous_sales from m),
+p as (select m.*, b.sales as previous_sales from m left join m b on b.branch = m.branch
+  and b.month = strftime(cast(m.month || '-01' as date) - interval 1 month, '%Y-%m')),
 c as (select *, cast(round(sales * 100) as hugeint) as s_c,
         cast(round(previous_sales * 100) as hugeint) as p_c from p)
 -- growth in hundredths of a percent, rounded half away from zero in integers

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tyrebook.functions.values import norm_upper, total
+from tyrebook.functions.values import average_price, norm_upper, total
 from tyrebook.plans.filters import DateLike, as_date
 
 ON_HAND_STATUSES = ("received", "invt_received")
@@ -77,11 +77,9 @@ def current_weighted_average_cost(inventory: DataFrame) -> DataFrame:
            .groupBy("product_id")
            .agg(F.sum("product_qty").alias("total_qty"),
                 F.sum(F.when(both, F.col("product_qty") * F.col("purchase_price"))).alias("value")))
-    avg = F.when(F.col("total_qty") > 0,
-                 F.round(F.coalesce("value", F.lit(0)) / F.col("total_qty"), 2))
     return agg.select("product_id", F.col("total_qty").cast("bigint").alias("total_qty"),
                       total(F.col("value")).alias("value"),
-                      F.coalesce(avg, F.lit(0)).cast("decimal(18,2)").alias("average_price"))
+                      average_price(F.col("value"), F.col("total_qty")).alias("average_price"))
 
 
 def vendor_lead_times(incoming: DataFrame) -> DataFrame:
@@ -165,7 +163,7 @@ def stock_cover_days(inventory: DataFrame, orders: DataFrame, products: DataFram
     join, which is one row per (branch, product).
     """
     day = F.lit(as_date(as_of))
-    on_hand = (_on_hand(inventory).where(F.col("product_id").isNotNull())
+    on_hand = (_on_hand(inventory).where(F.col("product_id").isNotNull() & (F.to_date("created_on") <= day))
                .groupBy(norm_upper("to_branch").alias("branch"), "product_id")
                .agg(F.sum(F.coalesce("product_qty", F.lit(0))).cast("bigint").alias("on_hand")))
     codes = (products.where(F.col("product_code").isNotNull())

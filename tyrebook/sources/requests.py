@@ -64,8 +64,14 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
 
 
 def is_json_object(body) -> F.Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the whole text is one JSON object in strict syntax.
+
+    The lenient readers stop after the first value; inside brackets, text
+    after it breaks the list or makes it longer.
+    """
+    alone = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    return (F.json_object_keys(body).isNotNull() & F.try_parse_json(alone).isNotNull()
+            & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
 
 
 def requests_for(api_requests: DataFrame, endpoint: str) -> DataFrame:
