@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tyrebook.llm.labelled import sample_per_label
+from tyrebook.llm.storage import stored
 
 SIZE = 1 << 13
 #: ASCII letters in lower case, bytes of other letters unchanged, anything else a blank.
@@ -55,11 +56,13 @@ def _centroids(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
 def fit_languages(docs: DataFrame, per_language: int = 500, centroids: int = 4) -> dict:
     """Centroids from the ``lang`` and ``text`` of at most ``per_language`` documents of each language.
 
-    Rows without a language or text are left out.  Without any usable row the
+    Rows without an id, a language or a letter are left out.  Without any usable row the
     model has no centroid and predicts ``und`` everywhere.
     """
-    sample = sample_per_label(docs.where("lang is not null and text rlike '[^\\\\W\\\\d_]'")
-                              .select("doc_id", "lang", "text"), "lang", per_language)
+    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    chosen = sample_per_label(usable.select("doc_id", "lang"), "lang", per_language).select("doc_id")
+    # The chosen ids are at most per_language for each language, so they can go to every task.
+    sample = stored(usable.join(F.broadcast(chosen), "doc_id", "left_semi"), "language-sample")
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(SIZE, np.int64), 0
