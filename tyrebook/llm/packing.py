@@ -1,7 +1,7 @@
 """Fixed-length training sequences whose neighbours are alike.
 
-Every document gets a point in a few dimensions: the mean of its words'
-random projections, which is close for documents that share their vocabulary.
+Every document gets a point in a few dimensions: the random projection of its
+hashed byte trigrams' mean, which is close for documents of like wording.
 Sorting by the points' place on a Hilbert curve puts like documents side by
 side, and the sorted stream of token ids is cut into full sequences.
 """
@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType
 from tyrebook.llm.tokens import text_encoder
 
 DIMENSIONS, BITS, SPREAD_BITS = 4, 12, 15
+BYTES_AT_ONCE = 1_000_000
 #: Sampled documents for each partition, to balance them.
 SAMPLED = 200
 #: A partition ends in one sequence that may be part-filled; with this many ids it wastes under 0.2 % on average.
@@ -30,13 +31,18 @@ SEQUENCE = f"sequence_id long, ids binary, pieces array<{PIECE}>"
 
 
 def project(text: str | None) -> np.ndarray:
-    """Grid point of a text's hashed word vector; texts without a word share the middle."""
-    words = (text or "").lower().encode().split()
-    if not words:
+    """Grid point of a whole text's hashed trigram vector; shorter texts share the middle."""
+    values = np.frombuffer((text or "").encode().lower(), np.uint8)
+    count = len(values) - 2
+    if count < 1:
         return np.full(DIMENSIONS, 1 << (BITS - 1))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mean = hashes.view(np.int16).reshape(-1, DIMENSIONS).mean(axis=0) / 32768
-    return (np.clip(mean * 2 + 0.5, 0, 1) * ((1 << BITS) - 1)).astype(np.int64)
+    total = np.zeros(DIMENSIONS)
+    for first in range(0, count, BYTES_AT_ONCE):
+        part = values[first:first + BYTES_AT_ONCE + 2].astype(np.uint64)
+        grams = (part[:-2] << np.uint64(16)) + (part[1:-1] << np.uint64(8)) + part[2:]
+        grams = (grams * np.uint64(0x9E3779B97F4A7C15)) ^ (grams * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(29))
+        total += grams.view(np.int16).reshape(-1, DIMENSIONS).sum(axis=0, dtype=np.int64)
+    return (np.clip(total / count / 32768 * 4 + 0.5, 0, 1) * ((1 << BITS) - 1)).astype(np.int64)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
