@@ -38,11 +38,12 @@ def project(text: str | None) -> np.ndarray:
         return np.full(DIMENSIONS, 1 << (BITS - 1))
     total = np.zeros(DIMENSIONS)
     for first in range(0, count, BYTES_AT_ONCE):
-        part = values[first:first + BYTES_AT_ONCE + 2].astype(np.uint64)
-        grams = (part[:-2] << np.uint64(16)) + (part[1:-1] << np.uint64(8)) + part[2:]
-        grams = (grams * np.uint64(0x9E3779B97F4A7C15)) ^ (grams * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(29))
-        total += grams.view(np.int16).reshape(-1, DIMENSIONS).sum(axis=0, dtype=np.int64)
-    return (np.clip(total / count / 32768 * 4 + 0.5, 0, 1) * ((1 << BITS) - 1)).astype(np.int64)
+        part = values[first:first + BYTES_AT_ONCE + 2].astype(np.uint32)
+        grams = ((part[:-2] << 16) + (part[1:-1] << 8) + part[2:]) * np.uint32(0x9E3779B1)
+        grams = (grams ^ (grams >> 15)) * np.uint32(0x85EBCA6B)
+        signs = (grams ^ (grams >> 13)).view(np.int8).reshape(-1, DIMENSIONS).astype(np.float32)
+        total += np.ones(len(signs), np.float32) @ signs
+    return (np.clip(total / count / 128 * 4 + 0.5, 0, 1) * ((1 << BITS) - 1)).astype(np.int64)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
