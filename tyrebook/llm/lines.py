@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -43,21 +44,27 @@ def half_keys(words: list[bytes]) -> list[int]:
     return [_hash(words[:half], 1), _hash(words[:less], 1), _hash(words[half:], 2), _hash(words[len(words) - half:], 2)]
 
 
-def variant_keys(words: list[bytes], front: bool = True, back: bool = True) -> list[tuple[int, bool]]:
-    """Hashed keys of a line and of its variants without one word, and whether others may equal them as they are.
+def variant_keys(words: list[bytes], front: bool = True, back: bool = True) -> tuple[list[int], list[int]]:
+    """Hashed keys of a line and of its variants without one word: those that others may equal as they
+    are, the whole line's first, and those that only whole lines may equal.
 
     Lines that differ in one replaced word share a variant left out at the same
     place; where one has a word more, its variant is the other whole line.
     ``front`` and ``back`` tell which halves another line has: the edited word
     is then in the other half.
     """
-    keys = {(_hash(words, 3), True)}
+    line, hashed = b" ".join(words), xxhash.xxh64_intdigest
+    whole, short = [hashed(line, 3)], set()
     first = 0 if back else (len(words) - 1) // 2
     last = len(words) if front else len(words) - len(words) // 2
+    start = sum(map(len, words[:first])) + first
     for i in range(first, last) if len(words) >= LEAST_EDITED else ():
-        rest = words[:i] + words[i + 1:]
-        keys |= {(_hash(rest, 3), False), (_hash(rest, 4 + i), True)}
-    return sorted(keys)
+        stop = start + len(words[i]) + 1
+        rest = line[:start] + line[stop:] if stop <= len(line) else line[:start - 1]
+        short.add(hashed(rest, 3))
+        whole.append(hashed(rest, 4 + i))
+        start = stop
+    return whole, list(short)
 
 
 def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
@@ -83,19 +90,28 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
+        keys, kinds, places, texts = [], [], [], []
         for text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
             lines = text.encode().split(b"\n")
             for place in wanted:
                 words = lines[place["line"]].split()
-                for n, (key, whole) in enumerate(variant_keys(words, place["front"], place["back"])):
-                    rows.append({"key": key, "whole": whole, "doc_id": place["doc_id"], "line": place["line"],
-                                 "text": b" ".join(words) if n == 0 else None})
-            if len(rows) > 50_000:
-                yield pa.RecordBatch.from_pylist(rows, VARIANT)
-                rows = []
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows, VARIANT)
+                whole, short = variant_keys(words, place["front"], place["back"])
+                keys += whole + short
+                kinds += [True] * len(whole) + [False] * len(short)
+                places.append((place["doc_id"], place["line"], len(whole) + len(short)))
+                texts += [b" ".join(words)] + [None] * (len(whole) + len(short) - 1)
+                if len(keys) > 50_000:
+                    yield _variant_rows(keys, kinds, places, texts)
+                    keys, kinds, places, texts = [], [], [], []
+        if keys:
+            yield _variant_rows(keys, kinds, places, texts)
+
+
+def _variant_rows(keys: list[int], kinds: list[bool], places: list[tuple], texts: list[bytes | None]) -> pa.RecordBatch:
+    docs, lines, counts = np.array(places, np.int64).T
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(kinds), pa.array(np.repeat(docs, counts)),
+         pa.array(np.repeat(lines, counts).astype(np.int32)), pa.array(texts, pa.binary())], schema=VARIANT)
 
 
 @F.arrow_udf(BooleanType())
