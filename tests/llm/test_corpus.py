@@ -274,3 +274,12 @@ def test_every_stage_takes_odd_tables(spark, docs, empty, sf001):
             kept = stage(spark, table, sf001)
             kept.collect()
             assert name == "packing" or kept.columns == docs.columns
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_cached_words_have_the_ids_of_whole_texts(name):
+    encoder = tokens.text_encoder(queries.tokenizer_file(name))
+    for text in ("The\nThe the, The,\nthe.\n\nEnd", " x\n y\n", "an İstanbul\nİstanbul, x² m½ Ⅷ\nx²", "é\nÉlève's don't ß",
+                 "a\tb\n1a  b ", "中文\n中文。 中文", "ﬁne\nﬁne ﬁne!!", "\n", ""):
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want, text

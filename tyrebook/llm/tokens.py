@@ -24,6 +24,9 @@ _BROKEN = re.compile(r"\S+(\n\S+)+")
 _LINE = re.compile(r"(?=\n)")
 _SPACED = re.compile(r" \s| $")
 _CUT = re.compile(r" (?=\S)")
+#: Tried on each vocabulary before the short ways are used.
+_TRIED_WORDS = ("The", "running", "Ünlü", "straße", "Élève")
+_TRIED_MARKS = ("", ",", ".", "&&&", "!!")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -47,29 +50,47 @@ class TextEncoder(dict):
         self._marks: dict[str, bytes] = {}
         # The short way holds only for vocabularies that keep a run of letters together.
         self._short = all(self._word(w, m) == self._whole(f" {w}{m}") for w in
-                          ("The", "running", "Ünlü", "straße", "Élève") for m in ("", ",", ".", "&&&", "!!"))
+                          _TRIED_WORDS for m in _TRIED_MARKS)
+        self._line_end = self._whole("\na")[:-len(self._whole("a"))]
+        self._short_lines = self._short and all(
+            self._line_end + self._word(w, m, "") == self._whole(f"\n{w}{m}") for w in _TRIED_WORDS for m in _TRIED_MARKS)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return array(self.kind, ids).tobytes()
 
-    def _word(self, letters: str, mark: str) -> bytes:
-        """Ids of a run of letters behind a space, and of the mark after it."""
+    def _word(self, letters: str, mark: str, before: str | None = None) -> bytes:
+        """Ids of a run of letters behind a space (or ``before``), and of the mark after it."""
+        before = self._space if before is None else before
+        ids = self.get(letters) if before == self._space else None
+        if ids is None:
+            ids = self._letters_alone(letters, before)
+        if mark and mark not in self._marks:
+            self._marks[mark] = self._whole(f"a{mark}")[len(self._whole("a")):]
+        return ids + self._marks[mark] if mark else ids
+
+    def _letters_alone(self, letters: str, before: str) -> bytes:
         if letters.isascii():
             letters = letters.lower() if self._lowers else letters
         else:
             if self._normalizer is not None:
                 letters = self._normalizer.normalize_str(letters)
             letters = letters.encode().decode("latin-1").translate(self._letters)
-        ids = array(self.kind, [t.id for t in self._model.tokenize(self._space + letters)]).tobytes()
-        if mark and mark not in self._marks:
-            self._marks[mark] = self._whole(f"a{mark}")[len(self._whole("a")):]
-        return ids + self._marks[mark] if mark else ids
+        return array(self.kind, [t.id for t in self._model.tokenize(before + letters)]).tobytes()
+
+    def _plain(self, part: str, start: int = 0) -> re.Match | None:
+        """Letters and marks of a part, unless it has signs that a vocabulary splits from letters."""
+        found = _PLAIN.fullmatch(part, start)
+        if found and not found[1].isascii():
+            letters = found[1] if self._normalizer is None else self._normalizer.normalize_str(found[1])
+            return found if found[1].isalpha() and letters.isalpha() else None
+        return found
 
     def __missing__(self, part: str) -> bytes:
         if part[0] == "\n":  # stands for a line's first word, with the line end before it
-            ids = self._whole(part)
-        elif self._short and (plain := _PLAIN.fullmatch(part)):
+            plain = self._plain(part, 1) if self._short_lines else None
+            ids = self._line_end + self._word(*plain.groups(), "") if plain else self._whole(part)
+        elif self._short and (plain := self._plain(part)):
             ids = self._word(*plain.groups())
         elif self._short and _BROKEN.fullmatch(part):
             return b"".join(self[w] for w in _LINE.split(part))
