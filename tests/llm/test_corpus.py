@@ -201,6 +201,13 @@ def test_benchmark_items_are_found_also_when_edited(spark, docs, empty):
     assert decontamination.contaminated(docs, benchmark.limit(0)).collect() == []
 
 
+def test_benchmark_items_are_found_in_capitals_with_accents(spark):
+    item = "L'élève à côté répète où l'été était déjà passé près de Orléans même après la fête"
+    table = spark.createDataFrame([(1, f"{prose(30)} {item.upper()} {prose(30)}"), (2, prose(60))], "doc_id long, text string")
+    found = decontamination.contaminated(table, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 1, 1.0)]
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     words = {n: (t or "").encode().split() for n, (_, t) in enumerate(ROWS)}
     first: dict[tuple, int] = {}

@@ -23,15 +23,15 @@ LEAST_SEEDS = 12
 LEAST_SCORE = 0.5
 #: Items are taken in blocks of about so many words, each small enough to go to every task.
 BLOCK_WORDS = 2_000_000
-#: ASCII letters in lower case, digits and bytes of other characters unchanged, marks as blanks.
-PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
+#: ASCII letters, digits and bytes of other characters unchanged, marks as blanks.
+PLAIN = bytes(b if chr(b).isalnum() or b >= 128 else 32 for b in range(256))
 
 MATCH = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
                    ("start", pa.int32()), ("stop", pa.int32())])
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(PLAIN).split()
+    return (text or "").casefold().encode().translate(PLAIN).split()
 
 
 def grams(words: list[bytes]) -> Iterator[tuple[bytes, ...]]:
