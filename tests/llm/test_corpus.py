@@ -208,6 +208,29 @@ def test_benchmark_items_are_found_in_capitals_with_accents(spark):
     assert [(r.doc_id, r.item_id, r.score) for r in found] == [(1, 1, 1.0)]
 
 
+def test_edited_benchmark_items_equal_brute_force(spark):
+    # made up: copies with words replaced, added and left out, evenly or at random
+    draw = random.Random(11)
+    items = {n: prose(size).split() for n, size in enumerate((1, 2, 8, 9, 15, 30, 59))}
+    texts = [["word1"], items[0], items[1]]
+    for words in items.values():
+        texts += [[f"new{i}" if i % step == step - 1 else w for i, w in enumerate(words)] for step in (3, 4, 5, 6)]
+        texts += [[v for i, w in enumerate(words) for v in ([w, "new"] if i % step == step - 1 else [w])] for step in (1, 2, 3)]
+        for share in (0.1, 0.2, 0.3, 0.4):
+            texts.append([v for w in words for v in (draw.choice([[], ["new"], [w, "new"]]) if draw.random() < share else [w])])
+    rows = [(n, " ".join(prose(n % 3 * 40).split() + words + prose(n % 2 * 30).split())) for n, words in enumerate(texts)]
+    want = {}
+    for n, text in rows:
+        for item, words in items.items():
+            own, passage = (decontamination.words_of(t) for t in (" ".join(words), text))
+            score = decontamination.align(own, passage)[0] if passage else 0
+            if score >= max(len(own) / 2, min(len(own), 3)) and (len(own) > 1 or own == passage):
+                want[n, item] = score / len(own)
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): r.score for r in found} == want
+
+
 def test_repeated_passages_equal_brute_force(docs, empty):
     words = {n: (t or "").encode().split() for n, (_, t) in enumerate(ROWS)}
     first: dict[tuple, int] = {}

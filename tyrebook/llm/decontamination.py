@@ -1,8 +1,10 @@
 """Training documents that hold benchmark items, also edited or paraphrased ones.
 
-The rarest word n-grams of each item, as counted over the whole corpus, are the
-seeds.  Where a document has one, Smith-Waterman alignment compares the item
-with the words around it and scores how much of the item is there.
+Smith-Waterman alignment scores how much of an item is in a document.  A passage
+that reaches the least score keeps at least a known number of the item's word
+pairs, however its edits are spread.  So it has one of the seeds, which are all
+the item's pairs but the most frequent ones of the corpus, one fewer than that
+number; documents without a seed need no alignment, and none is lost by it.
 """
 
 from __future__ import annotations
@@ -10,17 +12,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 3
-#: The rarer half of an item's n-grams are seeds, and so many at least.
-LEAST_SEEDS = 12
+GRAM = 2
 #: Least alignment score for each of the item's words: 1 is a whole copy, and an edited word costs 2.
 LEAST_SCORE = 0.5
+#: Least alignment score of any item that has so many words; a shorter one must be there whole.
+LEAST_WORDS = 3
 #: Items are taken in blocks of about so many words, each small enough to go to every task.
 BLOCK_WORDS = 2_000_000
 #: ASCII letters, digits and bytes of other characters unchanged, marks as blanks.
@@ -55,34 +58,53 @@ def align(item: list[bytes], passage: list[bytes]) -> tuple[int, int]:
     return best, stop
 
 
+def least_score(size: int) -> int:
+    """Least alignment score at which an item of so many words counts as held."""
+    return max(ceil(LEAST_SCORE * size), min(size, LEAST_WORDS))
+
+
+def least_grams(size: int) -> int:
+    """So many of an item's word pairs are whole in any passage that reaches the least score.
+
+    Each edit costs a point and splits the equal words once, and every unbroken
+    run of them has one pair fewer than words.
+    """
+    return max(1, least_score(size) - 1)
+
+
+def _regions(hits: list[int], size: int) -> Iterator[tuple[int, int]]:
+    """Places in a text where an item of ``size`` words may be, from the sorted places of its pairs."""
+    more, reach = least_grams(size) - 1, 2 * size - least_score(size)  # the longest passage with the least score
+    low = high = None
+    for first, last in zip(hits, hits[more:]):
+        if last - first < reach:
+            begin = max(0, last + min(GRAM, size) - reach)
+            if high is not None and begin > high:
+                yield low, high
+                low = None
+            low, high = begin if low is None else low, first + reach
+    if high is not None:
+        yield low, high
+
+
 def _matches(words: list[bytes], seeds: dict, items: dict[int, list[bytes]]) -> Iterator[tuple[int, float, int, int]]:
     """Each item found in a text: its id, score and the words it covers."""
-    found = seeds.keys() & set(grams(words))
-    if not found:
-        return
-    places = defaultdict(set)
-    for i, gram in enumerate(grams(words)):
-        if gram in found:
-            for item, at in seeds[gram]:
-                places[item].add(i - at)
-    for item, begins in places.items():
-        size, best = len(items[item]), (0, 0, 0)
-        slack = size // 4 + 2
-        first = last = None
-        spans = []
-        for begin in sorted(begins):  # neighbouring seeds share one alignment
-            if last is not None and begin <= last + slack:
-                last = begin
-            else:
-                if last is not None:
-                    spans.append((first, last))
-                first = last = begin
-        spans.append((first, last))
-        for first, last in spans:
-            low = max(0, first - slack)
-            score, stop = align(items[item], words[low:last + size + slack])
+    held = set(grams(words))
+    places = None
+    for item in {item for gram in seeds.keys() & held for item in seeds[gram]}:
+        size = len(items[item])
+        own = set(grams(items[item]))
+        if len(own - held) > max(1, size - GRAM + 1) - least_grams(size):
+            continue
+        if places is None:
+            places = defaultdict(list)
+            for i, gram in enumerate(grams(words)):
+                places[gram].append(i)
+        best = (0, 0, 0)
+        for low, high in _regions(sorted(i for gram in own & held for i in places[gram]), size):
+            score, stop = align(items[item], words[low:high])
             best = max(best, (score, max(low, low + stop - size), low + stop))
-        if best[0] >= LEAST_SCORE * size:
+        if best[0] >= least_score(size):
             yield item, best[0] / size, best[1], best[2]
 
 
@@ -90,7 +112,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` and the words ``start`` to ``stop`` of the best place, for each
     benchmark item that a document holds.
 
-    Letters are compared without case, marks are ignored.  Items without a
+    Letters are compared without case, marks are ignored.  An item of one word
+    is held only by a text that has no other word.  Items without a
     word, an id or text match nothing; neither do null and empty documents.
     Rows that repeat with one id and text give equal rows.
     """
@@ -126,9 +149,9 @@ def _held(texts: DataFrame, items: dict[int, tuple[int, list[bytes]]]) -> DataFr
                .groupBy("gram").agg(F.sum("texts").alias("texts")).collect()}  # one row for each n-gram of the items
     seeds = defaultdict(list)
     for item, (_, words) in items.items():
-        ranked = sorted(enumerate(grams(words)), key=lambda g: (counted.get(numbers.value[g[1]], 0), g[0]))
-        for at, gram in ranked[:max(LEAST_SEEDS, len(ranked) // 2)]:
-            seeds[gram].append((item, at))
+        ranked = sorted(grams(words), key=lambda g: counted.get(numbers.value[g], 0))
+        for gram in set(ranked[:len(ranked) + 1 - least_grams(len(words))]):
+            seeds[gram].append(item)
     sent = texts.sparkSession.sparkContext.broadcast((dict(seeds), {n: w for n, (_, w) in items.items()},
                                                       {n: i for n, (i, _) in items.items()}))
 
