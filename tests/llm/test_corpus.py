@@ -175,7 +175,7 @@ def test_repeated_lines_equal_brute_force(spark, docs, empty):
     for doc_id, text in rows:
         for i, line in enumerate(text.encode().split(b"\n")):
             words = line.split()
-            if len(words) >= lines.LEAST_WORDS:
+            if words:
                 if any(words == s or (max(len(words), len(s)) >= lines.LEAST_EDITED and lines.one_edit_apart(words, s)) for s in seen):
                     want.add((doc_id, i))
                 seen.append(words)
@@ -183,7 +183,7 @@ def test_repeated_lines_equal_brute_force(spark, docs, empty):
     assert {tuple(r) for r in lines.repeated_lines(table).collect()} == want
     kept = lines.without_repeated_lines(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, _ in ROWS} - {9}  # all lines of 9 are in 1, 7 or one word longer
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in ROWS} - {6, 9, 10}  # all lines of 9 are in 1, 7 or one word longer; 6 and 10 repeat 5
     assert lines.without_repeated_lines(empty).collect() == []
 
 

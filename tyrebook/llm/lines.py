@@ -20,8 +20,6 @@ from pyspark.sql.types import BooleanType, StringType
 
 from tyrebook.llm.storage import stored
 
-#: Shorter lines repeat by chance and are never removed.
-LEAST_WORDS = 5
 #: A line may differ in one word if it has so many; shorter ones must be equal.
 LEAST_EDITED = 10
 
@@ -81,7 +79,7 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
             for i, line in enumerate((text or "").encode().split(b"\n")):
                 words = line.split()
-                if len(words) >= LEAST_WORDS:
+                if words:
                     halves = half_keys(words) if len(words) >= LEAST_EDITED - 1 else []
                     for column, value in zip(columns, (doc_id, i, _hash(words), halves)):
                         column.append(value)
