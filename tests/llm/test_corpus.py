@@ -187,6 +187,15 @@ def test_repeated_lines_equal_brute_force(spark, docs, empty):
     assert lines.without_repeated_lines(empty).collect() == []
 
 
+def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
+    a, b, c, d, e = (" ".join(prose(12).split()) for _ in range(5))
+    table = spark.createDataFrame([(1, f"{a}\n{b}"), (2, f"{c}\n{d}\n{a}\n{b} more"), (2, "One line"), (2, f"{e}\nTwo\nThree")],
+                                  "doc_id long, text string")
+    assert sorted(map(tuple, lines.repeated_lines(table).collect())) == [(2, 2), (2, 3)]
+    assert {r.text for r in lines.without_repeated_lines(table).collect()} == {
+        f"{a}\n{b}", f"{c}\n{d}", "One line", f"{e}\nTwo\nThree"}
+
+
 def test_benchmark_items_are_found_also_when_edited(spark, docs, empty):
     items = {1: prose(40), 2: prose(25), 3: "Solo"}
     words = items[1].split()

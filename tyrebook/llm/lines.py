@@ -23,9 +23,10 @@ from tyrebook.llm.storage import stored
 #: A line may differ in one word if it has so many; shorter ones must be equal.
 LEAST_EDITED = 10
 
-LINE = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))])
-VARIANT = pa.schema([("key", pa.int64()), ("whole", pa.bool_()), ("doc_id", pa.int64()), ("line", pa.int32()),
-                     ("text", pa.binary())])
+LINE = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()),
+                  ("halves", pa.list_(pa.int64()))])
+VARIANT = pa.schema([("key", pa.int64()), ("whole", pa.bool_()), ("doc_id", pa.int64()), ("version", pa.int64()),
+                     ("line", pa.int32()), ("text", pa.binary())])
 
 
 def _hash(words: list[bytes], seed: int = 0) -> int:
@@ -75,13 +76,13 @@ def one_edit_apart(a: list[bytes], b: list[bytes]) -> bool:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns: tuple[list, ...] = ([], [], [], [])
-        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+        columns: tuple[list, ...] = ([], [], [], [], [])
+        for doc_id, version, text in zip(*(c.to_pylist() for c in batch.columns)):
             for i, line in enumerate((text or "").encode().split(b"\n")):
                 words = line.split()
                 if words:
                     halves = half_keys(words) if len(words) >= LEAST_EDITED - 1 else []
-                    for column, value in zip(columns, (doc_id, i, _hash(words), halves)):
+                    for column, value in zip(columns, (doc_id, version, i, _hash(words), halves)):
                         column.append(value)
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, LINE)], schema=LINE)
 
@@ -96,7 +97,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole, short = variant_keys(words, place["front"], place["back"])
                 keys += whole + short
                 kinds += [True] * len(whole) + [False] * len(short)
-                places.append((place["doc_id"], place["line"], len(whole) + len(short)))
+                places.append((place["doc_id"], place["version"], place["line"], len(whole) + len(short)))
                 texts += [b" ".join(words)] + [None] * (len(whole) + len(short) - 1)
                 if len(keys) > 50_000:
                     yield _variant_rows(keys, kinds, places, texts)
@@ -106,10 +107,10 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _variant_rows(keys: list[int], kinds: list[bool], places: list[tuple], texts: list[bytes | None]) -> pa.RecordBatch:
-    docs, lines, counts = np.array(places, np.int64).T
+    docs, versions, lines, counts = np.array(places, np.int64).T
     return pa.RecordBatch.from_arrays(
         [pa.array(np.array(keys, np.uint64).view(np.int64)), pa.array(kinds), pa.array(np.repeat(docs, counts)),
-         pa.array(np.repeat(lines, counts).astype(np.int32)), pa.array(texts, pa.binary())], schema=VARIANT)
+         pa.array(np.repeat(versions, counts)), pa.array(np.repeat(lines, counts).astype(np.int32)), pa.array(texts, pa.binary())], schema=VARIANT)
 
 
 @F.arrow_udf(BooleanType())
@@ -117,20 +118,34 @@ def _confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([one_edit_apart(x.as_py().split(), y.as_py().split()) for x, y in zip(a, b)], pa.bool_())
 
 
+def _version(docs: DataFrame) -> Column:
+    """What tells different texts of one id apart: their hash, or 0 for all where no id has two texts."""
+    version = F.xxhash64("text")
+    ids = docs.where("doc_id is not null and text is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    several = ids.agg(F.min(version).alias("least"), F.max(version).alias("most")).where("least <> most")
+    return F.lit(0).cast("long") if several.isEmpty() else version
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line that an earlier one repeats, by document and then place in it.
 
     Rows without a doc_id take no part.  A line is judged on the input: it
     goes also if the earlier line goes itself.
     """
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    lines = stored(texts.mapInArrow(_lines, "doc_id long, line int, hash long, halves array<long>"), "lines")
-    place = F.struct("doc_id", "line")
+    return _repeated(docs, _version(docs)).select("doc_id", "line")
+
+
+def _repeated(docs: DataFrame, version: Column) -> DataFrame:
+    """``(doc_id, version, line)`` of every line that an earlier one repeats."""
+    texts = docs.where("doc_id is not null and text is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), version.alias("version"), "text")
+    lines = stored(texts.mapInArrow(_lines, "doc_id long, version long, line int, hash long, halves array<long>"), "lines")
+    place = F.struct("doc_id", "version", "line")
     distinct = stored(lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves")),
                       "distinct-lines")
     near = _edited(texts, distinct)
     firsts = distinct.join(near, "first", "left").select("hash", "first", F.coalesce("edited", F.lit(False)).alias("edited"))
-    return lines.join(firsts, "hash").where(F.col("edited") | (place != F.col("first"))).select("doc_id", "line")
+    return lines.join(firsts, "hash").where(F.col("edited") | (place != F.col("first"))).select("doc_id", "version", "line")
 
 
 def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -139,11 +154,11 @@ def _edited(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a <> b").select("half")
     wanted = (halves.join(shared, "half").groupBy("first")
               .agg(F.max(F.col("side") < 2).alias("front"), F.max(F.col("side") >= 2).alias("back"))
-              .groupBy(F.col("first.doc_id").alias("of"))
-              .agg(F.collect_list(F.struct("first.doc_id", "first.line", "front", "back")).alias("wanted")))
-    variants = stored(texts.join(wanted, texts.doc_id == wanted.of).select("text", "wanted").mapInArrow(
-        _variants, "key long, whole boolean, doc_id long, line int, text binary"), "line-variants")
-    own = F.struct("doc_id", "line")
+              .groupBy(F.col("first.doc_id").alias("of"), F.col("first.version").alias("of_version"))
+              .agg(F.collect_list(F.struct("first.*", "front", "back")).alias("wanted")))
+    variants = stored(texts.join(wanted, (F.col("doc_id") == F.col("of")) & (F.col("version") == F.col("of_version"))).select("text", "wanted").mapInArrow(
+        _variants, "key long, whole boolean, doc_id long, version long, line int, text binary"), "line-variants")
+    own = F.struct("doc_id", "version", "line")
     # A whole line, or a variant left out at one place, meets both kinds; shortened lines meet whole ones only.
     groups = variants.groupBy("key").agg(F.min(F.when(F.col("whole"), own)).alias("whole_first"),
                                          F.min(F.when(~F.col("whole"), own)).alias("short_first"),
@@ -176,8 +191,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     and rows without a doc_id.  Rows that repeat with one id and text lose the
     same lines.
     """
-    gone = repeated_lines(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("places"))
-    rows = docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("of"), "left")
+    version = _version(docs)
+    gone = (_repeated(docs, version).groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
+            .agg(F.collect_set("line").alias("places")))
+    rows = docs.select(F.struct("*").alias("row"), version.alias("version")).join(
+        gone, (F.col("row.doc_id") == F.col("of")) & (F.col("version") == F.col("of_version")), "left")
     return (rows.withColumn("kept", _kept_text("row.text", "places"))
             .where(F.col("places").isNull() | F.col("kept").rlike(r"[^\x20\x09-\x0D]"))
             .select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*"))
