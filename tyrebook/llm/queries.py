@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrebook.llm import decontamination, languages, lines, packing, quality, simhash, substrings, token_files, toxicity
+from tyrebook.llm import (
+    decontamination, jaccard, languages, lines, packing, phrases, quality, search, simhash, substrings, token_files, toxicity)
 from tyrebook.llm.storage import new_folder
 
 #: Closes every document in token files and sequences.
@@ -86,3 +87,18 @@ def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     found = substrings.remove_repeated_passages(_table(spark, base, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that answer each benchmark item best by their words."""
+    return search.SearchIndex(_table(spark, base, "documents")).search(_table(spark, base, "benchmark"), 50)
+
+
+def similar_document_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 90 percent of their 3-word shingles."""
+    return jaccard.similar_sets(_table(spark, base, "documents"), words=3, percent=90)
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of 2 or 3 words that hold together most in each language."""
+    return phrases.collocations(_table(spark, base, "documents"), longest=3, threshold=10, covered=50, best=2000)

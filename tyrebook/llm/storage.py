@@ -14,12 +14,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return shared_folder(spark, f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, rows_a_file: int = 0) -> DataFrame:
     """``df`` computed once and kept as Parquet in the shared folder.
 
     Later steps read only the columns they need, and a lost executor costs
-    no recomputation.
+    no recomputation.  ``rows_a_file`` bounds the rows of a file (0: no bound).
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_a_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
