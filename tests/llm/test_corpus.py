@@ -187,6 +187,22 @@ def test_repeated_lines_equal_brute_force(spark, docs, empty):
     assert lines.without_repeated_lines(empty).collect() == []
 
 
+def test_short_lines_may_have_one_edited_word_in_five(spark):
+    # made up: an edited word in lines of five and of four words
+    table = spark.createDataFrame([(1, "all rights are reserved here\nall rights are reserved"),
+                                   (2, "all rights are reserved now\nall rights were reserved")], "doc_id long, text string")
+    assert {tuple(r) for r in lines.repeated_lines(table).collect()} == {(1, 1), (2, 0)}
+
+
+def test_small_groups_lean_on_their_language(spark):
+    # made up: one document of a source of its own, and one with many symbols
+    plain = [(i, " ".join(f"word{i + k}" for k in range(60)), "en", "web") for i in range(300)]
+    more = [(900, plain[0][1], "en", "new"), (901, " ".join(["$$", *(f"w{k} #" for k in range(90))]), "en", "odd")]
+    found = {r.row.doc_id: r for r in quality.judge(
+        spark.createDataFrame(plain + more, "doc_id long, text string, lang string, source string"), ["doc_id"]).collect()}
+    assert found[900].kept and not found[901].kept and found[5].kept
+
+
 def test_texts_that_share_an_id_lose_their_own_lines_only(spark):
     a, b, c, d, e = (" ".join(prose(12).split()) for _ in range(5))
     table = spark.createDataFrame([(1, f"{a}\n{b}"), (2, f"{c}\n{d}\n{a}\n{b} more"), (2, "One line"), (2, f"{e}\nTwo\nThree")],
@@ -233,7 +249,7 @@ def test_edited_benchmark_items_equal_brute_force(spark):
         for item, words in items.items():
             own, passage = (decontamination.words_of(t) for t in (" ".join(words), text))
             score = decontamination.align(own, passage)[0] if passage else 0
-            if score >= max(len(own) / 2, min(len(own), 3)) and (len(own) > 1 or own == passage):
+            if score >= max(len(own) / 2, min(len(own), 3)):
                 want[n, item] = score / len(own)
     found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
         [(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")).collect()

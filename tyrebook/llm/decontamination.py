@@ -87,8 +87,12 @@ def _regions(hits: list[int], size: int) -> Iterator[tuple[int, int]]:
         yield low, high
 
 
-def _matches(words: list[bytes], seeds: dict, items: dict[int, list[bytes]]) -> Iterator[tuple[int, float, int, int]]:
-    """Each item found in a text: its id, score and the words it covers."""
+def _matches(words: list[bytes], seeds: dict, items: dict[int, list[bytes]],
+             alone: dict[bytes, list[int]]) -> Iterator[tuple[int, float, int, int]]:
+    """Each item found in a text: its id, score and the words it covers.  ``alone`` has the items of one word."""
+    for word in alone.keys() & set(words):
+        at = words.index(word)
+        yield from ((item, 1.0, at, at + 1) for item in alone[word])
     held = set(grams(words))
     places = None
     for item in {item for gram in seeds.keys() & held for item in seeds[gram]}:
@@ -113,7 +117,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark item that a document holds.
 
     Letters are compared without case, marks are ignored.  An item of one word
-    is held only by a text that has no other word.  Items without a
+    is held by every text that has the word.  Items without a
     word, an id or text match nothing; neither do null and empty documents.
     Rows that repeat with one id and text give equal rows.
     """
@@ -147,20 +151,23 @@ def _held(texts: DataFrame, items: dict[int, tuple[int, list[bytes]]]) -> DataFr
 
     counted = {r.gram: r.texts for r in texts.select("text").mapInArrow(count, "gram long, texts long")
                .groupBy("gram").agg(F.sum("texts").alias("texts")).collect()}  # one row for each n-gram of the items
-    seeds = defaultdict(list)
+    seeds, alone = defaultdict(list), defaultdict(list)
     for item, (_, words) in items.items():
+        if len(words) == 1:
+            alone[words[0]].append(item)
+            continue
         ranked = sorted(grams(words), key=lambda g: counted.get(numbers.value[g], 0))
         for gram in set(ranked[:len(ranked) + 1 - least_grams(len(words))]):
             seeds[gram].append(item)
-    sent = texts.sparkSession.sparkContext.broadcast((dict(seeds), {n: w for n, (_, w) in items.items()},
+    sent = texts.sparkSession.sparkContext.broadcast((dict(seeds), {n: w for n, (_, w) in items.items()}, dict(alone),
                                                       {n: i for n, (i, _) in items.items()}))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, words, ids = sent.value
+        seeds, words, alone, ids = sent.value
         for batch in batches:
             best: dict[tuple, tuple] = {}
             for row, text in enumerate(batch.column(1)):
-                for item, *place in _matches(words_of(text.as_py()), seeds, words):
+                for item, *place in _matches(words_of(text.as_py()), seeds, words, alone):
                     best[row, ids[item]] = max(best.get((row, ids[item]), (0.0, 0, 0)), tuple(place))
             yield pa.RecordBatch.from_pylist([
                 {"doc_id": batch.column(0)[row].as_py(), "item_id": item, "score": score, "start": start, "stop": stop}

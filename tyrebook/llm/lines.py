@@ -20,8 +20,8 @@ from pyspark.sql.types import BooleanType, StringType
 
 from tyrebook.llm.storage import stored
 
-#: A line may differ in one word if it has so many; shorter ones must be equal.
-LEAST_EDITED = 10
+#: One word in so many may be edited, up to one a line; in a shorter line a word makes another line.
+LEAST_EDITED = 5
 
 LINE = pa.schema([("doc_id", pa.int64()), ("version", pa.int64()), ("line", pa.int32()), ("hash", pa.int64()),
                   ("halves", pa.list_(pa.int64()))])

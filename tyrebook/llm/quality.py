@@ -3,7 +3,8 @@
 Every measure of a text (symbols, word length, capitals, repeated lines and
 word sequences) is sketched per language and source.  A document is rejected
 if one of its measures lies far outside the middle half of its own group, so a
-source of tables or a language of long words is judged by its own habits.
+source of tables or a language of long words is judged by its own habits.  A
+small group leans on its whole language, the less the larger it is.
 Everything runs as DataFrame expressions.
 """
 
@@ -24,8 +25,8 @@ SPREADS = {"symbols_a_word": 0.1, "chars_a_word": 0.6, "capitals_a_char": 0.03,
            "repeated_words": 0.12}
 #: A document this many spreads beyond the middle half of its group is rejected.
 REACH = 3.0
-#: Groups with fewer documents are judged by the sketches of their whole language.
-LEAST_GROUP = 100
+#: A group's quartiles are mixed with its language's, which count as so many documents.
+LANGUAGE_WEIGHT = 100
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -92,9 +93,13 @@ def judge(docs: DataFrame, columns: list[str]) -> DataFrame:
     groups = stored(sound.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("size"), *[F.kll_sketch_agg_double(n).alias(n) for n in ratios]), "quality-sketches")
     languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(n).alias(f"all_{n}") for n in ratios])
-    limits = groups.join(languages, "lang").select("lang", "source", *[
-        F.kll_sketch_get_quantile_double(F.when(F.col("size") < LEAST_GROUP, F.col(f"all_{n}")).otherwise(F.col(n)),
-                                         F.array(F.lit(0.25), F.lit(0.75))).alias(n) for n in ratios])
+    quartiles = F.array(F.lit(0.25), F.lit(0.75))
+
+    def mixed(name: str) -> Column:
+        own, whole = (F.kll_sketch_get_quantile_double(c, quartiles) for c in (name, f"all_{name}"))
+        return F.zip_with(own, whole, lambda a, b: (F.col("size") * a + LANGUAGE_WEIGHT * b) / (F.col("size") + LANGUAGE_WEIGHT))
+
+    limits = groups.join(languages, "lang").select("lang", "source", *[mixed(n).alias(n) for n in ratios])
 
     def outside(name: str) -> Column:
         low, high = F.get(F.col(name), F.lit(0)), F.get(F.col(name), F.lit(1))

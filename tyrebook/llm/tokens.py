@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_500_000
+#: A worker's known words take about 200 bytes each, so 80 MB at most.
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 40
 #: Letters, then only marks that never join them in one piece.
 _PLAIN = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]*)")
@@ -111,7 +112,7 @@ class TextEncoder(dict):
         return first + b"".join(map(self.__getitem__, parts[1:]))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def text_encoder(path: str, kind: str = "I") -> TextEncoder:
     """One encoder per worker and tokenizer file; ``kind`` is the array type of an id."""
     return TextEncoder(path, kind)
