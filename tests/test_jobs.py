@@ -8,10 +8,12 @@ from tests.oracle import _norm, assert_same, spark_rows
 from tyrebook import runs
 from tyrebook.jobs import maintenance
 from tyrebook.jobs import requests as request_jobs
+from tyrebook.jobs import stock as stock_jobs
 from tyrebook.streaming import streams
 
 SQL_CASES = [
     (runs.validate_request_log, request_jobs.VALIDATE_REQUEST_LOG_SQL),
+    (runs.transfer_receipts, stock_jobs.TRANSFER_RECEIPTS_SQL),
     (runs.merge_daily_sales_summary, maintenance.DAILY_SALES_SUMMARY_SQL),
     (runs.export_monthly_order_partitions, maintenance.MONTHLY_ORDER_PARTITIONS_SQL),
     (runs.stream_hourly_branch_sales, streams.HOURLY_BRANCH_SALES_SQL),

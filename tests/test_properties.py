@@ -92,7 +92,8 @@ def test_settled_approvals_equal_one_at_a_time(spark, stock_rows, invoices, appr
     # made-up stock rows, invoice lines and approval requests
     inv = spark.createDataFrame(
         [(i + 1, name.upper() + " ", qty) for i, (name, qty) in enumerate(stock_rows)],
-        "inventory_id bigint, product_name string, product_qty int")
+        "inventory_id bigint, product_name string, product_qty int").selectExpr(
+        "*", "1L product_id", "'s' sku_code", "'c' category", "1.5 purchase_price")
     products = spark.createDataFrame([(1, "A"), (2, "b"), (3, "C")],
                                      "id bigint, product_name string")
     lines = [(str(n), name, qty, dt.datetime(2024, 1, 1, 0, k), Decimal(1), "1", Decimal(1))
@@ -101,7 +102,7 @@ def test_settled_approvals_equal_one_at_a_time(spark, stock_rows, invoices, appr
         lines, "invoice_no string, product_name string, quantity int, created_on timestamp_ntz,"
                " total_price decimal(18,2), final_amount string, sale_price decimal(18,2)")
     order_lines = order_lines.withColumn("status", F.lit("Pending")).withColumn(
-        "fulfilled", F.lit(0))
+        "fulfilled", F.lit(0)).withColumn("created_by", F.lit(1))
     api = _requests(spark, "order/approve", [{"invoice_no": str(a)} for a in approvals])
     got = {r.request_id: (r.accepted, r.reason) for r in
            orders.approve_sales(api, order_lines, products, inv).result.collect()}

@@ -53,6 +53,7 @@ CASES = [
     (runs.branch_transfer_flows, stock.BRANCH_TRANSFER_FLOWS_SQL),
     (runs.running_stock_by_product, stock.RUNNING_STOCK_BY_PRODUCT_SQL),
     (runs.stock_cover_days, stock.STOCK_COVER_DAYS_SQL),
+    (runs.cost_of_sales, stock.COST_OF_SALES_SQL),
     (runs.duplicate_customer_contacts, masters.DUPLICATE_CUSTOMER_CONTACTS_SQL),
     (runs.duplicate_product_codes, masters.DUPLICATE_PRODUCT_CODES_SQL),
     (runs.reporting_chains, masters.REPORTING_CHAINS_SQL),

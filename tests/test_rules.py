@@ -23,7 +23,7 @@ def _rows(spark, table, rows):
 
 def test_bodies_must_be_one_json_object(spark):
     bodies = {'{"a":1}': True, ' {"a": {"b": [1, 2]}} ': True, "{}": True, '{"a":1} xyz': False, '{"a":1}{"b":2}': False,
-              "{'a':1}": False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False}
+              "{'a':1}": False, '{"a":1,"a":2}': True, '{"a":1}] x': False, '{"a":"x\ny"}': False, '{"a":1},{"b":2}': False, '{"a":1': False, "[1]": False, "": False}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in df.select("body", F.coalesce(is_json_object("body"), F.lit(False)).alias("ok")).collect()}
     assert got == bodies

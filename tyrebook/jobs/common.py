@@ -47,6 +47,8 @@ class JobResult:
     outputs: dict[str, DataFrame] = field(default_factory=dict)
     appends: dict[str, DataFrame] = field(default_factory=dict)
     deltas: dict[str, Delta] = field(default_factory=dict)
+    #: Numbers that must never be given out again: column -> the appended table that has them all.
+    issues: dict[str, str] = field(default_factory=dict)
 
     def write_changes(self, target: str, batch_id: str) -> dict[str, str]:
         """Write only the batch's changes: appended rows and, per changed table,

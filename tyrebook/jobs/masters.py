@@ -58,7 +58,7 @@ def import_products(rows: DataFrame, products: DataFrame) -> JobResult:
     rejected = named.where(bad_rate).select("request_id", "position",
                                             F.lit("bad gst rate").alias("reason"))
     new_rows = new_ids(result, products.select(F.col("id").alias("id")), "id",
-                       order="request_id")
+                       order=("request_id", "position"))
     return JobResult(result, {"products": new_rows, "counts": counts, "rejected": rejected},
                      appends={"products": new_rows})
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tyrebook.jobs import masters, orders, payments, stock
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.maintenance import COMMIT_MARKER, commit
-from tyrebook.sources.tables import SCHEMAS
+from tyrebook.sources.tables import SCHEMAS, conform
 
 SNAPSHOTS = ["order_lines", "bill_details", "payment_history", "inventory", "inventory_log",
              "incoming_stock", "products", "customers", "branches", "staff_users"]
@@ -36,13 +36,6 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Rows in the declared column order and types of table ``name`` (missing columns null)."""
-    schema = SCHEMAS[name]
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
-                       .cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 Step = tuple[str, Callable[[DataFrame, dict[str, DataFrame]], JobResult]]
 
 

@@ -150,6 +150,32 @@ def running_stock_by_product(log: DataFrame, bucket: str = "day") -> DataFrame:
                     .alias("balance")))
 
 
+def cost_of_sales(log: DataFrame, slice_: str = "day") -> DataFrame:
+    """Every sale with its cost at the product's average purchase price in force at that time.
+
+    That price is the one of the latest earlier receipt (by created_on, then
+    id) that has one.  Each time slice of a product starts from the last price
+    of the slices before it, so no task holds a whole product, and a later
+    receipt never changes an earlier sale.
+    """
+    kind = F.lower("status")
+    rows = (log.where(F.col("product_id").isNotNull() & kind.isin("invt_received", "sales_inventory"))
+            .select("id", "product_id", "created_on", "sale_price", F.coalesce("qty", F.lit(0)).alias("qty"),
+                    (kind == "sales_inventory").alias("is_sale"), F.when(kind == "invt_received", F.col("average_price")).alias("price"),
+                    F.date_trunc(slice_, "created_on").alias("slice")))
+    last = rows.groupBy("product_id", "slice").agg(
+        F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("created_on", "id"))).alias("price"))
+    earlier = Window.partitionBy("product_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    opening = last.select("product_id", "slice", F.last("price", ignorenulls=True).over(earlier).alias("opening"))
+    inside = Window.partitionBy("product_id", "slice").orderBy("created_on", "id").rowsBetween(Window.unboundedPreceding, -1)
+    priced = rows.join(opening, ["product_id", "slice"]).withColumn(
+        "unit_cost", F.coalesce(F.last("price", ignorenulls=True).over(inside), "opening"))
+    sales, cost = F.coalesce("sale_price", F.lit(0)) * F.col("qty"), F.col("unit_cost") * F.col("qty")
+    return priced.where("is_sale").select(
+        "id", "product_id", "created_on", "qty", F.col("unit_cost").cast("decimal(18,2)").alias("unit_cost"),
+        *[c.cast("decimal(38,2)").alias(n) for c, n in ((sales, "sales"), (cost, "cost"), (sales - cost, "margin"))])
+
+
 def stock_cover_days(inventory: DataFrame, orders: DataFrame, products: DataFrame,
                      as_of: DateLike = dt.date(2025, 3, 31), window_days: int = 90) -> DataFrame:
     """Days of stock cover per branch and product as of a date.
@@ -289,3 +315,19 @@ select coalesce(h.branch, d.branch) as branch, coalesce(h.product_id, d.product_
   case when d.sold > 0 then round(coalesce(h.on_hand, 0) / (d.sold / 90.0), 1) end as cover_days
 from h full join d on h.branch is not distinct from d.branch and h.product_id = d.product_id
 """
+
+COST_OF_SALES_SQL = """
+with sold as (
+  select id, product_id, created_on, coalesce(qty, 0) as qty, coalesce(sale_price, 0) as price
+  from inventory_log where lower(status) = 'sales_inventory' and product_id is not null),
+costed as (
+  select s.*, (
+    select r.average_price from inventory_log r
+    where r.product_id = s.product_id and lower(r.status) = 'invt_received' and r.average_price is not null
+      and (r.created_on < s.created_on or (r.created_on = s.created_on and r.id < s.id))
+    order by r.created_on desc, r.id desc limit 1) as unit_cost
+  from sold s)
+select id, product_id, created_on, qty, unit_cost, cast(price * qty as decimal(38,2)) as sales,
+  cast(unit_cost * qty as decimal(38,2)) as cost, cast(price * qty - unit_cost * qty as decimal(38,2)) as margin
+from costed
+"""

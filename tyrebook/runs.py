@@ -10,6 +10,7 @@ report (the screens' defaults).  Parameterised versions live in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tyrebook.jobs import orders as orders_jobs
 from tyrebook.jobs import payments as payment_jobs
 from tyrebook.jobs import requests as request_jobs
 from tyrebook.jobs import stock as stock_jobs
+from tyrebook.jobs.common import JobResult
+from tyrebook.jobs.store import JobStore
 from tyrebook.plans import approx, dashboard, listings, masters, receivables, sales, stock
 from tyrebook.session import shared_folder
 from tyrebook.sources.tables import Tables, stream_table
@@ -319,99 +322,103 @@ def approx_top_products(spark: SparkSession, base: str) -> DataFrame:
 
 # --- batch jobs over the request log -----------------------------------------
 
+def _applied(spark: SparkSession, base: str, endpoint: str,
+             step: Callable[[DataFrame, JobStore], JobResult]) -> DataFrame:
+    """Apply all requests of an endpoint as one batch: its changes and reports are written to a
+    store of this run's own and committed, and the stored result comes back."""
+    store = JobStore(spark, base, _fresh_folder(spark, "jobs"))
+    return store.run(endpoint, store["api_requests"].where(F.col("endpoint") == endpoint), step)
+
+
 def create_orders(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return orders_jobs.create_orders(t.api_requests, t.customers, t.products,
-                                     t.order_lines).result
+    return _applied(spark, base, "order/create", lambda r, t: orders_jobs.create_orders(
+        r, t["customers"], t["products"], t["order_lines"], t.issued("invoice_no")))
 
 
 def approve_sales(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return orders_jobs.approve_sales(t.api_requests, t.order_lines, t.products,
-                                     t.inventory).result
+    return _applied(spark, base, "order/approve", lambda r, t: orders_jobs.approve_sales(
+        r, t["order_lines"], t["products"], t["inventory"], t["inventory_log"]))
 
 
 def set_order_status(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return orders_jobs.set_order_status(t.api_requests, t.order_lines).result
+    return _applied(spark, base, "order/status", lambda r, t: orders_jobs.set_order_status(
+        r, t["order_lines"]))
 
 
 def attach_despatch_documents(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return orders_jobs.attach_despatch_documents(t.api_requests, t.order_lines).result
+    return _applied(spark, base, "despatch/upload", lambda r, t: orders_jobs.attach_despatch_documents(
+        r, t["order_lines"]))
 
 
 def apply_credit_payments(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return payment_jobs.apply_credit_payments(t.api_requests, t.bill_details,
-                                              t.payment_history).result
+    return _applied(spark, base, "credit/payment", lambda r, t: payment_jobs.apply_credit_payments(
+        r, t["bill_details"], t["payment_history"]))
 
 
 def apply_despatch_payments(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return payment_jobs.apply_despatch_payments(t.api_requests, t.order_lines,
-                                                t.payment_history).result
+    return _applied(spark, base, "despatch/payment", lambda r, t: payment_jobs.apply_despatch_payments(
+        r, t["order_lines"], t["payment_history"]))
 
 
 def post_stock_receipts(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return stock_jobs.post_stock_receipts(t.api_requests, t.products, t.inventory).result
+    return _applied(spark, base, "stock/receive", lambda r, t: stock_jobs.post_stock_receipts(
+        r, t["products"], t["inventory"], t["inventory_log"]))
 
 
 def register_incoming_stock(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return stock_jobs.register_incoming_stock(t.api_requests, t.staff_users, t.products,
-                                              t.incoming_stock).result
+    return _applied(spark, base, "stock/incoming", lambda r, t: stock_jobs.register_incoming_stock(
+        r, t["staff_users"], t["products"], t["incoming_stock"]))
 
 
 def allocate_stock_transfers(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return stock_jobs.allocate_stock_transfers(t.api_requests, t.products, t.inventory).result
+    return _applied(spark, base, "stock/transfer", lambda r, t: stock_jobs.allocate_stock_transfers(
+        r, t["products"], t["inventory"]))
 
 
 def mark_notifications_read(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return stock_jobs.mark_notifications_read(t.api_requests, t.inventory).result
+    return _applied(spark, base, "notification/read", lambda r, t: stock_jobs.mark_notifications_read(
+        r, t["inventory"]))
 
 
 def import_products(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.import_products(master_jobs.import_rows(t.api_requests), t.products).result
+    return _applied(spark, base, "product/import", lambda r, t: master_jobs.import_products(
+        master_jobs.import_rows(r), t["products"]))
 
 
 def import_customers(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.import_customers(t.api_requests, t.customers).result
+    return _applied(spark, base, "customer/add", lambda r, t: master_jobs.import_customers(
+        r, t["customers"]))
 
 
 def update_customers(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.update_customers(t.api_requests, t.customers).result
+    return _applied(spark, base, "customer/update", lambda r, t: master_jobs.update_customers(
+        r, t["customers"]))
 
 
 def upsert_branches(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.upsert_branches(t.api_requests, t.branches).result
+    return _applied(spark, base, "branch/save", lambda r, t: master_jobs.upsert_branches(
+        r, t["branches"]))
 
 
 def upsert_products(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.upsert_products(t.api_requests, t.products).result
+    return _applied(spark, base, "product/save", lambda r, t: master_jobs.upsert_products(
+        r, t["products"]))
 
 
 def upsert_staff_users(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.upsert_staff_users(t.api_requests, t.staff_users).result
+    return _applied(spark, base, "user/save", lambda r, t: master_jobs.upsert_staff_users(
+        r, t["staff_users"]))
 
 
 def apply_master_deletes(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return master_jobs.apply_master_deletes(t.api_requests, t.branches, t.customers,
-                                            t.products, t.staff_users).result
+    return _applied(spark, base, "master/delete", lambda r, t: master_jobs.apply_master_deletes(
+        r, t["branches"], t["customers"], t["products"], t["staff_users"]))
 
 
 def validate_request_log(spark: SparkSession, base: str) -> DataFrame:
-    return request_jobs.validate_request_log(Tables(spark, base).api_requests).result
+    """Judges the whole log; well-formed requests of each endpoint and refused ones are stored apart."""
+    store = JobStore(spark, base, _fresh_folder(spark, "jobs"))
+    return store.run("validate", store["api_requests"], lambda r, t: request_jobs.validate_request_log(r))
 
 
 # --- maintenance -----------------------------------------------------------
@@ -489,3 +496,13 @@ def customer_value_segments(spark: SparkSession, base: str) -> DataFrame:
 def stock_cover_days(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return stock.stock_cover_days(t.inventory, t.order_lines, t.products, "2025-03-31", 90)
+
+
+def cost_of_sales(spark: SparkSession, base: str) -> DataFrame:
+    return stock.cost_of_sales(Tables(spark, base).inventory_log)
+
+
+def transfer_receipts(spark: SparkSession, base: str) -> DataFrame:
+    store = JobStore(spark, base, _fresh_folder(spark, "jobs"))
+    return store.run("transfer receipts", store["transfer_arrivals"], lambda arrivals, t: stock_jobs.receive_transfers(
+        arrivals, t["inventory"], t["branches"]), key="arrival_id")

@@ -63,15 +63,24 @@ BODY_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# A double-quoted JSON string in strict syntax.
+JSON_STRING = r'"(?:[^"\\\x00-\x1F]|\\.)*"'
+
+
 def is_json_object(body) -> F.Column:
-    """True when the whole text is one JSON object in strict syntax.
+    """True when the whole text is one JSON object in strict syntax; a name may repeat in it.
 
-    The lenient readers stop after the first value; inside brackets, text
-    after it breaks the list or makes it longer.
+    The lenient readers stop after the first value: text after it makes a
+    list around the body longer, or hides what the list holds behind it.
+    They also take single quotes and raw control characters, which are left
+    over once all strict strings are gone.
     """
-    alone = F.concat(F.lit("["), F.col(body), F.lit("]"))
-    return (F.json_object_keys(body).isNotNull() & F.try_parse_json(alone).isNotNull()
-            & F.coalesce(F.json_array_length(alone) == 1, F.lit(False)))
+    def values(after: str) -> F.Column:
+        return F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit(after)))
+
+    strict = ~F.regexp_replace(body, JSON_STRING, "").rlike("[\"']")
+    return (F.json_object_keys(body).isNotNull() & strict & F.coalesce(values("]") == 1, F.lit(False))
+            & F.coalesce(values(",0]") == 2, F.lit(False)))
 
 
 def requests_for(api_requests: DataFrame, endpoint: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
@@ -51,6 +52,8 @@ SCHEMAS: dict[str, T.StructType] = {
         " created_by bigint, created_on ts, status string, active int, readable int,"
         " received_date date, ordered string, to_branch string, from_branch string,"
         " transfer_id string, transfer_no string, vehicle_no string, transfer_date ts"),
+    "transfer_arrivals": _schema(
+        "arrival_id bigint, inventory_id bigint, branch_id bigint, received_by bigint, received_at ts"),
     "inventory_log": _schema(
         "id bigint, inventory_id bigint, product_name string, product_id bigint,"
         " sku_code string, category string, purchase_price money, product_qty int,"
@@ -104,6 +107,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Rows in the declared column order and types of table ``name`` (missing columns null)."""
+    schema = SCHEMAS[name]
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None))
+                       .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Tables:
     """Lazy access to the stored tables under one base path: ``Tables(spark, p).orders``."""
 
