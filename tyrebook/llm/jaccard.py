@@ -204,13 +204,41 @@ def _number(key: str, parts: Column) -> Column:
     return F.pmod(F.xxhash64(key), parts).cast("int")
 
 
-def _around_centres(votes: DataFrame, part_size: int) -> DataFrame:
-    """Blocks ``(block, node)`` of nodes that share a tile with the same first node, which is in all of its blocks."""
+def _homes(votes: DataFrame, part_size: int) -> DataFrame:
+    """``(node, home, block)``: each node goes to a block of the first node that it shares most tiles with."""
     homes = votes.groupBy("node").agg(F.max_by("first", F.struct("tiles", "first")).alias("home"))
     parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("parts"))
-    own = homes.join(parts, "home").select(F.xxhash64("home", _number("node", F.col("parts"))).alias("block"), "node")
-    centres = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return own.union(centres.select(F.xxhash64("home", "part"), "home"))
+    return homes.join(parts, "home").select("node", "home", F.xxhash64("home", _number("node", F.col("parts"))).alias("block"))
+
+
+def _unsettled(members: DataFrame, known: DataFrame, homes: DataFrame) -> DataFrame:
+    """``(tile, node, first, component)`` of tiles that hold several components and were not wholly in one block before."""
+    rows = (members.join(known, "node", "left").join(homes, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+    other = F.col("node") != F.col("first")
+    tiles = rows.groupBy("tile", "first").agg(
+        F.min("component").alias("a"), F.max("component").alias("b"), F.min(F.when(other, F.col("block"))).alias("low"),
+        F.max(F.when(other, F.col("block"))).alias("high"), F.max(F.when(other, F.col("home"))).alias("centre"),
+        F.max(F.when(~other, F.col("block"))).alias("own"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
+    # A home is in all of its blocks, so it has met the nodes of each.
+    met = (F.col("low") == F.col("high")) & ((F.col("centre") == F.col("first")) | F.coalesce(F.col("own") == F.col("low"), F.lit(False)))
+    wanted = tiles.where((F.col("a") != F.col("b")) & ~met).groupBy("n", "nodes").agg(F.min("tile").alias("tile"))
+    return rows.join(wanted, "tile", "left_semi").select("tile", "node", "first", "component")
+
+
+def _last_blocks(open_: DataFrame, part_size: int) -> DataFrame:
+    """Blocks ``(block, node, component)`` for all pairs that share an unsettled tile.
+
+    Nodes that hang together over such tiles mostly share many of them.  They
+    are one block if they are few enough, and else one for each tile.
+    """
+    crowds = connected_components(open_.select("node", F.col("first").alias("other"))).withColumnRenamed("component", "crowd")
+    sizes = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("size"))
+    rows = open_.join(crowds, "node").join(sizes, "crowd")
+    few = F.col("size") <= part_size
+    return (rows.where(few).select(F.xxhash64("crowd").alias("block"), "node", "component").distinct()
+            .union(_between_components(rows.where(~few).select("tile", "node", "component"), part_size)))
 
 
 def _between_components(members: DataFrame, part_size: int) -> DataFrame:
@@ -257,15 +285,13 @@ def similar_sets(docs: DataFrame, words: int = 3, percent: int = 90, part_size:
 
     # Most pairs that link are found around one node of each crowd.
     votes = members.where("node <> first").groupBy("node", "first").agg(F.count(F.lit(1)).alias("tiles"))
-    near = _around_centres(votes, part_size).withColumn("component", F.col("node"))
+    homes = stored(_homes(votes, part_size), "homes")
+    near = homes.select("block", "node").union(homes.select("block", "home").distinct()).withColumn("component", F.col("node"))
     links = stored(_products(near, sets, percent), "links")
     known = connected_components(links)
     # What may still link lies in one tile, but in different components.
-    grouped = members.join(known, "node", "left").select("tile", "node", F.coalesce("component", "node").alias("component"))
-    open_ = (grouped.groupBy("tile").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("n"),
-                                         F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
-             .where("a <> b").groupBy("n", "nodes").agg(F.min("tile").alias("tile")))
-    more = stored(_products(_between_components(grouped.join(open_, "tile", "left_semi"), part_size), sets, percent), "more-links")
+    open_ = stored(_unsettled(members, known, homes), "unsettled-tiles")
+    more = stored(_products(_last_blocks(open_, part_size), sets, percent), "more-links")
     if not more.isEmpty():
         known = connected_components(links.union(more))
     classes = stored(distinct.join(known, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component")),
