@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tyrebook import runs
-from tyrebook.plans import listings, masters, receivables, sales, stock
+from tyrebook.plans import demand, listings, masters, receivables, sales, stock, supply
 
 CASES = [
     (runs.sales_by_party, sales.SALES_BY_PARTY_SQL),
@@ -57,6 +57,10 @@ CASES = [
     (runs.duplicate_customer_contacts, masters.DUPLICATE_CUSTOMER_CONTACTS_SQL),
     (runs.duplicate_product_codes, masters.DUPLICATE_PRODUCT_CODES_SQL),
     (runs.reporting_chains, masters.REPORTING_CHAINS_SQL),
+    (runs.customer_statements, receivables.CUSTOMER_STATEMENTS_SQL),
+    (runs.payment_reversals, receivables.PAYMENT_REVERSALS_SQL),
+    (runs.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (runs.plan_order_supply, supply.PLAN_ORDER_SUPPLY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 ORDERED = {"inventory_listing", "inventory_log_listing", "product_catalogue", "product_names",

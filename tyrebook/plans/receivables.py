@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tyrebook.functions.values import amount_or_zero, blank_if_null, strict, total
+from tyrebook.operators.ordering import running_totals
 from tyrebook.plans.filters import DateLike, as_date
 from tyrebook.plans.sqltext import amount
 
@@ -196,6 +197,51 @@ def customer_outstanding(orders: DataFrame, bills: DataFrame, payments: DataFram
                  F.count(F.when(F.col("billed") - F.col("paid") > 0, 1)).alias("open_invoices")))
 
 
+def customer_statements(orders: DataFrame, bills: DataFrame, payments: DataFrame) -> DataFrame:
+    """Statement of account: each day's bills and payments of an invoice, and the balance after them.
+
+    Covers invoices with a despatched line; an invoice belongs to the smallest
+    customer id among its lines, and those without one share an account.  The
+    last balance of an account is what ``customer_outstanding`` reports.
+    Running sums are split by day, so a large account is spread over tasks.
+    """
+    invoices = (orders.groupBy("invoice_no")
+                .agg(F.max((F.col("fulfilled") == 1).cast("int")).alias("despatched"), F.min("customer_id").alias("customer_id"))
+                .where(F.col("despatched") == 1).drop("despatched"))
+
+    def entries(rows: DataFrame, kind: str, invoice: str, amount: Column) -> DataFrame:
+        return (rows.groupBy(F.col(invoice).alias("invoice_no"), F.lit(kind).alias("kind"), F.to_date("created_on").alias("day"))
+                .agg(total(F.coalesce(F.sum(amount), _zero())).alias("amount")))
+
+    booked = (entries(bills, "bill", "invoice_no", F.col("total_amount"))
+              .unionByName(entries(payments, "payment", "bill_no", -F.col("paid_amount")))
+              .join(invoices, "invoice_no")
+              .withColumn("account", F.coalesce(F.col("customer_id").cast("string"), F.lit(""))))
+    return (running_totals(booked, ["account"], ["day", "kind", "invoice_no"], F.col("day"), ["amount"])
+            .select("customer_id", "invoice_no", "kind", "day", "amount", total(F.col("amount_run")).alias("balance")))
+
+
+def payment_reversals(payments: DataFrame, bills: DataFrame) -> DataFrame:
+    """Bills with a refund (a negative payment), or whose payments still exceed their total.
+
+    Bill numbers are compared without trailing blanks.  A number with several
+    bills has the total of its first one; one without a bill has no total, and
+    nothing to exceed.
+    """
+    paid, zero = F.col("paid_amount"), F.lit(0)
+    sums = (payments.groupBy(F.rtrim("bill_no").alias("bill_no"))
+            .agg(total(F.coalesce(F.sum(F.when(paid > 0, paid)), zero)).alias("paid"),
+                 total(F.coalesce(F.sum(F.when(paid < 0, -paid)), zero)).alias("refunded")))
+    totals = (bills.groupBy(F.rtrim("invoice_no").alias("bill_no"))
+              .agg(F.min(F.struct("created_on", "total_amount")).alias("first"))
+              .select("bill_no", F.col("first.total_amount").alias("total_amount")))
+    net = F.col("paid") - F.col("refunded")
+    over = F.when(F.col("total_amount").isNotNull(), F.greatest(net - F.col("total_amount"), zero))
+    return (sums.join(totals, "bill_no", "left")
+            .select("bill_no", "total_amount", "paid", "refunded", total(net).alias("net_paid"), total(over).alias("overpaid"))
+            .where((F.col("refunded") > 0) | (F.col("overpaid") > 0)))
+
+
 AGE_BUCKETS = [(30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180")]
 OLDEST_BUCKET = "181+"
 
@@ -355,3 +401,30 @@ select strftime(created_on, '%Y-%m') as month,
   count(*) filter (where paid_amount < 0) as refunds
 from payment_history group by 1, 2
 """
+
+CUSTOMER_STATEMENTS_SQL = """
+with inv as (
+  select invoice_no, min(customer_id) as customer_id from order_lines group by 1 having bool_or(fulfilled = 1)),
+e as (
+  select invoice_no, 'bill' as kind, cast(created_on as date) as day, sum(coalesce(total_amount, 0)) as amount
+  from bill_details group by 1, 2, 3
+  union all
+  select bill_no, 'payment', cast(created_on as date), -sum(coalesce(paid_amount, 0)) from payment_history group by 1, 2, 3)
+select inv.customer_id, e.invoice_no, kind, day, amount,
+  sum(amount) over (partition by inv.customer_id order by day, kind, e.invoice_no) as balance
+from e join inv on inv.invoice_no = e.invoice_no
+"""
+
+PAYMENT_REVERSALS_SQL = """
+with p as (
+  select rtrim(bill_no, ' ') as bill_no, coalesce(sum(paid_amount) filter (paid_amount > 0), 0) as paid,
+    coalesce(-sum(paid_amount) filter (paid_amount < 0), 0) as refunded
+  from payment_history group by 1),
+b as (
+  select distinct on (bill_no) rtrim(invoice_no, ' ') as bill_no, total_amount
+  from bill_details order by 1, created_on, total_amount)
+select p.bill_no, total_amount, paid, refunded, paid - refunded as net_paid,
+  case when total_amount is not null then greatest(paid - refunded - total_amount, 0) end as overpaid
+from p left join b on b.bill_no = p.bill_no
+where refunded > 0 or paid - refunded > total_amount
+"""

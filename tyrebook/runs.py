@@ -23,7 +23,7 @@ from tyrebook.jobs import requests as request_jobs
 from tyrebook.jobs import stock as stock_jobs
 from tyrebook.jobs.common import JobResult
 from tyrebook.jobs.store import JobStore
-from tyrebook.plans import approx, dashboard, listings, masters, receivables, sales, stock
+from tyrebook.plans import approx, dashboard, demand, listings, masters, receivables, sales, stock, supply
 from tyrebook.session import shared_folder
 from tyrebook.sources.tables import Tables, stream_table
 from tyrebook.streaming import streams
@@ -506,3 +506,33 @@ def transfer_receipts(spark: SparkSession, base: str) -> DataFrame:
     store = JobStore(spark, base, _fresh_folder(spark, "jobs"))
     return store.run("transfer receipts", store["transfer_arrivals"], lambda arrivals, t: stock_jobs.receive_transfers(
         arrivals, t["inventory"], t["branches"]), key="arrival_id")
+
+
+# --- accounts and supply planning ------------------------------------------
+
+def customer_statements(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.customer_statements(t.order_lines, t.bill_details, t.payment_history)
+
+
+def payment_reversals(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return receivables.payment_reversals(t.payment_history, t.bill_details)
+
+
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    return demand.products_bought_together(Tables(spark, base).order_lines)
+
+
+def forecast_product_demand(spark: SparkSession, base: str) -> DataFrame:
+    return demand.forecast_product_demand(Tables(spark, base).order_lines, "2025-04-01")
+
+
+def plan_order_supply(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return supply.plan_order_supply(t.order_lines, t.inventory)
+
+
+def propose_stock_transfers(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return supply.propose_stock_transfers(t.inventory, t.order_lines, "2025-01-01", "2025-03-31")
