@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, duck
 from tyrebook import runs
+from tyrebook.jobs import facts
 from tyrebook.plans import demand, listings, masters, receivables, sales, stock, supply
+from tyrebook.streaming import streams
 
 CASES = [
     (runs.sales_by_party, sales.SALES_BY_PARTY_SQL),
@@ -61,6 +63,8 @@ CASES = [
     (runs.payment_reversals, receivables.PAYMENT_REVERSALS_SQL),
     (runs.products_bought_together, demand.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (runs.plan_order_supply, supply.PLAN_ORDER_SUPPLY_SQL),
+    (runs.build_sales_facts, facts.SALES_FACTS_SQL),
+    (runs.stream_validated_requests, streams.VALIDATED_REQUESTS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 ORDERED = {"inventory_listing", "inventory_log_listing", "product_catalogue", "product_names",
@@ -147,3 +151,11 @@ def test_customer_value_scores_follow_the_measures(spark, data_root, base_name):
         scores = [getattr(r, score) for r in ordered]
         assert all(1 <= x <= 4 for x in scores)
         assert scores == sorted(scores, reverse=not higher)
+
+
+def test_period_defaults_to_the_last_month(spark):
+    lines = spark.sql("""
+        select 'C' as customer_name, 1 as fulfilled, q as quantity, cast(current_date() - d as timestamp_ntz) as created_on
+        from values (1, 0), (2, 20), (4, 40), (8, -2) as t(q, d)""")
+    assert sales.sales_by_party(lines).first().total_qty == 3
+    assert sales.sales_by_party(lines, date_from="2020-01-01").first().total_qty == 7

@@ -190,9 +190,9 @@ def test_incremental_validation_equals_batch(spark, sf001, scratch):
     later = F.col("request_id") % 3 == 0
     log.where(~later).write.mode("overwrite").parquet(os.path.join(source, "part=1"))
     stream = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(source + "/*")
-    streams.stream_validated_requests(stream, state)
+    streams.stream_request_verdicts(stream, state)
     log.where(later).write.mode("overwrite").parquet(os.path.join(source, "part=2"))
-    final = streams.stream_validated_requests(stream, state)
+    final = streams.stream_request_verdicts(stream, state)
     assert _sorted(final) == sorted(
         (tuple(_norm(v) for v in r) for r in duck(sf001).execute(VALIDATE_REQUEST_LOG_SQL)
          .fetchall()), key=repr)
@@ -212,3 +212,18 @@ def test_job_outputs_rewrite_identically(spark, sf001, scratch):
     again = {k: spark.read.parquet(v).count() for k, v in job.write(target, batch).items()}
     assert first == again
     assert first["payment_history"] == job.result.where("accepted").count()
+
+
+def test_validated_requests_go_on_after_a_stop(spark, scratch):
+    source, state = os.path.join(scratch, "arriving"), os.path.join(scratch, "validated")
+    # made-up bodies, most of them deliberately malformed
+    bodies = ['{"a": 1}', ' {} ', '{"a": 1} x', '{"a": 1}{"b": 2}', '[1]', 'null', '7', "{'a': 1}", '{"a": ', '', '{"a": 1}']
+    log = spark.createDataFrame([(i, "order/status", 1, None, b) for i, b in enumerate(bodies)], SCHEMAS["api_requests"])
+    stream = spark.readStream.schema(SCHEMAS["api_requests"]).parquet(source + "/*")
+    log.where("request_id < 5").write.parquet(f"{source}/part=1")
+    assert {r.request_id for r in streams.stream_validated_requests(stream, state).collect()} == {0, 1}
+    log.where("request_id >= 5").write.parquet(f"{source}/part=2")
+    for _ in range(2):
+        assert sorted(r.request_id for r in streams.stream_validated_requests(stream, state).collect()) == [0, 1, 10]
+    refused = streams.stored_requests(spark, f"{state}/requests").where("not valid").collect()
+    assert sorted(r.request_id for r in refused) == list(range(2, 10)) and {r.reason for r in refused} == {"bad json"}

@@ -12,6 +12,7 @@ from tyrebook.functions.values import (app_trim, is_blank, leading_decimal, lead
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.orders import last_request_per
 from tyrebook.jobs.stock import new_ids
+from tyrebook.operators.components import connected_components
 from tyrebook.operators.ordering import first_by, running_totals
 from tyrebook.operators.settle import settle
 from tyrebook.session import cut_lineage
@@ -384,3 +385,43 @@ def apply_master_deletes(api_requests: DataFrame, branches: DataFrame, customers
 
 __all__ = ["import_rows", "import_products", "import_customers", "update_customers",
            "upsert_branches", "upsert_products", "upsert_staff_users", "apply_master_deletes"]
+
+
+def same_customers(customers: DataFrame) -> DataFrame:
+    """(customer_id, master_id): the smallest id among all records of the same customer.
+
+    Records that share an e-mail address (ignoring case) or a phone number are
+    one customer, and so are chains of such records.  Every record is linked
+    to the smallest one with its value only, so a number that very many
+    records share gives one link for each, not one for each pair.
+    """
+    values = (customers.select("customer_id", F.explode(F.array(
+        F.struct(F.lit("email").alias("kind"), F.lower(F.trim("email_id")).alias("value")),
+        F.struct(F.lit("phone").alias("kind"), F.trim("phone").alias("value")))).alias("c"))
+        .select("customer_id", "c.*").where(F.col("value") != ""))
+    first = values.groupBy("kind", "value").agg(F.min("customer_id").alias("other"))
+    links = values.join(first, ["kind", "value"]).select(F.col("customer_id").alias("node"), "other")
+    groups = connected_components(links).withColumnRenamed("node", "customer_id")
+    return (customers.select("customer_id").distinct().join(groups, "customer_id", "left")
+            .select("customer_id", F.coalesce("component", "customer_id").alias("master_id")))
+
+
+def merge_duplicate_customers(customers: DataFrame, order_lines: DataFrame) -> JobResult:
+    """Keep one record per customer, under the group's smallest id, and move order lines to it.
+
+    The result has, for every record, the one that stays, the number of
+    records in its group and its own order lines before the merge.  Lines
+    without a customer id, or with one that no record has, stay as they are.
+    """
+    masters = cut_lineage(same_customers(customers))
+    sizes = (customers.select("customer_id").join(masters, "customer_id")
+             .groupBy("master_id").agg(F.count(F.lit(1)).alias("group_size")))
+    lines = order_lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    result = (customers.select("customer_id").join(masters, "customer_id").join(sizes, "master_id")
+              .join(lines, "customer_id", "left")
+              .select("customer_id", "master_id", "group_size", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+    merged = masters.where(F.col("customer_id") != F.col("master_id"))
+    moved = (order_lines.join(merged, "customer_id").withColumn("customer_id", F.col("master_id"))
+             .select(*order_lines.columns))
+    return JobResult(result, deltas={"customers": Delta("customer_id", merged, customers.limit(0)),
+                                     "order_lines": Delta("customer_id", merged, moved)})

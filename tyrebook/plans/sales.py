@@ -22,14 +22,17 @@ PERIOD = ("2024-04-01", "2025-03-31")
 
 
 def _sold_in(orders: DataFrame, date_from: DateLike, date_to: DateLike) -> DataFrame:
-    """Approved lines (fulfilled = 1) whose creation day lies in the period."""
-    lo, hi = as_date(date_from), as_date(date_to)
-    return orders.where((F.col("fulfilled") == 1)
-                        & F.to_date("created_on").between(F.lit(lo), F.lit(hi)))
+    """Approved lines (fulfilled = 1) whose creation day lies in the period.
+
+    A period without a start begins a month ago, one without an end ends today.
+    """
+    lo = F.add_months(F.current_date(), -1) if date_from is None else F.lit(as_date(date_from))
+    hi = F.current_date() if date_to is None else F.lit(as_date(date_to))
+    return orders.where((F.col("fulfilled") == 1) & F.to_date("created_on").between(lo, hi))
 
 
-def sales_by_party(orders: DataFrame, date_from: DateLike = PERIOD[0],
-                   date_to: DateLike = PERIOD[1]) -> DataFrame:
+def sales_by_party(orders: DataFrame, date_from: DateLike = None,
+                   date_to: DateLike = None) -> DataFrame:
     """Quantity sold per customer over a period, with the last sale date."""
     return (_sold_in(orders, date_from, date_to)
             .groupBy("customer_name")
@@ -39,8 +42,8 @@ def sales_by_party(orders: DataFrame, date_from: DateLike = PERIOD[0],
             .orderBy(F.desc_nulls_last("total_qty"), "customer_name"))
 
 
-def sales_by_product(orders: DataFrame, date_from: DateLike = PERIOD[0],
-                     date_to: DateLike = PERIOD[1]) -> DataFrame:
+def sales_by_product(orders: DataFrame, date_from: DateLike = None,
+                     date_to: DateLike = None) -> DataFrame:
     """Quantity sold per product name over a period."""
     return (_sold_in(orders, date_from, date_to)
             .groupBy("product_name")
@@ -48,8 +51,8 @@ def sales_by_product(orders: DataFrame, date_from: DateLike = PERIOD[0],
             .orderBy(F.desc_nulls_last("total_qty"), "product_name"))
 
 
-def party_details(orders: DataFrame, party: str, date_from: DateLike = PERIOD[0],
-                  date_to: DateLike = PERIOD[1]) -> DataFrame:
+def party_details(orders: DataFrame, party: str, date_from: DateLike = None,
+                  date_to: DateLike = None) -> DataFrame:
     """Sold lines of customers whose trimmed name contains the trimmed party text."""
     text = party.strip(" ")
     return (_sold_in(orders, date_from, date_to)
@@ -59,8 +62,8 @@ def party_details(orders: DataFrame, party: str, date_from: DateLike = PERIOD[0]
                     F.col("invoice_no").alias("order_no"), "address"))
 
 
-def product_sales_details(orders: DataFrame, product: str, date_from: DateLike = PERIOD[0],
-                          date_to: DateLike = PERIOD[1]) -> DataFrame:
+def product_sales_details(orders: DataFrame, product: str, date_from: DateLike = None,
+                          date_to: DateLike = None) -> DataFrame:
     """Sold lines of one product (exact name) over a period; a blank product is refused."""
     if product is None or product.strip() == "":
         raise ValueError("a product name is required")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tyrebook.jobs import maintenance, replay
+from tyrebook.jobs import facts, maintenance, replay
 from tyrebook.jobs import masters as master_jobs
 from tyrebook.jobs import orders as orders_jobs
 from tyrebook.jobs import payments as payment_jobs
@@ -84,20 +84,20 @@ def order_customers(spark: SparkSession, base: str) -> DataFrame:
 # --- sales -----------------------------------------------------------------
 
 def sales_by_party(spark: SparkSession, base: str) -> DataFrame:
-    return sales.sales_by_party(Tables(spark, base).order_lines)
+    return sales.sales_by_party(Tables(spark, base).order_lines, *sales.PERIOD)
 
 
 def sales_by_product(spark: SparkSession, base: str) -> DataFrame:
-    return sales.sales_by_product(Tables(spark, base).order_lines)
+    return sales.sales_by_product(Tables(spark, base).order_lines, *sales.PERIOD)
 
 
 def party_details(spark: SparkSession, base: str) -> DataFrame:
-    return sales.party_details(Tables(spark, base).order_lines, " Roadlines ")
+    return sales.party_details(Tables(spark, base).order_lines, " Roadlines ", *sales.PERIOD)
 
 
 def product_sales_details(spark: SparkSession, base: str) -> DataFrame:
     return sales.product_sales_details(Tables(spark, base).order_lines,
-                                       "Roadmax HL Milestar 295/80R22.5 18PR")
+                                       "Roadmax HL Milestar 295/80R22.5 18PR", *sales.PERIOD)
 
 
 def orders_in_progress(spark: SparkSession, base: str) -> DataFrame:
@@ -508,6 +508,22 @@ def transfer_receipts(spark: SparkSession, base: str) -> DataFrame:
         arrivals, t["inventory"], t["branches"]), key="arrival_id")
 
 
+def merge_duplicate_customers(spark: SparkSession, base: str) -> DataFrame:
+    store = JobStore(spark, base, _fresh_folder(spark, "jobs"))
+    return store.run("merge customers", store["customers"], lambda _, t: master_jobs.merge_duplicate_customers(
+        t["customers"], t["order_lines"]), key="customer_id")
+
+
+def build_sales_facts(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return facts.build_sales_facts(t.order_lines, t.customers, t.products, t.branches, _fresh_folder(spark, "sales_facts"))
+
+
+def stream_validated_requests(spark: SparkSession, base: str) -> DataFrame:
+    return streams.stream_validated_requests(
+        stream_table(spark, base, "api_requests"), _fresh_folder(spark, "streams/validated_requests"))
+
+
 # --- accounts and supply planning ------------------------------------------
 
 def customer_statements(spark: SparkSession, base: str) -> DataFrame:
