@@ -296,7 +296,7 @@ def test_conversations_round_trip(spark):
     for row in windows.where("conv_id = 1").collect():
         read = chat.read_turns(row.text)
         assert read[0] == ("system", rows[0][3])
-        assert sum(len(plain.encode(t).ids) + chat.MARKS for _, t in read) <= 600
+        assert len(plain.encode(row.text, add_special_tokens=False).ids) <= 600
     assert chat.conversation_digests(chat.training_windows(turns.limit(0), queries.tokenizer_file("byte_bpe_50k.json"))).collect() == []
 
 

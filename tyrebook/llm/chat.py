@@ -26,8 +26,6 @@ START, MIDDLE, END = "<s>", "\n", "</s>"
 _CONTROL = re.compile(r"\\|(?<=<)(?=/?s>)|(?<=\[)(?=/?INST\])|(?<=<)(?=</?SYS>>|\|)")
 _ESCAPED = re.compile(r"\\(.?)", re.DOTALL)
 _TURN = re.compile(r"<s>([^\n]*)\n(.*?)</s>", re.DOTALL)
-#: Tokens that the marks around a turn take.
-MARKS = 4
 WINDOW = pa.schema([("conv_id", pa.int64()), ("window", pa.int64()), ("text", pa.string()), ("repeated", pa.int32()),
                     ("loss", pa.list_(pa.list_(pa.int32())))])
 DIGEST = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
@@ -52,13 +50,17 @@ def _plain_role(role: str) -> str:
     return unescape(role.replace("\\\x00", "\n"))
 
 
+def _opening(role: str) -> str:
+    return f"{START}{_role(role)}{MIDDLE}"
+
+
 def _formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for conv_id, window, turns in zip(*(c.to_pylist() for c in batch.columns)):
             text, loss = "", []
             for turn in turns:
-                text += f"{START}{_role(turn['role'])}{MIDDLE}"
+                text += _opening(turn["role"])
                 own = escape(turn["text"])
                 if turn["role"] == "assistant" and not turn["again"]:
                     loss.append([len(text), len(text) + len(own)])
@@ -72,7 +74,8 @@ def training_windows(conversations: DataFrame, tokenizer_path: str, budget: int
     """``conv_id``, ``window`` (in order), ``text``, ``repeated`` (leading turns that are context only)
     and ``loss`` (character spans of the text that training learns from).
 
-    A window holds at most ``budget`` tokens, the system turn and up to
+    A window holds at most ``budget`` tokens as written, with its marks and
+    escapes, the system turn and up to
     ``history`` tokens of earlier turns included, unless one turn alone or the
     system turn takes more: turns are never cut.  Turns go in the order of
     ``turn`` (nulls first), then role and text; repeated rows are turns of
@@ -80,15 +83,16 @@ def training_windows(conversations: DataFrame, tokenizer_path: str, budget: int
     conv_id form one conversation.
     """
     @F.arrow_udf("long")
-    def tokens(texts: pa.Array) -> pa.Array:
+    def tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
         encoder = text_encoder(tokenizer_path)
-        return pa.array([len(encoder.encode(t.as_py())) // 4 + MARKS for t in texts], pa.int64())
+        return pa.array([len(encoder.encode(_opening(role.as_py()) + escape(text.as_py()) + END)) // 4
+                         for role, text in zip(roles, texts)], pa.int64())
 
     # Joins below need a value where the id is null; has_id tells such rows from a real 0.
     turns = conversations.select(F.col("conv_id").isNotNull().alias("has_id"), F.coalesce(F.col("conv_id").cast("long"), F.lit(0)).alias("conv_id"),
                                  F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"),
                                  F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = stored(turns.withColumn("tokens", tokens("text")).withColumn("place", F.lit(1)), "turns")
+    counted = stored(turns.withColumn("tokens", tokens("role", "text")).withColumn("place", F.lit(1)), "turns")
     conv = ["has_id", "conv_id"]
     placed = stored(running_totals(counted, conv, ["turn", "role", "text"], F.floor(F.col("turn") / 256),
                                    ["tokens", "place"]).drop("place"), "placed-turns")
