@@ -47,6 +47,19 @@ def test_summary_merge_is_idempotent_and_equals_recount(spark, sf001, scratch):
     assert before == _sorted(maintenance.daily_sales(orders))
 
 
+def test_merge_of_one_day_replaces_one_month(spark, sf0001, scratch):
+    orders = read_table(spark, sf0001, "order_lines")
+    path = os.path.join(scratch, "summary-by-month")
+    summary = maintenance.DailySalesSummary(spark, path)
+    one_day = F.to_date("created_on") == F.lit("2024-05-17").cast("date")
+    assert summary.merge(orders.where(~one_day), "most")
+    os.makedirs(f"{path}/merges/n=2/_temporary")  # what a stopped merge leaves
+    late = orders.where(one_day).unionByName(orders.limit(1).withColumn("created_on", F.lit("2024-05-17").cast("timestamp_ntz")))
+    assert summary.merge(late, "late")
+    assert [len(done.months) for done in summary.merges()] == [24, 1]
+    assert _sorted(summary.table()) == _sorted(maintenance.daily_sales(orders.where(~one_day).unionByName(late)))
+
+
 def test_stream_restart_counts_new_files_once(spark, sf001, scratch):
     source = os.path.join(scratch, "stream-source")
     state = os.path.join(scratch, "stream-state")

@@ -1,20 +1,23 @@
 """Table maintenance: a merged daily sales summary and a month-partitioned export.
 
-Both keep reruns harmless.  The summary is stored in numbered versions with
-the list of batches already merged; a batch already in the list changes
-nothing, and a version only counts once its commit marker is written, so a
-stop in the middle of a merge leaves the previous version current.  The
-export overwrites only the month partitions present in its input.
+Both keep reruns harmless.  A merge into the summary writes new versions of the
+months that its lines touch and one small record, last, that makes them count;
+a batch merged before changes nothing, and a stop in the middle leaves the
+summary as it was.  The export overwrites only the month partitions present in
+its input.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tyrebook.functions.values import amount_or_zero, month_of, total
+from tyrebook.session import cut_lineage
 
 SUMMARY_KEYS = ["day", "product_code"]
 SUMMARY_SCHEMA = T.StructType([
@@ -24,7 +27,7 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("qty", T.LongType()),
     T.StructField("sales", T.DecimalType(38, 2)),
 ])
-APPLIED_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType())])
+MERGE_RECORD = "n int, batch string, path string, months array<string>"
 COMMIT_MARKER = "committed"
 
 
@@ -37,14 +40,9 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 
 def merge_summaries(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-key figures to the current summary; untouched keys stay as they are."""
-    zero = F.lit(0)
-    j = current.alias("c").join(batch.alias("b"), SUMMARY_KEYS, "full")
-    return j.select(*SUMMARY_KEYS,
-                    (F.coalesce("c.lines", zero) + F.coalesce("b.lines", zero)).alias("lines"),
-                    (F.coalesce("c.qty", zero) + F.coalesce("b.qty", zero)).cast("bigint")
-                    .alias("qty"),
-                    total(F.coalesce("c.sales", zero) + F.coalesce("b.sales", zero)).alias("sales"))
+    """Add a batch's per-key figures to the current summary; a null key is a key like any other."""
+    return (current.unionByName(batch).groupBy(*SUMMARY_KEYS)
+            .agg(F.sum("lines").alias("lines"), F.sum("qty").alias("qty"), total(F.sum("sales")).alias("sales")))
 
 
 COMMIT_SCHEMA = T.StructType([T.StructField("committed_at", T.TimestampNTZType())])
@@ -56,68 +54,63 @@ def commit(spark: SparkSession, version_path: str) -> None:
      .write.mode("overwrite").parquet(f"{version_path}/{COMMIT_MARKER}"))
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the version folders ``root/v=N`` whose commit record exists."""
-    try:
-        schema = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("v", T.IntegerType())])
-        found = spark.read.schema(schema).option("basePath", root).parquet(
-            f"{root}/v=*/{COMMIT_MARKER}")
-        return sorted(r[0] for r in found.select("v").distinct().collect())
-    except AnalysisException:
-        return []
-
-
 class DailySalesSummary:
-    """A daily product sales summary table kept current by merging batches of order lines."""
+    """A daily product sales summary kept current by merging batches of order lines.
+
+    One writer at a time: merges are numbered in their order.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v}"
-
-    def current(self) -> tuple[int, DataFrame, DataFrame]:
-        versions = committed_versions(self.spark, self.path)
-        if not versions:
-            empty = self.spark.createDataFrame([], SUMMARY_SCHEMA)
-            return 0, empty, self.spark.createDataFrame([], APPLIED_SCHEMA)
-        v = versions[-1]
-        base = self._version_path(v)
-        return (v, self.spark.read.schema(SUMMARY_SCHEMA).parquet(f"{base}/summary"),
-                self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{base}/applied"))
+    def merges(self) -> list[Row]:
+        """The records of all finished merges, oldest first."""
+        try:
+            return self.spark.read.schema(MERGE_RECORD).parquet(f"{self.path}/merges/n=*").orderBy("n").collect()
+        except AnalysisException:
+            return []
+
+    def _months(self, merges: list[Row], wanted: set[str] | None = None) -> DataFrame:
+        """The newest version of every month, or of the wanted ones."""
+        newest = {month: f"{done.path}/month={month}" for done in merges for month in done.months}
+        paths = [path for month, path in newest.items() if wanted is None or month in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(*paths)
 
     def table(self) -> DataFrame:
-        return self.current()[1]
+        return self._months(self.merges())
 
     def merge(self, lines: DataFrame, batch_id: str) -> bool:
         """Merge one batch of order lines; returns False when the batch was merged before."""
-        v, summary, applied = self.current()
-        if not applied.where(F.col("batch_id") == batch_id).isEmpty():
+        before = self.merges()
+        if any(done.batch == batch_id for done in before):
             return False
-        merged = merge_summaries(summary, daily_sales(lines))
-        target = self._version_path(v + 1)
-        merged.write.mode("overwrite").parquet(f"{target}/summary")
-        (applied.unionByName(self.spark.createDataFrame([(batch_id,)], APPLIED_SCHEMA))
-         .write.mode("overwrite").parquet(f"{target}/applied"))
-        commit(self.spark, target)
+        month = F.coalesce(month_of("day"), F.lit("none"))
+        batch = cut_lineage(daily_sales(lines))
+        touched = sorted(r[0] for r in batch.select(month).distinct().collect())
+        path = f"{self.path}/months/{uuid.uuid4().hex}"
+        (merge_summaries(self._months(before, set(touched)), batch).withColumn("month", month)
+         .hint("rebalance", "month").write.partitionBy("month").parquet(path))
+        n = max((done.n for done in before), default=0) + 1
+        # Appending passes over what a stopped write of the same record may have left.
+        (self.spark.createDataFrame([(n, batch_id, path, touched)], MERGE_RECORD).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/merges/n={n}"))
         return True
 
 
-def export_monthly_order_partitions(orders: DataFrame, target: str, writers_per_month: int = 16,
-                                    max_rows_per_file: int = 5_000_000) -> DataFrame:
+def export_monthly_order_partitions(orders: DataFrame, target: str, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write order lines partitioned by month and report what each written partition holds.
 
     Only the month partitions present in ``orders`` are replaced (dynamic
     partition overwrite); the report is read back from the written table.
-    Each month is spread over ``writers_per_month`` tasks by a hash of the
-    invoice (a busy month is not written by one task) and files are capped
-    at ``max_rows_per_file`` rows.
+    Adaptive execution gives a month as many writing tasks as its size asks
+    for, and files are capped at ``max_rows_per_file`` rows.
     """
     spark = orders.sparkSession
-    spread = F.pmod(F.xxhash64("invoice_no"), F.lit(writers_per_month))
     (orders.withColumn("month", month_of("created_on"))
-     .repartition(F.col("month"), spread)
+     .hint("rebalance", "month")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_rows_per_file)
      .partitionBy("month").parquet(target))

@@ -94,5 +94,6 @@ class JobStore:
             F.max(F.col(number).try_cast("decimal(38,0)"))).first()[0] for number, table in changes.issues.items()}
         n = max((c.n for c in before), default=0) + 1
         record = (n, job, batch, path, list(changes.appends), {k: d.key for k, d in changes.deltas.items()}, issued)
-        self.spark.createDataFrame([record], COMMIT).coalesce(1).write.parquet(f"{self.root}/commits/n={n}")
+        # Appending passes over what a stopped write of the same record may have left.
+        self.spark.createDataFrame([record], COMMIT).coalesce(1).write.mode("append").parquet(f"{self.root}/commits/n={n}")
         return self.spark.read.schema(changes.result.schema).parquet(f"{path}/result")

@@ -9,6 +9,7 @@ report (the screens' defaults).  Parameterised versions live in
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -440,13 +441,17 @@ def merge_daily_sales_summary(spark: SparkSession, base: str) -> DataFrame:
     recount.
     """
     lines = Tables(spark, base).order_lines
-    quarter = F.concat(F.year("created_on").cast("string"), F.lit("-H"),
-                       F.when(F.month("created_on") <= 6, "1").otherwise("2"))
-    quarters = [r[0] for r in lines.select(quarter.alias("q")).distinct()
-                .orderBy(F.desc("q")).collect()]
+    half = (F.year("created_on").alias("year"), (F.month("created_on") > 6).alias("second"))
+    halves = [tuple(r) for r in lines.where("created_on is not null").select(*half).distinct()
+              .orderBy(F.desc("year"), F.desc("second")).collect()]
     summary = maintenance.DailySalesSummary(spark, _fresh_folder(spark, "daily_sales_summary"))
-    for q in quarters + quarters[:1]:
-        summary.merge(lines.where(quarter == q), f"half-{q}")
+    for year, second in halves + halves[:1]:
+        start = dt.datetime(year, 7 if second else 1, 1)
+        end = dt.datetime(year + second, 1 if second else 7, 1)
+        # A range of the stored column lets the scan skip what lies outside it.
+        arrived = lines.where((F.col("created_on") >= F.lit(start).cast("timestamp_ntz"))
+                              & (F.col("created_on") < F.lit(end).cast("timestamp_ntz")))
+        summary.merge(arrived, f"{year}-{2 if second else 1}")
     return summary.table()
 
 
