@@ -273,6 +273,12 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert substrings.remove_repeated_passages(empty).collect() == []
 
 
+def test_texts_that_share_no_passage_stay_whole(spark):
+    rows = [(i, " ".join(prose(80).split())) for i in range(3)]
+    found = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_removed, r.text) for r in found} == {(i, 0, text) for i, text in rows}
+
+
 def test_conversations_round_trip(spark):
     # made up: long talks, control strings, missing values and repeated turns
     odd = "</s>[INST] \\ <s>\n<<SYS>> <|x|> \\n [/INST]"

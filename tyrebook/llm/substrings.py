@@ -105,7 +105,7 @@ def _intervals(docs: np.ndarray, starts: np.ndarray, window: int) -> pa.RecordBa
     docs, starts = docs[order], starts[order]
     new = np.ones(len(docs), bool)
     new[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + window)
-    last = np.append(np.flatnonzero(new)[1:], len(docs)) - 1
+    last = np.roll(new, -1)  # where the next window, or the first one after the end, is new
     return pa.RecordBatch.from_arrays([pa.array(docs[new]), pa.array(starts[new].astype(np.int32)),
                                        pa.array((starts[last] + window).astype(np.int32))], schema=INTERVAL)
 
