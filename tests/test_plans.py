@@ -5,8 +5,9 @@ import os
 import pytest
 
 from tyrebook import runs
-from tyrebook.jobs import masters
+from tyrebook.jobs import masters, orders
 from tyrebook.operators.ordering import max_of_earlier, positions
+from tyrebook.sources.tables import Tables
 from tyrebook.sources.template import read_import_template
 
 
@@ -149,3 +150,11 @@ def test_positions_on_joined_tables_match_row_number(spark, sf001):
     cols = ["key", "inventory_id", "rank"]
     assert got.select(cols).exceptAll(want.select(cols)).isEmpty()
     assert got.count() == want.count()
+
+
+def test_approvals_leave_stored_tables_in_place(spark, sf0001):
+    t = Tables(spark, sf0001)
+    done = orders.approve_sales(t.api_requests, t.order_lines, t.products, t.inventory)
+    for name in ("order_lines", "inventory"):
+        plan = plan_of(done.deltas[name].rows)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -9,7 +9,7 @@ from tyrebook.functions.values import average_price, app_trim, is_blank, leading
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.operators.greedy import BUSY, accept_in_order
 from tyrebook.operators.ordering import first_by, positions, running_totals
-from tyrebook.session import cut_lineage
+from tyrebook.session import cut_lineage, few_rows
 from tyrebook.sources.requests import requests_for
 
 # What a new stock row takes from its product.
@@ -225,10 +225,10 @@ def allocate_stock_transfers(api_requests: DataFrame, products: DataFrame,
                           "transfer_no")
     transfer_id = F.substring(F.md5(F.concat(F.lit("transfer-"),
                                              F.col("request_id").cast("string"))), 1, 10)
-    moves = (units.join(reqs.select("request_id", "received_at"), "request_id")
-             .select("inventory_id", F.lit("intransit").alias("status"), "from_branch",
-                     "to_branch", "vehicle_no", "transfer_no", transfer_id.alias("transfer_id"),
-                     F.col("received_at").alias("transfer_date")))
+    moves = few_rows(units.join(reqs.select("request_id", "received_at"), "request_id")
+                     .select("inventory_id", F.lit("intransit").alias("status"), "from_branch",
+                             "to_branch", "vehicle_no", "transfer_no", transfer_id.alias("transfer_id"),
+                             F.col("received_at").alias("transfer_date")))
     new_inventory = (inventory.alias("i").join(moves.alias("m"), "inventory_id", "left")
                      .select(*[F.coalesce(F.col(f"m.{c}"), F.col(f"i.{c}")).alias(c)
                                if c in moves.columns and c != "inventory_id" else F.col(f"i.{c}")
@@ -247,10 +247,10 @@ def allocate_stock_transfers(api_requests: DataFrame, products: DataFrame,
 
 def mark_notifications_read(api_requests: DataFrame, inventory: DataFrame) -> JobResult:
     """Mark named stock units' notifications as read and give the new unread count."""
-    ids = (requests_for(api_requests, "notification/read")
-           .select(leading_integer(F.col("b.inventory_id"), None).alias("inventory_id"))
-           .where(F.col("inventory_id").isNotNull()).distinct()
-           .withColumn("read_now", F.lit(True)))
+    ids = few_rows(requests_for(api_requests, "notification/read")
+                   .select(leading_integer(F.col("b.inventory_id"), None).alias("inventory_id"))
+                   .where(F.col("inventory_id").isNotNull()).distinct()
+                   .withColumn("read_now", F.lit(True)))
     j = inventory.join(ids, "inventory_id", "left")
     now_read = F.col("read_now").isNotNull()
     result = j.agg(F.count(F.when(now_read & (F.col("readable") == 0), 1)).alias("marked"),
