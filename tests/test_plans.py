@@ -5,8 +5,9 @@ import os
 import pytest
 
 from tyrebook import runs
-from tyrebook.jobs import masters, orders
+from tyrebook.jobs import masters, orders, replay
 from tyrebook.operators.ordering import max_of_earlier, positions
+from tyrebook.sources.requests import requests_for
 from tyrebook.sources.tables import Tables
 from tyrebook.sources.template import read_import_template
 
@@ -158,3 +159,13 @@ def test_approvals_leave_stored_tables_in_place(spark, sf0001):
     for name in ("order_lines", "inventory"):
         plan = plan_of(done.deltas[name].rows)
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_replayed_requests_are_judged_once(spark, sf0001, scratch):
+    log = Tables(spark, sf0001).api_requests
+    stored = replay._by_endpoint(log, f"{scratch}/requests-by-endpoint")
+    for endpoint in ("order/create", "order/approve", "master/delete"):
+        own = requests_for(stored, endpoint)
+        assert "json_object_keys" not in plan_of(own)
+        columns = ["request_id", "user_id", "received_at", "body", "b"]
+        assert sorted(own.select(columns).collect()) == sorted(requests_for(log, endpoint).select(columns).collect())

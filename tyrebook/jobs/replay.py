@@ -4,7 +4,8 @@ Endpoints are applied in dependency order, each in request order: master
 data first (branches, products, users, customers, retirements), then stock
 announcements and receipts, then orders (creation, status, documents,
 approval), payments, transfers and notification reads.  Every job reads the
-snapshots left by the previous ones.  Each intermediate snapshot is written
+snapshots left by the previous ones.  The log is judged once and stored apart
+by endpoint, so a job reads its own requests only.  Each intermediate snapshot is written
 to the run's staging folder as its changes only (appended rows, replaced
 keys and their new rows), which keeps both the writes and the plans small.
 Publishing writes each changed table once, a manifest of the versions and
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 from tyrebook.jobs import masters, orders, payments, stock
 from tyrebook.jobs.common import Delta, JobResult
 from tyrebook.jobs.maintenance import COMMIT_MARKER, commit
+from tyrebook.sources.requests import judged
 from tyrebook.sources.tables import SCHEMAS, conform
 
 SNAPSHOTS = ["order_lines", "bill_details", "payment_history", "inventory", "inventory_log",
@@ -75,6 +77,13 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("table", T.StringType()),
                                 T.StructField("path", T.StringType())])
 
 
+def _by_endpoint(api_requests: DataFrame, folder: str) -> DataFrame:
+    """The replayed requests with judged bodies, stored in a folder for each endpoint."""
+    log = judged(api_requests.where(F.col("endpoint").isin([endpoint for endpoint, _ in _steps()])))
+    log.write.mode("overwrite").partitionBy("endpoint").parquet(folder)
+    return api_requests.sparkSession.read.schema(log.schema).parquet(folder)
+
+
 def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
                            tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Apply the log to all snapshots, publish them, and summarise each step.
@@ -91,9 +100,10 @@ def nightly_request_replay(spark: SparkSession, api_requests: DataFrame,
     changed: set[str] = set()
     counts = {r["endpoint"]: r["n"] for r in
               api_requests.groupBy("endpoint").agg(F.count(F.lit(1)).alias("n")).collect()}
+    requests = _by_endpoint(api_requests, f"{target}/staging/requests")
     summary = []
     for i, (endpoint, step) in enumerate(_steps(), start=1):
-        result = step(api_requests, current)
+        result = step(requests, current)
         summary.append((i, endpoint, int(counts.get(endpoint, 0)), result.result.count()))
         stage = f"{target}/staging/step={i:02d}"
         for name, delta in result.deltas.items():
