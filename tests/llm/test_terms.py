@@ -161,6 +161,23 @@ def test_collocations_equal_counting_everything(made_up, longest, threshold, bes
     assert len(found) == len(want) > 20 and set(found) == want
 
 
+def test_phrases_hold_their_words_as_written(spark):
+    # made up: odd blanks, signs that only look like blanks, and missing texts and languages
+    texts = [("a  b\t c", "en"), ("A b c\r\na b", "en"), ("a\u00a0b \x1cc\x85", "en"), ("a b", None), ("", "en"), (None, None)]
+    docs = spark.createDataFrame(texts, "text string, lang string")
+    found = {(r["lang"], r["size"], r["phrase"]): r["count"] for r in phrases.frequent_phrases(docs, 3, 1).collect()}
+    assert found == {
+        ("en", 0, ""): 10, ("en", 1, "a"): 3, ("en", 1, "b"): 3, ("en", 1, "c"): 2, ("en", 2, "a b"): 3, ("en", 2, "b c"): 2,
+        ("en", 3, "a b c"): 2, ("en", 1, "a\u00a0b"): 1, ("en", 1, "\x1cc\x85"): 1, ("en", 2, "a\u00a0b \x1cc\x85"): 1,
+        ("und", 0, ""): 2, ("und", 1, "a"): 1, ("und", 1, "b"): 1, ("und", 2, "a b"): 1}
+
+
+def test_phrase_texts_are_joined_in_bulk():
+    grams = phrases.Grams("en", b"a  b\nlong " + b"x" * 200_000 + b" c", 2)
+    assert grams.texts().to_pylist() == [b"a", b"b", b"long", b"x" * 200_000, b"c"]
+    assert len(grams.texts()) == len(grams.words)
+
+
 def test_summaries_keep_every_frequent_value_in_bounded_room():
     draw = np.random.default_rng(3)
     values = np.concatenate([np.repeat(np.arange(30), 40), draw.integers(100, 100_000, 8000)]).astype(np.uint32)

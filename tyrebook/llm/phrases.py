Phrase counting joins the texts of frequent n-grams in bulk

Symptom: op13_phrase_collocations spends ever more time per document as the corpus grows, because more n-grams are frequent and each has its text built again in every piece of text.
Evidence: at 0.51 GB the counting stage took 335 of 644 task seconds, most of it in one Python call per n-gram (60 million calls; 7.5 million at 0.1 GB).
Fix: a piece's words go into one Arrow array, and the texts of all its frequent n-grams are joined from that array at once.
Effect: at 0.6 GB of input CPU 907 -> 649 s, shuffle 1.83 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9098 -> 6439 s, shuffle 22.41 -> 22.41 GB, spill 9.06 -> 9.06 GB, read 18.67 -> 18.67 GB, longest task 167 -> 104 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 0.6 GB of input CPU 329 -> 313 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -12,10 +12,11 @@ what it lets pass in error costs a row and is dropped by its exact count.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +60,11 @@ class Grams:
     def __init__(self, lang: str, data: bytes, longest: int):
         self.data, found, at = data, [], 0
         for piece in in_pieces(data, b" \n"):
-            hashes, starts, stops = word_hashes(piece, b" \n")
-            found.append((hashes, starts + at, stops + at))
+            hashes, starts, _ = word_hashes(piece, b" \n")
+            found.append((hashes, starts + at))
             at += len(piece)
-        self.words, self.starts, self.stops = map(np.concatenate, zip(*found))
-        line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), self.starts)
+        self.words, starts = map(np.concatenate, zip(*found))
+        line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
         self.hashes: dict[int, np.ndarray] = {}
         self.places: dict[int, np.ndarray] = {}
         value = self.words ^ mixed(word_hashes(b"%d:" % longest + lang.encode(), b"")[0])
@@ -73,9 +74,9 @@ class Grams:
             whole = np.flatnonzero(line[size - 1:] == line[:len(line) - size + 1])
             self.hashes[size], self.places[size] = value[whole], whole
 
-    def phrase(self, place: int, size: int) -> bytes:
-        text = self.data[self.starts[place]:self.stops[place + size - 1]]
-        return b" ".join(text.split(b" ")) if b"  " not in text else b" ".join(w for w in text.split(b" ") if w)
+    def texts(self) -> pa.BinaryArray:
+        """The text of every word, from which phrases are joined in bulk."""
+        return pa.concat_arrays([pa.array(piece.split(), pa.binary()) for piece in in_pieces(self.data, b" \n")])
 
 
 def _places(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -174,6 +175,12 @@ def _survivors(threshold: int, parts: int):
     return merge
 
 
+def _counts(lang: str, size: int, phrases: pa.BinaryArray, times: Sequence[int]) -> pa.RecordBatch:
+    rows = len(phrases)
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, rows), pa.repeat(pa.scalar(size, pa.int32()), rows),
+                                       phrases.cast(pa.string()), pa.array(times, pa.int64())], schema=COUNTED)
+
+
 def _counted(longest: int, parts: int, shared):
     """Texts -> counts of the n-grams that the filter lets pass; size 0 counts all words."""
     size = FILTER_BYTES // parts
@@ -182,20 +189,17 @@ def _counted(longest: int, parts: int, shared):
         bits = np.frombuffer(shared.value, np.uint8)
         for lang, data in _texts(batches):
             grams = Grams(lang, data, longest)
-            langs, sizes, phrases, counts = [lang], [0], [b""], [len(grams.words)]
+            texts = grams.texts()
+            yield _counts(lang, 0, pa.array([b""]), [len(grams.words)])
             for n, hashes in grams.hashes.items():
                 place = _places(hashes, parts)
                 at = ((place & np.uint64(0xFFFFFFFF)) * np.uint64(size * 8)) >> np.uint64(32)
                 byte = bits[((place >> np.uint64(32)) * np.uint64(size) + (at >> np.uint64(3))).astype(np.int64)]
                 passed = np.flatnonzero((byte >> (at & np.uint64(7)).astype(np.uint8)) & 1)
                 _, first, times = np.unique(hashes[passed], return_index=True, return_counts=True)
-                phrases += [grams.phrase(p, n) for p in grams.places[n][passed[first]].tolist()]
-                counts += times.tolist()
-                sizes += [n] * len(first)
-            langs *= len(sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(langs), pa.array(sizes, pa.int32()),
-                                              pa.array(phrases, pa.binary()).cast(pa.string()),
-                                              pa.array(counts, pa.int64())], schema=COUNTED)
+                places = grams.places[n][passed[first]]
+                words = [texts.take(pa.array(places + i)) for i in range(n)]
+                yield _counts(lang, n, pc.binary_join_element_wise(*words, b" "), times)
 
     return count
 
