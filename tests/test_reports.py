@@ -94,6 +94,28 @@ def test_invoice_documents_match_sql(spark, data_root, base_name):
     assert_same(flat, base, sales.INVOICE_DOCUMENT_LINES_SQL)
 
 
+def test_invoice_lines_are_shuffled_as_plain_rows(spark):
+    # made up: an invoice with a repeated line and nulls in every column that can order its lines
+    columns = ("invoice_no string, created_on timestamp_ntz, product_name string, quantity int, total_price decimal(18,2),"
+               " final_amount string, product_code string, sale_price decimal(18,2), customer_name string, address string,"
+               " mobile string, gst_no string")
+    rows = [("A", None, None, None, None, None, None, None, None, None, None, None),
+            ("A", None, "t", None, Decimal(5), "6", "c", None, None, None, "1", None),
+            ("A", None, "t", 2, None, "6", "c", None, "Z", None, "1", None),
+            ("A", None, "t", 2, None, "6", "c", None, "Y", None, None, "g"),
+            ("A", None, "t", 2, None, "6", "c", None, "Y", None, None, "g"),
+            (None, None, None, None, Decimal(7), None, None, None, None, None, None, None)]
+    docs = sales.invoice_documents(spark.createDataFrame(rows, columns).repartition(3))
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(invoice_no") == 1
+    assert "collect_list" not in plan[plan.index("Exchange hashpartitioning(invoice_no"):]
+    found = {r.invoice_no: r for r in docs.collect()}
+    assert [(i.product_name, i.quantity, i.total_price) for i in found["A"]["items"]] == [
+        ("t", 2, None)] * 3 + [("t", None, Decimal(5)), (None, None, None)]
+    assert (found["A"].customer_name, found["A"].mobile, found["A"].gst_no, found["A"].created_on) == ("Y", "-", "g", "-")
+    assert (found["A"].subtotal_all, found[None].subtotal_all, found[None].final_amount) == (5, 7, Decimal("8.26"))
+
+
 def test_users_resolved_lists(spark):
     # made-up users, e-mails and lists for the test
     users = spark.createDataFrame(

Invoice documents shuffle their lines once, as plain rows

Symptom: invoice_documents shuffles 224 MB for 48 MB of order lines (1.1 million lines).
Evidence: the plan collected lists before the shuffle, which shortens nothing as every line is kept, and each line held its values twice, for sorting and for output, with null marks beside them.
Fix: the columns in use are dealt out by invoice first; lists are collected after that, and a line holds each value once.
Effect: at 1 GB of input CPU 606 -> 365 s, shuffle 2.25 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2445 -> 1373 s, shuffle 13.46 -> 7.13 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 524 -> 391 s, shuffle 2.23 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -102,12 +102,14 @@ def invoice_documents(orders: DataFrame) -> DataFrame:
     final_amount (nulls last), remaining columns breaking full ties.  The
     document's GST is the flat 18 % on the first line's amount, as printed on
     the invoice; ``subtotal_all`` gives the sum over every line.
+
+    The lines are shuffled as plain rows: lists collected before the shuffle
+    would be no shorter, and would carry the marks for nulls as well.
     """
     order_keys = ["created_on", "product_name", "quantity", "total_price", "final_amount",
                   "product_code", "sale_price", "customer_name", "address", "mobile", "gst_no"]
-    sort_key = F.struct(*[e for c in order_keys for e in (F.col(c).isNull(), F.col(c))])
-    line = F.struct(sort_key.alias("k"), *[F.col(c) for c in order_keys])
-    docs = (orders.groupBy("invoice_no")
+    line = F.struct(*[e for c in order_keys for e in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    docs = (orders.select("invoice_no", *order_keys).repartition("invoice_no").groupBy("invoice_no")
             .agg(F.array_sort(F.collect_list(line)).alias("lines"),
                  F.sum("total_price").alias("subtotal_all")))
     first = F.col("lines")[0]
